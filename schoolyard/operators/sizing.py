@@ -1,0 +1,19 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Row bound under which a dimension is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast join for ``df`` when it has at most ``max_rows`` rows.
+
+    The row count is taken first (for a Parquet dimension this reads only
+    footer metadata). Beyond the bound the frame is left to the planner, which
+    then picks a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
