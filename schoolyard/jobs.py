@@ -12,7 +12,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from .operators import ledger as L
+from .operators import quality as Q
+from .operators import workflow as W
+from .operators.ids import assign_dense_ids, max_id
+from .operators.xp_gate import validate_xp as _validate_xp
 from .plans import reports as R
+from .session import work_dir
+from .sources.schema import SCHOOL_TABLES, schema_registry
+from .sources.snapshots import SnapshotTable
 from .sources.tables import Tables
 
 # Standard report parameters.
@@ -135,3 +145,163 @@ def frequent_exits_total(spark: SparkSession, folder: str) -> DataFrame:
 def early_entry_share(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return R.early_entry_share(t.time_tracking, t.peers)
+
+
+# ------------------------------------------------------------- persistence ---
+
+def _save(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` below ``root`` and read it back, so the
+    result (including any generated ids) is computed exactly once."""
+    table = SnapshotTable(spark, f"{root}/{name}", df.schema)
+    table.replace(df)
+    return table.read()
+
+
+def _linked(spark: SparkSession, root: str, folder: str, name: str) -> SnapshotTable:
+    """A snapshot table starting from the given table, without copying it."""
+    table = SnapshotTable(spark, f"{root}/{name}", SCHOOL_TABLES[name])
+    table.link(f"{folder.rstrip('/')}/{name}.parquet")
+    return table
+
+
+# ------------------------------------------------------------- integrity ---
+
+def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.pk_violations(_t(spark, folder))
+
+
+def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.fk_violations(_t(spark, folder))
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.null_violations(_t(spark, folder))
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.domain_violations(_t(spark, folder))
+
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.integrity_report(_t(spark, folder))
+
+
+def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers the ten tables as views with their declared schemas and
+    returns the column registry."""
+    _t(spark, folder).register_views()
+    return schema_registry(spark)
+
+
+# ---------------------------------------------------------------- ledger ---
+
+def ledger_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _save(spark, work_dir(spark, "ledger_backfill"), "transferred_points",
+                 L.ledger_backfill(t.p2p, t.checks))
+
+
+def points_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfills and writes the ledger, then nets each peer's points from it."""
+    ledger = ledger_backfill(spark, folder)
+    return R.points_change(ledger)
+
+
+def ledger_update(spark: SparkSession, folder: str) -> DataFrame:
+    """All of p2p applied to the stored ledger as one batch of new reviews;
+    the new ledger is committed as a new snapshot."""
+    t = _t(spark, folder)
+    table = _linked(spark, work_dir(spark, "ledger_update"), folder, "transferred_points")
+    table.replace(L.ledger_update(table.read(), t.p2p, t.checks))
+    return table.read()
+
+
+def ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return L.ledger_reconcile(t.transferred_points, t.p2p, t.checks)
+
+
+# -------------------------------------------------------------- workflow ---
+
+def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    batch = t.review_commands.dropDuplicates(["seq"])
+    return assign_dense_ids(batch, ["seq"], max_id(t.p2p), "id")
+
+
+def start_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    root = work_dir(spark, "start_reviews")
+    outcomes = _save(spark, root, "outcomes",
+                     W.start_reviews(t.review_commands, t.peers, t.tasks, t.checks, t.p2p, REVIEW_DAY))
+    _linked(spark, root, folder, "checks").append(W.started_checks(outcomes), key="id")
+    _linked(spark, root, folder, "p2p").append(W.started_reviews(outcomes), key="id")
+    return outcomes
+
+
+def _finish(spark: SparkSession, folder: str, require_open: bool) -> DataFrame:
+    t = _t(spark, folder)
+    root = work_dir(spark, "finish_reviews")
+    outcomes = _save(spark, root, "outcomes",
+                     W.finish_reviews(t.review_commands, t.peers, t.checks, t.p2p, require_open))
+    _linked(spark, root, folder, "p2p").append(W.finished_reviews(outcomes), key="id")
+    return outcomes
+
+
+def finish_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _finish(spark, folder, False)
+
+
+def finish_reviews_require_open(spark: SparkSession, folder: str) -> DataFrame:
+    return _finish(spark, folder, True)
+
+
+def add_autotests(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    root = work_dir(spark, "add_autotests")
+    outcomes = _save(spark, root, "outcomes", W.add_autotests(t.autotest_commands, t.checks, t.p2p, t.verter))
+    _linked(spark, root, folder, "verter").append(W.added_autotests(outcomes), key="id")
+    return outcomes
+
+
+def review_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """One mixed command batch committed as new snapshots of checks, p2p and
+    the ledger; returns the command outcomes."""
+    t = _t(spark, folder)
+    root = work_dir(spark, "review_batch")
+    outcomes = _save(spark, root, "outcomes",
+                     W.review_batch(t.review_commands, t.peers, t.tasks, t.checks, t.p2p, REVIEW_DAY))
+    checks = _linked(spark, root, folder, "checks")
+    checks.append(W.batch_checks(outcomes), key="id")
+    _linked(spark, root, folder, "p2p").append(W.batch_reviews(outcomes), key="id")
+    ledger = _linked(spark, root, folder, "transferred_points")
+    ledger.replace(L.ledger_update(ledger.read(), W.batch_reviews(outcomes), checks.read()))
+    return outcomes
+
+
+def _gate(spark: SparkSession, folder: str, require_success: bool) -> DataFrame:
+    t = _t(spark, folder)
+    root = work_dir(spark, "validate_xp")
+    judged = _save(spark, root, "judged", _validate_xp(t.xp, t.checks, t.tasks, t.p2p, t.verter, require_success))
+    awards = _save(spark, root, "awards", judged.where("accepted").select("id", "check_id", "xp_amount"))
+    quarantine = _save(spark, root, "quarantine", judged.where(~F.col("accepted")))
+    return (awards.select("id", "check_id", "xp_amount", F.lit(True).alias("accepted"),
+                          F.lit(None).cast("string").alias("reason"))
+                  .unionByName(quarantine))
+
+
+def validate_xp(spark: SparkSession, folder: str) -> DataFrame:
+    return _gate(spark, folder, False)
+
+
+def validate_xp_require_success(spark: SparkSession, folder: str) -> DataFrame:
+    return _gate(spark, folder, True)
+
+
+def remove_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo the last append to p2p: a new snapshot without its highest id."""
+    table = _linked(spark, work_dir(spark, "remove_latest"), folder, "p2p")
+    current = table.read()
+    top = current.agg(F.max("id").alias("id"))
+    table.replace(current.join(F.broadcast(top), "id", "left_anti"))
+    return table.read()

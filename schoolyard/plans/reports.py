@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ..functions.columns import (MINUTE_US, NOON_US, block_of, month_label,
                                  round_half_up_percent, truncated_percent)
 from ..operators.graph import ancestor_pairs
+from ..operators.ledger import signed_totals
 from ..operators.sequence import longest_run
 from ..operators.sizing import broadcast_if_small
 from ..sources.schema import DOOR_IN, DOOR_OUT, RESULT_STATES
@@ -44,17 +45,6 @@ def net_transfers(ledger: DataFrame) -> DataFrame:
     )
 
 
-def signed_totals(df: DataFrame, giver: str, taker: str, amount: str) -> DataFrame:
-    """Each row adds ``amount`` to ``giver`` and subtracts it from ``taker``;
-    one scan emits both signed entries. Returns (peer, points_change)."""
-    entries = df.select(F.explode(F.array(
-        F.struct(F.col(giver).alias("peer"), F.col(amount).cast("long").alias("points")),
-        F.struct(F.col(taker).alias("peer"), (-F.col(amount).cast("long")).alias("points")),
-    )).alias("e")).select("e.peer", "e.points")
-    return (entries.groupBy("peer").agg(F.sum("points").alias("points_change"))
-                   .orderBy(F.desc("points_change"), "peer"))
-
-
 def points_change(ledger: DataFrame) -> DataFrame:
     """Points earned as reviewer minus points spent as reviewed peer, per peer."""
     return signed_totals(ledger, "checking_peer", "checked_peer", "points_amount")

@@ -25,3 +25,21 @@ def test_report_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(jobs, name)(spark, odd), checksql.statement(name), odd)
+
+
+OPERATIONS = [
+    "pk_violations", "fk_violations", "null_violations", "domain_violations", "integrity_report",
+    "ledger_backfill", "points_from_reviews", "ledger_update", "ledger_reconcile", "assign_ids",
+    "start_reviews", "finish_reviews", "finish_reviews_require_open", "add_autotests",
+    "validate_xp", "validate_xp_require_success",
+]
+
+
+@pytest.mark.parametrize("name", OPERATIONS)
+def test_operation_matches_sql(spark, sf001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), checksql.statement(name), sf001)
+
+
+@pytest.mark.parametrize("name", OPERATIONS)
+def test_operation_matches_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), checksql.statement(name), odd)
