@@ -19,6 +19,8 @@ from .operators import quality as Q
 from .operators import workflow as W
 from .operators.ids import assign_dense_ids, max_id
 from .operators.xp_gate import validate_xp as _validate_xp
+from .plans import activity as A
+from .plans import approx as X
 from .plans import reports as R
 from .session import work_dir
 from .sources.schema import SCHOOL_TABLES, schema_registry
@@ -305,3 +307,95 @@ def remove_latest(spark: SparkSession, folder: str) -> DataFrame:
     top = current.agg(F.max("id").alias("id"))
     table.replace(current.join(F.broadcast(top), "id", "left_anti"))
     return table.read()
+
+
+# -------------------------------------------------------------- activity ---
+
+def check_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.check_outcomes(t.checks, t.p2p, t.verter, t.xp)
+
+
+def task_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.task_funnel(t.checks, t.p2p, t.verter, t.xp)
+
+
+def open_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.open_reviews(t.checks, t.p2p)
+
+
+def review_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return A.review_durations(_t(spark, folder).p2p)
+
+
+def autotest_without_success(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.autotest_without_success(t.verter, t.p2p)
+
+
+def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.duplicate_events(t.p2p, t.verter, t.time_tracking)
+
+
+def peer_xp_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.peer_xp_totals(t.xp, t.checks)
+
+
+def monthly_xp(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.monthly_xp(t.xp, t.checks)
+
+
+def prerequisite_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.prerequisite_violations(t.checks, t.tasks, t.xp)
+
+
+def peer_progress(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.peer_progress(t.checks, t.xp, t.tasks)
+
+
+def reviewer_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.reviewer_load(t.p2p, t.checks)
+
+
+def mutual_review_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.mutual_review_pairs(t.p2p, t.checks)
+
+
+def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    return A.friend_components(_t(spark, folder).friends)
+
+
+def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return A.daily_occupancy(_t(spark, folder).time_tracking)
+
+
+def campus_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return A.campus_visits(_t(spark, folder).time_tracking)
+
+
+# ------------------------------------------------------------ estimates ---
+
+def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_daily_visitors(_t(spark, folder).time_tracking)
+
+
+def approx_entry_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_entry_time_quantiles(_t(spark, folder).time_tracking)
+
+
+def approx_top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_top_reviewers(_t(spark, folder).p2p)
+
+
+def approx_distinct_reviewers_per_task(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return X.approx_distinct_reviewers_per_task(t.p2p, t.checks)

@@ -43,3 +43,20 @@ def test_operation_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", OPERATIONS)
 def test_operation_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(jobs, name)(spark, odd), checksql.statement(name), odd)
+
+
+VIEWS = [
+    "check_outcomes", "task_funnel", "open_reviews", "review_durations", "autotest_without_success",
+    "duplicate_events", "peer_xp_totals", "monthly_xp", "prerequisite_violations", "peer_progress",
+    "reviewer_load", "mutual_review_pairs", "friend_components", "daily_occupancy", "campus_visits",
+]
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_view_matches_sql(spark, sf001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), checksql.statement(name), sf001)
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_view_matches_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), checksql.statement(name), odd)
