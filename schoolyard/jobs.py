@@ -21,6 +21,7 @@ from .operators.ids import assign_dense_ids, max_id
 from .operators.xp_gate import validate_xp as _validate_xp
 from .plans import activity as A
 from .plans import approx as X
+from .plans import model as M
 from .plans import reports as R
 from .session import work_dir
 from .sources.schema import SCHOOL_TABLES, schema_registry
@@ -37,6 +38,8 @@ EARLY_BEFORE_US = 9 * 3_600_000_000
 EARLY_MIN = 10
 EXIT_DAYS, EXIT_MIN, EXIT_AS_OF = 30, 2, dt.date(2024, 8, 31)
 REVIEW_DAY = dt.date(2024, 9, 1)
+TRAIN_PERIOD = (dt.date(2022, 9, 1), dt.date(2024, 2, 29))
+SCORE_PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 8, 31))
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -399,3 +402,8 @@ def approx_top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_reviewers_per_task(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return X.approx_distinct_reviewers_per_task(t.p2p, t.checks)
+
+
+def review_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return M.review_outcome_model(t.checks, t.p2p, t.tasks, *TRAIN_PERIOD, *SCORE_PERIOD)
