@@ -24,6 +24,7 @@ from .plans import approx as X
 from .plans import model as M
 from .plans import reports as R
 from .session import work_dir
+from .sources.csv import read_csv, write_csv
 from .sources.schema import SCHOOL_TABLES, schema_registry
 from .sources.snapshots import SnapshotTable
 from .sources.tables import Tables
@@ -407,3 +408,39 @@ def approx_distinct_reviewers_per_task(spark: SparkSession, folder: str) -> Data
 def review_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return M.review_outcome_model(t.checks, t.p2p, t.tasks, *TRAIN_PERIOD, *SCORE_PERIOD)
+
+
+# ------------------------------------------------------------- transfers ---
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports time_tracking to a folder of delimited files with headers and
+    returns what reading the folder back gives."""
+    out = f"{work_dir(spark, 'csv_export')}/time_tracking"
+    write_csv(_t(spark, folder).time_tracking, "time_tracking", out)
+    return read_csv(spark, "time_tracking", out)
+
+
+# ----------------------------------------------------------------- suite ---
+
+def standard_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seventeen standard reports with their standard parameters."""
+    names = ["net_transfers", "awarded_tasks", "stayed_all_day", "points_change", "points_change_net",
+             "top_task_per_day", "finished_block", "friend_recommendations", "block_participation",
+             "birthday_checks", "completed_two_not_third", "task_depth", "lucky_days", "top_xp_peer",
+             "early_arrivals", "frequent_exits", "early_entry_share"]
+    return {name: globals()[name](spark, folder) for name in names}
+
+
+def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each standard report as its own table and returns
+    (report, row_count) read from the written tables."""
+    root = work_dir(spark, "report_suite")
+    counts = []
+    for name, df in standard_reports(spark, folder).items():
+        written = _save(spark, root, name, df)
+        counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
+                             .select(F.lit(name).alias("report"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

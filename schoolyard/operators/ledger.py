@@ -103,3 +103,17 @@ def points_from_reviews(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     to the reviewed peer per finished review row."""
     counts = finished_review_counts(p2p, checks)
     return signed_totals(counts, "checking_peer", "checked_peer", "points")
+
+
+def merge_review_batch(table, batch_number: int, p2p_batch: DataFrame, checks: DataFrame) -> bool:
+    """Merge one numbered batch of new review rows into a stored ledger.
+
+    ``table`` is a snapshot table holding the ledger; each merge commits a
+    new version tagged with the batch number, so a batch already applied
+    (replayed, or re-sent after a restart) is skipped. Returns whether the
+    batch was applied.
+    """
+    if str(batch_number) in table.tags():
+        return False
+    table.replace(ledger_update(table.read(), p2p_batch, checks), tag=str(batch_number))
+    return True

@@ -9,7 +9,8 @@ import pytest
 from schoolyard import jobs
 from schoolyard.plans.model import labelled_checks
 from schoolyard.sources.tables import Tables
-from conftest import duck_for
+from comparing import duck_for
+from conftest import data_root
 
 EXACT_DAILY_VISITORS = "SELECT date, count(DISTINCT peer) AS n FROM time_tracking GROUP BY date"
 EXACT_REVIEWERS_PER_TASK = """
@@ -83,7 +84,7 @@ def _auc(labels: pd.Series, scores: pd.Series) -> float:
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1"])
 def test_review_outcome_model_quality(spark, folder_name):
-    from conftest import data_root
+    from comparing import data_root
     folder = str(data_root() / folder_name)
     scores = jobs.review_outcome_model(spark, folder).toPandas()
     t = Tables(spark, folder)

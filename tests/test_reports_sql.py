@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from schoolyard import checksql, jobs
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 REPORTS = [
     "net_transfers", "awarded_tasks", "stayed_all_day", "points_change", "points_change_net",
