@@ -153,8 +153,10 @@ def finished_block(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter:
     once per P2P Success row. Rows repeat as the joins would repeat them; the
     repetition is computed from per-check counts instead of a fan-out join.
     """
-    # One row from a global aggregate: a proven size bound.
-    target = (checks.join(F.broadcast(last_task_of_block(tasks, block)), "task")
+    # The last title is one scalar; as a literal it filters the checks scan
+    # itself (pushed down to Parquet).
+    title = last_task_of_block(tasks, block).first()["task"]
+    target = (checks.where(F.col("task") == F.lit(title))
                     .select(F.col("id").alias("check_id"), "peer", "date"))
     ids = target.select("check_id")
     reviews = (p2p.where(F.col("state") == "Success").join(ids, "check_id", "left_semi")
