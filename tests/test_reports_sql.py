@@ -60,3 +60,16 @@ def test_view_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", VIEWS)
 def test_view_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(jobs, name)(spark, odd), checksql.statement(name), odd)
+
+
+TABLE_JOBS = ["csv_export", "remove_latest", "typed_tables"]
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_table_job_matches_sql(spark, sf001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), checksql.statement(name), sf001)
+
+
+@pytest.mark.parametrize("name", ["csv_export", "remove_latest"])
+def test_table_job_matches_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), checksql.statement(name), odd)
