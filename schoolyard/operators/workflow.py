@@ -24,8 +24,14 @@ def _once(commands: DataFrame) -> DataFrame:
 
 
 def _known(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``column`` equals some ``key`` value exactly."""
-    values = keys.select(F.col(key).alias(column)).distinct().withColumn(flag, F.lit(True))
+    """Add boolean ``flag``: ``column`` equals some ``key`` value exactly.
+
+    The key table is first narrowed to the values the batch names, so a large
+    dimension meets the batch as a semi-join and only the matches come back.
+    """
+    named = df.select(column).distinct()
+    values = (keys.select(F.col(key).alias(column)).join(named, column, "left_semi").distinct()
+                  .withColumn(flag, F.lit(True)))
     return df.join(values, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
