@@ -84,7 +84,6 @@ def _auc(labels: pd.Series, scores: pd.Series) -> float:
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1"])
 def test_review_outcome_model_quality(spark, folder_name):
-    from comparing import data_root
     folder = str(data_root() / folder_name)
     scores = jobs.review_outcome_model(spark, folder).toPandas()
     t = Tables(spark, folder)
