@@ -31,6 +31,8 @@ def with_next_row(df: DataFrame, keys: list[str], order: list[str], segments: li
     inner = seg_df.withColumn("_next", F.lead(payload).over(within))
 
     # First row of every segment, then the first row of the following segment.
+    # A second scan of the input, reduced map-side to one row per segment
+    # before it is shuffled.
     firsts = seg_df.groupBy(*keys, *seg_names).agg(F.min(ordered).alias("_first"))
     across = Window.partitionBy(*keys).orderBy(*seg_names)
     links = firsts.select(*keys, *seg_names,

@@ -304,8 +304,10 @@ def frequent_exits(time_tracking: DataFrame, n: int, m: int, as_of: dt.date, per
     """Peers who left at least ``m`` times on one day among dates with
     as_of - date < n: one row per distinct (peer, daily count). With
     ``per_day=False``, (peer, exits) totals over the period instead."""
+    # as_of - date < n, written as a literal bound on date so that it reaches
+    # the Parquet scan (row-group and partition pruning).
     exits = time_tracking.where((F.col("state") == DOOR_OUT)
-                                & (F.datediff(F.lit(as_of), F.col("date")) < n))
+                                & (F.col("date") > F.lit(as_of - dt.timedelta(days=n))))
     if not per_day:
         return (exits.groupBy("peer").agg(F.count(F.lit(1)).alias("exits"))
                      .where(F.col("exits") >= m))
