@@ -386,6 +386,15 @@ def campus_visits(spark: SparkSession, folder: str) -> DataFrame:
     return A.campus_visits(_t(spark, folder).time_tracking)
 
 
+def campus_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return A.campus_hours(_t(spark, folder).time_tracking)
+
+
+def reviewer_leniency(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.reviewer_leniency(t.p2p, t.checks)
+
+
 # ------------------------------------------------------------ estimates ---
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:

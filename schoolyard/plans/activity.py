@@ -211,3 +211,29 @@ def campus_visits(time_tracking: DataFrame) -> DataFrame:
     return entries.select(F.col("id").alias("entry_id"), "peer", F.col("date").alias("entry_date"),
                           F.col("time").alias("entry_time"), exit_date.alias("exit_date"),
                           exit_time.alias("exit_time"), duration.alias("duration_us"))
+
+
+def campus_hours(time_tracking: DataFrame) -> DataFrame:
+    """Per peer and month of the entry date: visits, visits with an exit and
+    the total time of those visits (microseconds, 0 when none closed)."""
+    visits = campus_visits(time_tracking)
+    return visits.groupBy("peer", month_label("entry_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("exit_date").alias("closed_visits"),
+        F.coalesce(F.sum("duration_us"), F.lit(0)).cast("long").alias("total_us"))
+
+
+def reviewer_leniency(p2p: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per reviewer with results: results given, successes, the share of
+    successes, and the share expected from the tasks reviewed (the mean,
+    over the reviewer's results, of each task's overall success share).
+    A pass rate well above the expected one marks a lenient reviewer."""
+    results = (p2p.where(F.col("state").isin(*RESULT_STATES)).select("check_id", "checking_peer", "state")
+                  .join(checks.select(F.col("id").alias("check_id"), "task"), "check_id")
+                  .withColumn("_ok", (F.col("state") == "Success").cast("double")))
+    per_task = results.groupBy("task").agg(F.avg("_ok").alias("_task_rate"))
+    return (results.join(per_task, "task").groupBy("checking_peer")
+                   .agg(F.count(F.lit(1)).alias("results"),
+                        F.sum("_ok").cast("long").alias("successes"),
+                        F.avg("_ok").alias("pass_rate"),
+                        F.avg("_task_rate").alias("expected_rate")))

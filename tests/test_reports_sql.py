@@ -49,6 +49,7 @@ VIEWS = [
     "check_outcomes", "task_funnel", "open_reviews", "review_durations", "autotest_without_success",
     "duplicate_events", "peer_xp_totals", "monthly_xp", "prerequisite_violations", "peer_progress",
     "reviewer_load", "mutual_review_pairs", "friend_components", "daily_occupancy", "campus_visits",
+    "campus_hours", "reviewer_leniency",
 ]
 
 

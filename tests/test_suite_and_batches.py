@@ -47,3 +47,15 @@ def test_review_batch_agrees_with_separate_starts_and_finishes(spark, sf001):
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
     bad = mixed.where(~F.col("status").isin("Start", "Success", "Failure"))
     assert bad.where(F.col("reason") != "bad_status").count() == 0
+
+
+def test_reports_are_queryable_from_sql(spark, sf001):
+    from schoolyard.plans.sql_surface import register_report_views
+
+    names = register_report_views(spark, sf001)
+    assert len(names) == 17
+    negative = spark.sql("SELECT count(*) AS n FROM points_change WHERE points_change < 0").first()["n"]
+    direct = jobs.points_change(spark, sf001).where("points_change < 0").count()
+    assert negative == direct
+    joined = spark.sql("SELECT a.peer FROM awarded_tasks a JOIN peers p ON p.nickname = a.peer LIMIT 5")
+    assert joined.count() == 5
