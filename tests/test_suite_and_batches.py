@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from schoolyard import jobs
@@ -59,3 +60,60 @@ def test_reports_are_queryable_from_sql(spark, sf001):
     assert negative == direct
     joined = spark.sql("SELECT a.peer FROM awarded_tasks a JOIN peers p ON p.nickname = a.peer LIMIT 5")
     assert joined.count() == 5
+
+
+def _replay_commands(commands, peers, tasks, checks, p2p, as_of):
+    """Brute force: apply the commands one by one in seq order."""
+    known_peers = {r["nickname"] for r in peers}
+    known_tasks = {r["title"] for r in tasks}
+    latest = {}
+    for r in checks:
+        key = (r["peer"], r["task"])
+        latest[key] = max(latest.get(key, r["id"]), r["id"])
+    next_check = max([r["id"] for r in checks], default=0)
+    next_p2p = max([r["id"] for r in p2p], default=0)
+    once = {}
+    for r in commands:
+        once.setdefault(r["seq"], r)
+    out = {}
+    for seq in sorted(once):
+        c = once[seq]
+        check_id = p2p_id = day = reason = None
+        if c["status"] == "Start":
+            if c["checked"] not in known_peers:
+                reason = "unknown_peer"
+            elif c["checker"] not in known_peers:
+                reason = "unknown_checker"
+            elif c["task"] not in known_tasks:
+                reason = "unknown_task"
+            else:
+                next_check += 1
+                check_id, day = next_check, as_of
+                latest[(c["checked"], c["task"])] = next_check
+        elif c["status"] in ("Success", "Failure"):
+            if c["checker"] not in known_peers:
+                reason = "unknown_checker"
+            elif (c["checked"], c["task"]) not in latest:
+                reason = "no_check"
+            else:
+                check_id = latest[(c["checked"], c["task"])]
+        else:
+            reason = "bad_status"
+        if reason is None:
+            next_p2p += 1
+            p2p_id = next_p2p
+        out[seq] = (check_id, p2p_id, day, reason)
+    return out
+
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_review_batch_equals_sequential_replay(spark, request, which):
+    folder = request.getfixturevalue(which)
+    t = Tables(spark, folder)
+    got = {r["seq"]: (r["check_id"], r["p2p_id"], r["date"], r["reason"])
+           for r in W.review_batch(t.review_commands, t.peers, t.tasks, t.checks, t.p2p, jobs.REVIEW_DAY).collect()}
+    expected = _replay_commands(t.review_commands.collect(), t.peers.collect(), t.tasks.collect(),
+                                t.checks.select("id", "peer", "task").collect(), t.p2p.select("id").collect(),
+                                jobs.REVIEW_DAY)
+    assert got == expected
