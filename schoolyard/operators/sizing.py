@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Row bound under which a dimension is broadcast to every executor.
+# Row bound under which a dimension is broadcast when its size in bytes is
+# not known from the plan.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and the
+    projected columns); computed from the plan, without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _byte_limit(df: DataFrame) -> int:
+    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` when it has at most ``max_rows`` rows.
+    """Hint a broadcast join for ``df`` when it is proven small.
 
-    The row count is taken first (for a Parquet dimension this reads only
-    footer metadata). Beyond the bound the frame is left to the planner, which
-    then picks a shuffle join.
+    First the plan's size estimate is compared with the session's broadcast
+    threshold (no job). When the estimate is unknown or larger, as after an
+    aggregation or a checkpoint, the rows are counted and at most
+    ``max_rows`` are broadcast. Otherwise the frame is left to the planner,
+    which then picks a shuffle join.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = _byte_limit(df)
+    if limit > 0 and _estimated_bytes(df) <= limit:
+        return F.broadcast(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
