@@ -9,6 +9,7 @@ copies) write them to a fresh folder below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,8 @@ EARLY_BEFORE_US = 9 * 3_600_000_000
 EARLY_MIN = 10
 EXIT_DAYS, EXIT_MIN, EXIT_AS_OF = 30, 2, dt.date(2024, 8, 31)
 REVIEW_DAY = dt.date(2024, 9, 1)
+# Independent write jobs submitted at once by the suite jobs.
+PARALLEL_WRITES = 4
 TRAIN_PERIOD = (dt.date(2022, 9, 1), dt.date(2024, 2, 29))
 SCORE_PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 8, 31))
 
@@ -444,11 +447,13 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Writes each standard report as its own table and returns
     (report, row_count) read from the written tables."""
     root = work_dir(spark, "report_suite")
-    counts = []
-    for name, df in standard_reports(spark, folder).items():
-        written = _save(spark, root, name, df)
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                             .select(F.lit(name).alias("report"), "row_count"))
+    reports = standard_reports(spark, folder)
+    # The reports are independent: their write jobs are submitted from
+    # several driver threads and run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        written = dict(zip(reports, pool.map(lambda item: _save(spark, root, *item), reports.items())))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+              for name, df in written.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -17,12 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..session import checkpoint_root
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from .lineage import materialise as _materialise
 
 
 def ancestor_pairs(parent: DataFrame) -> DataFrame:
@@ -32,27 +27,32 @@ def ancestor_pairs(parent: DataFrame) -> DataFrame:
     parents that are nodes themselves count. ``distance`` is the smallest
     number of steps; a walk stops when it revisits a node, so nodes on a cycle
     list every cycle member, themselves included.
+
+    The known pairs and the jump pointers travel in one frame (``jump`` rows
+    carry a null distance), so each round writes one checkpoint.
     """
-    pairs = _materialise(parent.select("node", F.col("parent").alias("ancestor"),
-                                       F.lit(1).alias("distance")))
-    jump = _materialise(parent.select("node", F.col("parent").alias("hop")))
+    state = _materialise(
+        parent.select("node", F.col("parent").alias("other"), F.lit(1).alias("distance"))
+              .unionByName(parent.select("node", F.col("parent").alias("other"),
+                                         F.lit(None).cast("int").alias("distance"))))
     step = 1
-    known = pairs.count()
+    known = state.where(F.col("distance").isNotNull()).count()
     while True:
+        pairs = state.where(F.col("distance").isNotNull())
+        jump = state.where(F.col("distance").isNull()).select("node", F.col("other").alias("hop"))
         # Ancestors between step + 1 and 2 * step: continue from the ancestor
         # exactly `step` away, using the pairs known within `step`.
-        reach = (jump.join(pairs.withColumnRenamed("node", "hop")
-                                .withColumnRenamed("distance", "rest"), "hop")
-                     .select("node", "ancestor", (F.col("rest") + F.lit(step)).alias("distance")))
-        grown = _materialise(pairs.unionByName(reach).groupBy("node", "ancestor")
-                                  .agg(F.min("distance").alias("distance")))
-        size = grown.count()
-        pairs = grown
+        reach = (jump.join(pairs.select(F.col("node").alias("hop"), "other", F.col("distance").alias("rest")), "hop")
+                     .select("node", "other", (F.col("rest") + F.lit(step)).alias("distance")))
+        grown = pairs.unionByName(reach).groupBy("node", "other").agg(F.min("distance").alias("distance"))
+        doubled = (jump.join(jump.select(F.col("node").alias("hop"), F.col("hop").alias("hop2")), "hop")
+                       .select("node", F.col("hop2").alias("other"), F.lit(None).cast("int").alias("distance")))
+        state = _materialise(grown.unionByName(doubled))
+        size = state.where(F.col("distance").isNotNull()).count()
         if size == known:
-            return pairs
+            return state.where(F.col("distance").isNotNull()).select(
+                "node", F.col("other").alias("ancestor"), "distance")
         known = size
-        jump = _materialise(jump.join(jump.select(F.col("node").alias("hop"), F.col("hop").alias("hop2")), "hop")
-                                .select("node", F.col("hop2").alias("hop")))
         step *= 2
 
 
@@ -83,10 +83,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hub = low.select("u", F.col("m").alias("v"))
         return spokes.unionByName(hub).distinct()
 
+    # One checkpoint per round: a round's plan starts from the previous
+    # round's written edges, so it stays a few joins deep.
+    size = e.count()
     while True:
-        after = _materialise(small_star(_materialise(large_star(e))))
-        same = after.count() == e.count() and after.exceptAll(e).isEmpty()
-        e = after
+        after = _materialise(small_star(large_star(e)))
+        after_size = after.count()
+        same = after_size == size and after.exceptAll(e).isEmpty()
+        e, size = after, after_size
         if same:
             break
     labels = both_ways(e).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))

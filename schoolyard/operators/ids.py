@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..session import checkpoint_root
+from .lineage import materialise
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:
@@ -28,12 +28,10 @@ def assign_dense_ids(df: DataFrame, order: list[str | Column], start: int = 0,
     fixed sequence). The result is the same however the input is split.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     ranges = num_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(ranges, *order_cols)
-                .withColumn("_range", F.spark_partition_id())
-                .checkpoint(eager=True))
+    ranged = materialise(df.repartitionByRange(ranges, *order_cols)
+                           .withColumn("_range", F.spark_partition_id()))
     # One row per range: bounded by the number of ranges, not by the data.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

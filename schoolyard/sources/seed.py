@@ -9,6 +9,7 @@ violations found in the written data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -23,16 +24,20 @@ from .snapshots import SnapshotTable
 SEED_TABLES = [name for name in SCHOOL_TABLES if name != "transferred_points"]
 
 
-def load_seed(spark: SparkSession, files: dict[str, str], target_root: str, sep: str = ",") -> DataFrame:
+def load_seed(spark: SparkSession, files: dict[str, str], target_root: str, sep: str = ",",
+              parallel: int = 4) -> DataFrame:
     """Load ``files`` (table -> path) into tables below ``target_root``.
 
     Returns (table_name, rows, violations), one row per table.
     """
-    loaded: dict[str, DataFrame] = {}
-    for name in SEED_TABLES:
+    def load(name: str) -> DataFrame:
         table = SnapshotTable(spark, f"{target_root}/{name}", SCHOOL_TABLES[name])
         table.replace(read_csv(spark, name, files[name], sep))
-        loaded[name] = table.read()
+        return table.read()
+
+    # The nine loads are independent write jobs, submitted side by side.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        loaded: dict[str, DataFrame] = dict(zip(SEED_TABLES, pool.map(load, SEED_TABLES)))
     ledger = SnapshotTable(spark, f"{target_root}/transferred_points", SCHOOL_TABLES["transferred_points"])
     ledger.replace(ledger_backfill(loaded["p2p"], loaded["checks"]))
     loaded["transferred_points"] = ledger.read()

@@ -10,12 +10,15 @@ from .schema import ALL_TABLES, SCHOOL_TABLES, conform
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` conformed to its declared schema.
+    """Read ``{folder}/{name}.parquet`` with its declared schema.
 
-    The projection is a plain select, so column pruning and filter pushdown
-    still reach the Parquet scan.
+    Giving the schema up front spares the planner a pass over the file
+    footers to infer one; columns are matched by name, and the projection is
+    a plain select, so column pruning and filter pushdown still reach the
+    Parquet scan.
     """
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), ALL_TABLES[name])
+    schema = ALL_TABLES[name]
+    return conform(spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet"), schema)
 
 
 class Tables:
