@@ -67,15 +67,14 @@ def time_from_text(text: Column | str) -> Column:
     """Parse ``HH:mm:ss[.ffffff]`` into microseconds since midnight.
 
     Null for a null input; null as well for text that is not a valid time of
-    day, which callers treat as a parse failure.
+    day, which callers treat as a parse failure. The text is validated by one
+    pattern match and the fields are then read at fixed positions.
     """
     t = F.col(text) if isinstance(text, str) else text
-    hh = F.regexp_extract(t, _TIME_PATTERN, 1)
-    mm = F.regexp_extract(t, _TIME_PATTERN, 2)
-    ss = F.regexp_extract(t, _TIME_PATTERN, 3)
-    ff = F.rpad(F.regexp_extract(t, _TIME_PATTERN, 5), 6, "0")
-    ok = t.rlike(_TIME_PATTERN)
-    h, m, s = hh.cast("long"), mm.cast("long"), ss.cast("long")
-    valid = ok & (h < 24) & (m < 60) & (s < 60)
-    value = h * HOUR_US + m * MINUTE_US + s * SECOND_US + ff.cast("long")
-    return F.when(valid, value)
+    h = F.substring(t, 1, 2).cast("long")
+    m = F.substring(t, 4, 2).cast("long")
+    s = F.substring(t, 7, 2).cast("long")
+    frac = F.rpad(F.substring(t, 10, 6), 6, "0").cast("long")
+    value = h * HOUR_US + m * MINUTE_US + s * SECOND_US + frac
+    in_range = (h < 24) & (m < 60) & (s < 60)
+    return F.when(t.rlike(_TIME_PATTERN), F.when(in_range, value))
