@@ -143,10 +143,10 @@ def finished_reviews(outcomes: DataFrame) -> DataFrame:
 AUTOTEST_COLUMNS = ["seq", "checked", "task", "status", "time", "check_id", "verter_id", "reason"]
 
 
-def add_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
-    """Outcomes of autotest commands: an autotest row on the peer's highest
-    check id of the task that has a P2P Success, or a reason (bad_status,
-    no_p2p_success)."""
+def judge_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame) -> DataFrame:
+    """Autotest commands with the check they attach to (the peer's highest
+    check id of the task that has a P2P Success) or a reason (bad_status,
+    no_p2p_success). Ids are not assigned here."""
     cmd = _once(commands)
     pairs = cmd.select("checked", "task").distinct()
     candidates = (checks.select("id", F.col("peer").alias("checked"), "task")
@@ -157,12 +157,20 @@ def add_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame, verter
     cmd = cmd.join(passed, ["checked", "task"], "left")
     reason = (F.when(F.col("status").isNull() | ~F.col("status").isin(*CHECK_STATES), "bad_status")
                .when(F.col("check_id").isNull(), "no_p2p_success"))
-    judged = cmd.withColumn("reason", reason)
-    numbered = _number_accepted(judged, max_id(verter), "verter_id")
-    return numbered.select(
-        "seq", "checked", "task", "status", "time",
-        F.when(F.col("reason").isNull(), F.col("check_id")).alias("check_id"),
-        "verter_id", "reason")
+    return cmd.select("seq", "checked", "task", "status", "time",
+                      F.when(reason.isNull(), F.col("check_id")).alias("check_id"), reason.alias("reason"))
+
+
+def number_autotests(judged: DataFrame, base_id: int) -> DataFrame:
+    """Give accepted judged commands ``verter_id`` = base_id + rank by seq."""
+    return _number_accepted(judged, base_id, "verter_id").select(*AUTOTEST_COLUMNS)
+
+
+def add_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
+    """Outcomes of autotest commands: an autotest row on the peer's highest
+    check id of the task that has a P2P Success, numbered after the largest
+    autotest id, or a reason (bad_status, no_p2p_success)."""
+    return number_autotests(judge_autotests(commands, checks, p2p), max_id(verter))
 
 
 def added_autotests(outcomes: DataFrame) -> DataFrame:

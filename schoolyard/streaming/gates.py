@@ -4,18 +4,20 @@
   results, autotest failures) computed once from the static tables and
   persisted; accepted awards go to ``awards`` and rejected ones, with their
   reason, to ``quarantine``.
-- Autotest commands skip any ``seq`` already applied (replays), are judged
-  by the batch rules and numbered after the largest autotest id so far;
-  outcomes go to ``outcomes`` and accepted rows to ``autotests``.
+- Autotest commands skip any ``seq`` already judged (replays), are judged
+  by the batch rules, and are numbered by ``seq`` rank after the largest
+  autotest id; outcomes go to ``outcomes`` and accepted rows to
+  ``autotests``.
 
-Each table is appended once per micro-batch id.
+Each table is written once per micro-batch id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..operators.workflow import AUTOTEST_COLUMNS, add_autotests, added_autotests
+from ..operators.ids import max_id
+from ..operators.workflow import added_autotests, judge_autotests, number_autotests
 from ..operators.xp_gate import GATE_COLUMNS, check_evidence, judge_awards
 from ..sources.schema import COMMAND_TABLES, SCHOOL_TABLES
 from ..sources.snapshots import SnapshotTable
@@ -59,32 +61,40 @@ def start_xp_gate_stream(spark: SparkSession, xp_source: str, sink: XpGateSink,
                   .trigger(availableNow=True).start())
 
 
-OUTCOME_SCHEMA = T.StructType([
+JUDGED_COMMAND_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("checked", T.StringType()),
     T.StructField("task", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("time", T.LongType()), T.StructField("check_id", T.LongType()),
-    T.StructField("verter_id", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("reason", T.StringType()),
 ])
+OUTCOME_SCHEMA = T.StructType(JUDGED_COMMAND_SCHEMA.fields[:6] + [T.StructField("verter_id", T.LongType()),
+                                                                 JUDGED_COMMAND_SCHEMA.fields[6]])
 
 
 class AutotestSink:
+    """Commands are judged once, when their ``seq`` is first seen; a
+    command's verdict depends only on the static tables. Ids are given at
+    publication by rank of ``seq`` among all accepted commands, after the
+    largest static autotest id, so the published outcomes and autotest rows
+    do not depend on the order in which commands arrived."""
+
     def __init__(self, spark: SparkSession, root: str, checks: DataFrame, p2p: DataFrame, verter: DataFrame):
         self.spark = spark
-        self.checks, self.p2p, self.verter = checks, p2p, verter
+        self.checks, self.p2p = checks, p2p
+        self.base_id = max_id(verter)
+        self.judged = SnapshotTable(spark, f"{root}/judged", JUDGED_COMMAND_SCHEMA)
         self.outcomes = SnapshotTable(spark, f"{root}/outcomes", OUTCOME_SCHEMA)
         self.autotests = SnapshotTable(spark, f"{root}/autotests", SCHOOL_TABLES["verter"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.outcomes.tags() and str(batch_id) in self.autotests.tags():
-            return
-        if str(batch_id) not in self.outcomes.tags():
-            fresh = batch.dropDuplicates(["seq"]).join(self.outcomes.read().select("seq"), "seq", "left_anti")
-            known = self.verter.unionByName(self.autotests.read())
-            judged = add_autotests(fresh, self.checks, self.p2p, known).select(*AUTOTEST_COLUMNS)
-            self.outcomes.append(judged, tag=str(batch_id))
-        # Accepted outcomes not yet turned into autotest rows (this batch's).
-        pending = added_autotests(self.outcomes.read()).join(self.autotests.read().select("id"), "id", "left_anti")
-        append_once(self.autotests, pending, batch_id)
+        tag = str(batch_id)
+        if tag not in self.judged.tags():
+            fresh = batch.dropDuplicates(["seq"]).join(self.judged.read().select("seq"), "seq", "left_anti")
+            self.judged.append(judge_autotests(fresh, self.checks, self.p2p), tag=tag)
+        if tag not in self.outcomes.tags():
+            self.outcomes.replace(number_autotests(self.judged.read(), self.base_id), tag=tag)
+        if tag not in self.autotests.tags():
+            self.autotests.replace(added_autotests(self.outcomes.read()), tag=tag)
 
     def results(self) -> DataFrame:
         return self.outcomes.read()
