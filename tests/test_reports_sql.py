@@ -31,7 +31,7 @@ OPERATIONS = [
     "pk_violations", "fk_violations", "null_violations", "domain_violations", "integrity_report",
     "ledger_backfill", "points_from_reviews", "ledger_update", "ledger_reconcile", "assign_ids",
     "start_reviews", "finish_reviews", "finish_reviews_require_open", "add_autotests",
-    "validate_xp", "validate_xp_require_success",
+    "validate_xp", "validate_xp_require_success", "review_batch",
 ]
 
 
