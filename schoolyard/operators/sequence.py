@@ -43,6 +43,24 @@ def with_next_row(df: DataFrame, keys: list[str], order: list[str], segments: li
     return linked.select(*df.columns, *[nxt[c].alias(f"{prefix}{c}") for c in carry])
 
 
+def row_number_in_key(df: DataFrame, keys: list[str], segment: str, order: list[str],
+                      name: str = "row_number") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its key in the
+    order (``segment``, *``order``), e.g. a peer's n-th attempt at a task.
+
+    Rows are numbered within (key, segment) and offset by the row counts of
+    the key's earlier segments, taken from one row per segment.
+    """
+    counts = df.groupBy(*keys, segment).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, segment, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, segment).orderBy(*order)
+    return (df.withColumn("_within", F.row_number().over(within))
+              .join(offsets, keys + [segment])
+              .withColumn(name, F.col("_before") + F.col("_within"))
+              .drop("_before", "_within"))
+
+
 def longest_run(events: DataFrame, group: list[str], order: list[str], segment: Column,
                 flag: str) -> DataFrame:
     """Longest run of consecutive rows with ``flag`` true per ``group``.

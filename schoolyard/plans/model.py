@@ -22,9 +22,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import block_of
+from ..operators.sequence import row_number_in_key
 from ..sources.schema import RESULT_STATES
 
 # Pseudo-count pulling small histories toward the overall pass rate.
@@ -75,10 +76,11 @@ def review_outcome_model(checks: DataFrame, p2p: DataFrame, tasks: DataFrame,
                          score_from: dt.date, score_to: dt.date) -> DataFrame:
     """(check_id, p_success) for every labelled check dated in the scoring
     period, from a model fitted on labelled checks of the training period."""
-    # Attempt number of each check within (peer, task), from checks alone.
-    # The window is per (peer, task): one peer's retries of one task.
-    attempt = F.row_number().over(Window.partitionBy("peer", "task").orderBy("date", "id"))
-    attempts = checks.select("id", F.log(attempt.cast("double")).alias("log_attempt"))
+    # Attempt number of each check within (peer, task), from checks alone,
+    # numbered per day and offset by earlier days' attempts.
+    attempts = (row_number_in_key(checks.select("id", "peer", "task", "date"), ["peer", "task"], "date", ["id"],
+                                  "attempt")
+                .select("id", F.log(F.col("attempt").cast("double")).alias("log_attempt")))
     labelled = labelled_checks(checks, p2p).join(attempts, "id")
     train = labelled.where(F.col("date").between(F.lit(train_from), F.lit(train_to)))
     score = labelled.where(F.col("date").between(F.lit(score_from), F.lit(score_to)))

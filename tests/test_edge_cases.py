@@ -161,6 +161,19 @@ def test_longest_run_across_segments(spark):
         assert got == 4, width
 
 
+def test_row_number_in_key_matches_a_global_numbering(spark):
+    from schoolyard.operators.sequence import row_number_in_key
+
+    rows_in = [("a", "t", D(2023, 1, d % 5 + 1), i) for i, d in enumerate(range(40))] + [("b", "t", D(2023, 1, 1), 99)]
+    df = spark.createDataFrame(rows_in, "peer string, task string, date date, id long")
+    got = {r["id"]: r["n"] for r in row_number_in_key(df, ["peer", "task"], "date", ["id"], "n").collect()}
+    expected = {}
+    for key in {(p, t) for p, t, _, _ in rows_in}:
+        ordered = sorted((d, i) for p, t, d, i in rows_in if (p, t) == key)
+        expected.update({i: n for n, (_, i) in enumerate(ordered, start=1)})
+    assert got == expected
+
+
 def test_door_reports_boundaries(spark):
     tt = make(spark, "time_tracking", [
         (1, "a", D(2024, 1, 15), 8 * H, 1), (2, "a", D(2024, 1, 16), 1 * H, 2),   # overnight: stays
