@@ -4,7 +4,7 @@
   whether it was an entry. The streaming state keeps one maximum per peer.
 - top tasks per day: per (date, task) check counts kept in streaming state;
   each micro-batch upserts the changed counts and republishes the top tasks
-  of the affected days' table, so a late check updates its own day.
+  from the count table, so a late check updates its own day.
 """
 
 from __future__ import annotations

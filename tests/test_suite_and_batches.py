@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from schoolyard import jobs
 from schoolyard.operators import ledger as L
 from schoolyard.operators import workflow as W
-from schoolyard.plans import reports as R
 from schoolyard.sources.tables import Tables
 
 
