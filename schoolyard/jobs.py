@@ -53,105 +53,128 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # ---------------------------------------------------------------- reports ---
 
 def net_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger row net of the points flowing back the other way."""
     return R.net_transfers(_t(spark, folder).transferred_points)
 
 
 def awarded_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every XP award with its peer and task, sorted by peer."""
     t = _t(spark, folder)
     return R.awarded_tasks(t.xp, t.checks, t.peers)
 
 
 def stayed_all_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers on campus on the standard day who never left that day."""
     return R.stayed_all_day(_t(spark, folder).time_tracking, STAY_DATE)
 
 
 def points_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Net points per peer from the stored ledger."""
     return R.points_change(_t(spark, folder).transferred_points)
 
 
 def points_change_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Net points per peer from the netted transfer rows."""
     return R.points_change_net(_t(spark, folder).transferred_points)
 
 
 def top_task_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The most checked task(s) of each day."""
     return R.top_task_per_day(_t(spark, folder).checks)
 
 
 def finished_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers and days that passed the last task of block C in review and autotest."""
     t = _t(spark, folder)
     return R.finished_block(t.tasks, t.checks, t.p2p, t.verter, BLOCK)
 
 
 def finished_block_autotest_optional(spark: SparkSession, folder: str) -> DataFrame:
+    """As finished_block, counting checks that never had an autotest."""
     t = _t(spark, folder)
     return R.finished_block(t.tasks, t.checks, t.p2p, t.verter, BLOCK, autotest_optional=True)
 
 
 def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewers recommended by each peer's friends, least voted first."""
     t = _t(spark, folder)
     return R.friend_recommendations(t.friends, t.recommendations)
 
 
 def friend_top_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each peer's most recommended reviewer(s) among friends' picks."""
     t = _t(spark, folder)
     return R.friend_top_recommendation(t.friends, t.recommendations)
 
 
 def block_participation(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of peers who started blocks C, SQL, both or neither."""
     t = _t(spark, folder)
     return R.block_participation(t.peers, t.checks, *BLOCK_PAIR)
 
 
 def birthday_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of peers who passed or failed a review on their birthday."""
     t = _t(spark, folder)
     return R.birthday_checks(t.peers, t.checks, t.p2p)
 
 
 def completed_two_not_third(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers with XP for two standard tasks but not the third."""
     t = _t(spark, folder)
     return R.completed_two_not_third(t.checks, t.xp, *TASK_TRIPLE)
 
 
 def task_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite steps from each reachable task to its root."""
     return R.task_depth(_t(spark, folder).tasks)
 
 
 def task_ancestors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prerequisite of every task with its distance."""
     return R.task_ancestors(_t(spark, folder).tasks)
 
 
 def lucky_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with at least five successful well-rewarded reviews."""
     t = _t(spark, folder)
     return R.lucky_days(t.checks, t.p2p, t.xp, t.tasks, LUCKY_N)
 
 
 def lucky_streak_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with a run of at least five consecutive successful well-rewarded reviews."""
     t = _t(spark, folder)
     return R.lucky_streak_days(t.checks, t.p2p, t.xp, t.tasks, LUCKY_N)
 
 
 def top_xp_peer(spark: SparkSession, folder: str) -> DataFrame:
+    """The peer with the largest XP total."""
     t = _t(spark, folder)
     return R.top_xp_peer(t.xp, t.checks)
 
 
 def early_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers with at least ten door records before 09:00."""
     return R.early_arrivals(_t(spark, folder).time_tracking, EARLY_BEFORE_US, EARLY_MIN)
 
 
 def early_arrivals_entries_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers with at least ten entries before 09:00."""
     return R.early_arrivals(_t(spark, folder).time_tracking, EARLY_BEFORE_US, EARLY_MIN, entries_only=True)
 
 
 def frequent_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers leaving at least twice on one day in the last 30 days."""
     return R.frequent_exits(_t(spark, folder).time_tracking, EXIT_DAYS, EXIT_MIN, EXIT_AS_OF)
 
 
 def frequent_exits_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Peers leaving at least twice in total in the last 30 days."""
     return R.frequent_exits(_t(spark, folder).time_tracking, EXIT_DAYS, EXIT_MIN, EXIT_AS_OF, per_day=False)
 
 
 def early_entry_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the share of birth-month door records before noon."""
     t = _t(spark, folder)
     return R.early_entry_share(t.time_tracking, t.peers)
 
@@ -176,22 +199,27 @@ def _linked(spark: SparkSession, root: str, folder: str, name: str) -> SnapshotT
 # ------------------------------------------------------------- integrity ---
 
 def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held by more than one row."""
     return Q.pk_violations(_t(spark, folder))
 
 
 def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference values naming no parent row."""
     return Q.fk_violations(_t(spark, folder))
 
 
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in required columns."""
     return Q.null_violations(_t(spark, folder))
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Status values outside their allowed sets."""
     return Q.domain_violations(_t(spark, folder))
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All key, reference, required-value and allowed-value violations."""
     return Q.integrity_report(_t(spark, folder))
 
 
@@ -205,6 +233,7 @@ def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- ledger ---
 
 def ledger_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The points ledger rebuilt from finished reviews and written as a table."""
     t = _t(spark, folder)
     return _save(spark, work_dir(spark, "ledger_backfill"), "transferred_points",
                  L.ledger_backfill(t.p2p, t.checks))
@@ -226,6 +255,7 @@ def ledger_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger pairs whose stored points differ from the review log."""
     t = _t(spark, folder)
     return L.ledger_reconcile(t.transferred_points, t.p2p, t.checks)
 
@@ -233,12 +263,14 @@ def ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- workflow ---
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Review commands numbered after the largest review id, in seq order."""
     t = _t(spark, folder)
     batch = t.review_commands.dropDuplicates(["seq"])
     return assign_dense_ids(batch, ["seq"], max_id(t.p2p), "id")
 
 
 def start_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Start commands turned into new checks and review starts."""
     t = _t(spark, folder)
     root = work_dir(spark, "start_reviews")
     outcomes = _save(spark, root, "outcomes",
@@ -258,14 +290,17 @@ def _finish(spark: SparkSession, folder: str, require_open: bool) -> DataFrame:
 
 
 def finish_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish commands recorded on the peer's latest check of the task."""
     return _finish(spark, folder, False)
 
 
 def finish_reviews_require_open(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish commands recorded only on reviews the same reviewer has open."""
     return _finish(spark, folder, True)
 
 
 def add_autotests(spark: SparkSession, folder: str) -> DataFrame:
+    """Autotest commands recorded on the latest check that passed review."""
     t = _t(spark, folder)
     root = work_dir(spark, "add_autotests")
     outcomes = _save(spark, root, "outcomes", W.add_autotests(t.autotest_commands, t.checks, t.p2p, t.verter))
@@ -300,10 +335,12 @@ def _gate(spark: SparkSession, folder: str, require_success: bool) -> DataFrame:
 
 
 def validate_xp(spark: SparkSession, folder: str) -> DataFrame:
+    """XP awards judged by the gate; accepted and quarantined rows."""
     return _gate(spark, folder, False)
 
 
 def validate_xp_require_success(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict XP gate, which also needs a review success."""
     return _gate(spark, folder, True)
 
 
@@ -319,81 +356,98 @@ def remove_latest(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- activity ---
 
 def check_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """One status row per check from its reviews, autotests and awards."""
     t = _t(spark, folder)
     return A.check_outcomes(t.checks, t.p2p, t.verter, t.xp)
 
 
 def task_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task: attempts, review passes, autotest passes and awards."""
     t = _t(spark, folder)
     return A.task_funnel(t.checks, t.p2p, t.verter, t.xp)
 
 
 def open_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks whose review started and has no result."""
     t = _t(spark, folder)
     return A.open_reviews(t.checks, t.p2p)
 
 
 def review_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each review's start to its first result."""
     return A.review_durations(_t(spark, folder).p2p)
 
 
 def autotest_without_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Autotest rows on checks that never passed review."""
     t = _t(spark, folder)
     return A.autotest_without_success(t.verter, t.p2p)
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows recorded more than once under different ids."""
     t = _t(spark, folder)
     return A.duplicate_events(t.p2p, t.verter, t.time_tracking)
 
 
 def peer_xp_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """XP, awards and distinct tasks per peer."""
     t = _t(spark, folder)
     return A.peer_xp_totals(t.xp, t.checks)
 
 
 def monthly_xp(spark: SparkSession, folder: str) -> DataFrame:
+    """XP per month and task block."""
     t = _t(spark, folder)
     return A.monthly_xp(t.xp, t.checks)
 
 
 def prerequisite_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks made before the peer earned XP for the prerequisite."""
     t = _t(spark, folder)
     return A.prerequisite_violations(t.checks, t.tasks, t.xp)
 
 
 def peer_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks passed and the deepest of them, per peer."""
     t = _t(spark, folder)
     return A.peer_progress(t.checks, t.xp, t.tasks)
 
 
 def reviewer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews started per reviewer and month."""
     t = _t(spark, folder)
     return A.reviewer_load(t.p2p, t.checks)
 
 
 def mutual_review_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of peers who reviewed each other."""
     t = _t(spark, folder)
     return A.mutual_review_pairs(t.p2p, t.checks)
 
 
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Friendship circles: connected components of the friends graph."""
     return A.friend_components(_t(spark, folder).friends)
 
 
 def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct peers, entries and exits per day."""
     return A.daily_occupancy(_t(spark, folder).time_tracking)
 
 
 def campus_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entry paired with the exit that follows it."""
     return A.campus_visits(_t(spark, folder).time_tracking)
 
 
 def campus_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and time on campus per peer and month."""
     return A.campus_hours(_t(spark, folder).time_tracking)
 
 
 def reviewer_leniency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewer's pass rate against the one expected from the tasks reviewed."""
     t = _t(spark, folder)
     return A.reviewer_leniency(t.p2p, t.checks)
 
@@ -401,23 +455,28 @@ def reviewer_leniency(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ estimates ---
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors per day."""
     return X.approx_daily_visitors(_t(spark, folder).time_tracking)
 
 
 def approx_entry_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile entry times per month."""
     return X.approx_entry_time_quantiles(_t(spark, folder).time_tracking)
 
 
 def approx_top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest reviewers by reviews started."""
     return X.approx_top_reviewers(_t(spark, folder).p2p)
 
 
 def approx_distinct_reviewers_per_task(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per task."""
     t = _t(spark, folder)
     return X.approx_distinct_reviewers_per_task(t.p2p, t.checks)
 
 
 def review_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted chance of passing review for recent checks."""
     t = _t(spark, folder)
     return M.review_outcome_model(t.checks, t.p2p, t.tasks, *TRAIN_PERIOD, *SCORE_PERIOD)
 
