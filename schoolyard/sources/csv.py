@@ -30,8 +30,9 @@ TIME_COLUMNS = {"time"}
 _NULL_MARKER = "\u0000null\u0000"
 
 
-def _read_options(sep: str) -> dict[str, str]:
-    return {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST", "multiLine": "true",
+def _read_options(sep: str, multiline: bool) -> dict[str, str]:
+    return {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST",
+            "multiLine": "true" if multiline else "false",
             "nullValue": _NULL_MARKER, "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
@@ -55,12 +56,16 @@ def _parse(text: Column, field: T.StructField) -> Column:
     return text.cast(field.dataType).alias(name)
 
 
-def read_csv(spark: SparkSession, table: str, path: str, sep: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, table: str, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """Rows of the delimited file(s) at ``path`` typed as ``table``.
 
     Each file's first physical line is inspected on the driver (one line per
     file): a blank first line is dropped by the parser, which skips empty
     lines; a non-blank one is read as a header and dropped.
+
+    ``multiline`` keeps quoted line breaks inside a field; it makes every
+    file one split. Files known to hold no quoted line breaks can be read
+    with ``multiline=False``, which splits large files across tasks.
     """
     schema = ALL_TABLES[table]
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
@@ -72,7 +77,7 @@ def read_csv(spark: SparkSession, table: str, path: str, sep: str = ",") -> Data
     frames = []
     for group, header in ((blank, "false"), (headed, "true")):
         if group:
-            frames.append(spark.read.schema(text_schema).options(**_read_options(sep))
+            frames.append(spark.read.schema(text_schema).options(**_read_options(sep, multiline))
                           .option("header", header).csv(group))
     raw = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
     return raw.select(*[_parse(F.col(f.name), f) for f in schema.fields])
@@ -98,10 +103,10 @@ def write_csv(df: DataFrame, table: str, folder: str, sep: str = ",") -> None:
        .csv(folder))
 
 
-def append_csv(target, table: str, path: str, sep: str = ",") -> int:
+def append_csv(target, table: str, path: str, sep: str = ",", multiline: bool = True) -> int:
     """Append the file(s) at ``path`` to the snapshot table ``target``.
 
     Parsing happens inside the single write job, so one bad line fails the
     job before any snapshot is committed. Returns the new version number.
     """
-    return target.append(read_csv(target.spark, table, path, sep))
+    return target.append(read_csv(target.spark, table, path, sep, multiline))

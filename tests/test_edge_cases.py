@@ -320,6 +320,7 @@ def test_csv_import_header_blank_line_quotes_and_nulls(spark):
     assert got == sorted([("a;b", D(1999, 1, 2)), ('say "hi"', D(2000, 2, 29)), ("", None)])
     _write(spark, f"{root}/headed/a.csv", "nickname,birthday\n x ,2001-01-01\n")
     assert rows(read_csv(spark, "peers", f"{root}/headed")) == [(" x ", D(2001, 1, 1))]
+    assert rows(read_csv(spark, "peers", f"{root}/headed", multiline=False)) == [(" x ", D(2001, 1, 1))]
 
 
 def test_csv_import_fails_whole_file_on_bad_line(spark):
