@@ -46,3 +46,22 @@ def test_plan_is_distributed(spark, sf001, name):
         if kind == "WindowExec":
             assert not node.partitionSpec().isEmpty(), (name, "window without partition key")
     assert "FileSourceScanExec" in kinds
+
+
+def test_bucketed_layout_gives_same_results_without_shuffles(spark, sf001):
+    import uuid
+
+    from schoolyard.operators.xp_gate import validate_xp
+    from schoolyard.plans import activity as A
+    from schoolyard.session import work_dir
+    from schoolyard.sources.layout import catalog_tables, save_bucketed
+    from schoolyard.sources.tables import Tables
+
+    database = f"school_{uuid.uuid4().hex[:8]}"
+    save_bucketed(spark, sf001, database, work_dir(spark, "bucketed"), buckets=8)
+    bucketed, plain = catalog_tables(spark, database), Tables(spark, sf001)
+    for t_rows in (lambda t: A.check_outcomes(t.checks, t.p2p, t.verter, t.xp),
+                   lambda t: validate_xp(t.xp, t.checks, t.tasks, t.p2p, t.verter)):
+        assert sorted(t_rows(bucketed).collect()) == sorted(t_rows(plain).collect())
+    outcomes = A.check_outcomes(bucketed.checks, bucketed.p2p, bucketed.verter, bucketed.xp)
+    assert "Exchange hashpartitioning" not in outcomes._jdf.queryExecution().executedPlan().toString()
