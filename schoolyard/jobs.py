@@ -26,7 +26,7 @@ from .plans import model as M
 from .plans import reports as R
 from .session import work_dir
 from .sources.csv import read_csv, write_csv
-from .sources.schema import SCHOOL_TABLES, schema_registry
+from .sources.schema import SCHOOL_TABLES, registered_columns
 from .sources.snapshots import SnapshotTable
 from .sources.tables import Tables
 
@@ -224,10 +224,13 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Registers the ten tables as views with their declared schemas and
-    returns the column registry."""
+    """Registers the ten tables as views with their declared schemas, scans
+    every view once so that a stored value not fitting its declared type
+    fails the job, and returns the column registry read from the views."""
     _t(spark, folder).register_views()
-    return schema_registry(spark)
+    for name in SCHOOL_TABLES:
+        spark.table(name).write.format("noop").mode("overwrite").save()
+    return registered_columns(spark)
 
 
 # ---------------------------------------------------------------- ledger ---

@@ -102,3 +102,19 @@ def schema_registry(spark) -> DataFrame:
     ]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string, nullable boolean")
+
+
+def registered_columns(spark) -> DataFrame:
+    """The registry as the registered views show it: names, positions and
+    types from each view's schema, nullability as declared (file sources
+    report every column as nullable; required columns are enforced by the
+    null rule of the integrity checks)."""
+    rows = []
+    for table, declared in SCHOOL_TABLES.items():
+        view = spark.table(table).schema
+        for position, (field, want) in enumerate(zip(view.fields, declared.fields), start=1):
+            if field.name != want.name or type(field.dataType) is not type(want.dataType):
+                raise ValueError(f"view {table} does not match its declared schema at {field.name}")
+            rows.append((table, field.name, position, TYPE_NAMES[type(field.dataType)], want.nullable))
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, nullable boolean")
