@@ -116,3 +116,14 @@ def test_review_batch_equals_sequential_replay(spark, request, which):
                                 t.checks.select("id", "peer", "task").collect(), t.p2p.select("id").collect(),
                                 jobs.REVIEW_DAY)
     assert got == expected
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from schoolyard.__main__ import job_names, main
+
+    names = job_names()
+    assert {"top_task_per_day", "integrity_report", "campus_visits", "review_outcome_model"} <= set(names)
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(names) and all(line.split()[0] in names for line in listed)
+    assert main(["top_xp_peer", sf001, "--show", "1"]) == 0
