@@ -60,14 +60,15 @@ def batch_pair_effects(batch_pairs: DataFrame) -> DataFrame:
         F.coalesce(F.min_by(F.col("state"), F.col("id")) == "Start", F.lit(False)).alias("opens_with_start"))
 
 
-def apply_pair_effects(ledger: DataFrame, effects: DataFrame) -> DataFrame:
+def apply_pair_effects(ledger: DataFrame, effects: DataFrame, base_id: int | None = None) -> DataFrame:
     """The per-review update rule, applied to a whole batch at once.
 
     A review row that is a 'Start' adds a point to every existing ledger row
     of its pair; a pair without a ledger row gets one row, worth 1 for its
     first review row plus its later starts. So existing pairs gain
     ``starts``; new pairs get ``starts + (0 if they open with a Start else
-    1)``, with ids after the largest ledger id, in order of ``first_id``.
+    1)``, with ids after the largest ledger id (``base_id`` when the caller
+    knows it), in order of ``first_id``.
     """
     gains = effects.select(*PAIR, "starts")
     kept = (ledger.join(gains, PAIR, "left")
@@ -77,7 +78,8 @@ def apply_pair_effects(ledger: DataFrame, effects: DataFrame) -> DataFrame:
                     .select(*PAIR, "first_id",
                             (F.col("starts") + F.when(F.col("opens_with_start"), 0).otherwise(1))
                             .cast("int").alias("points_amount")))
-    numbered = assign_dense_ids(fresh, ["first_id"], max_id(ledger)).select(*LEDGER_COLUMNS)
+    start = max_id(ledger) if base_id is None else base_id
+    numbered = assign_dense_ids(fresh, ["first_id"], start).select(*LEDGER_COLUMNS)
     return kept.select(*LEDGER_COLUMNS).unionByName(numbered)
 
 

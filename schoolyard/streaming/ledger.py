@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..operators.ids import max_id
 from ..operators.ledger import LEDGER_COLUMNS, PAIR, apply_pair_effects
 from ..sources.schema import SCHOOL_TABLES
 from ..sources.snapshots import SnapshotTable
@@ -33,6 +34,8 @@ class LedgerStream:
     def __init__(self, spark: SparkSession, root: str, opening_ledger: DataFrame):
         self.spark = spark
         self.opening = opening_ledger
+        # The opening ledger is fixed for the stream's life.
+        self.base_id = max_id(opening_ledger)
         self.pairs = SnapshotTable(spark, f"{root}/pairs", PAIR_SCHEMA)
         self.ledger = SnapshotTable(spark, f"{root}/ledger", SCHOOL_TABLES["transferred_points"])
 
@@ -40,7 +43,7 @@ class LedgerStream:
         """foreachBatch sink: idempotent per batch id."""
         upsert(self.pairs, updates, PAIR, batch_id)
         if str(batch_id) not in self.ledger.tags():
-            published = apply_pair_effects(self.opening, self.pairs.read()).select(*LEDGER_COLUMNS)
+            published = apply_pair_effects(self.opening, self.pairs.read(), self.base_id).select(*LEDGER_COLUMNS)
             self.ledger.replace(published, tag=str(batch_id))
 
     def current(self) -> DataFrame:
