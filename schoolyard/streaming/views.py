@@ -3,8 +3,8 @@
 - presence: each peer's latest valid door event by (date, time, id) and
   whether it was an entry. The streaming state keeps one maximum per peer.
 - top tasks per day: per (date, task) check counts kept in streaming state;
-  each micro-batch upserts the changed counts and republishes the top tasks
-  from the count table, so a late check updates its own day.
+  each micro-batch upserts the changed counts and recomputes the top tasks
+  of the days it touched, so a late check updates its own day.
 """
 
 from __future__ import annotations
@@ -57,9 +57,14 @@ class TopTaskSink:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         upsert(self.counts, updates, ["date", "task"], batch_id)
         if str(batch_id) not in self.top.tags():
-            counts = self.counts.read()
+            # Only the days this batch touched are recomputed; the top rows of
+            # every other day are carried over as they are.
+            days = updates.select("date").distinct()
+            counts = self.counts.read().join(days, "date", "left_semi")
             best = counts.withColumn("_top", F.max("amount").over(Window.partitionBy("date")))
-            self.top.replace(best.where(F.col("amount") == F.col("_top")).drop("_top"), tag=str(batch_id))
+            fresh = best.where(F.col("amount") == F.col("_top")).drop("_top")
+            kept = self.top.read().join(days, "date", "left_anti")
+            self.top.replace(kept.unionByName(fresh), tag=str(batch_id))
 
     def current(self) -> DataFrame:
         return self.top.read()
