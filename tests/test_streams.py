@@ -51,3 +51,25 @@ def test_presence_and_top_tasks_ignore_arrival_order(spark, sf001):
     _feed_all(_reversed_pieces(t.checks, "id"), f"{root}/checks")
     run_to_end(start_top_task_stream(spark, f"{root}/checks", top, f"{root}/cp2", 1))
     assert sorted(top.current().collect()) == sorted(top_task_per_day(t.checks).collect())
+
+
+def test_sinks_skip_a_batch_delivered_twice(spark, sf001):
+    from schoolyard.streaming.gates import AutotestSink, XpGateSink
+
+    t = Tables(spark, sf001)
+    root = work_dir(spark, "sink_replay")
+    gate = XpGateSink(spark, f"{root}/gate", t.checks, t.tasks, t.p2p, t.verter)
+    batch = t.xp
+    gate(batch, 0)
+    once = sorted(gate.judged().collect())
+    gate(batch, 0)
+    assert sorted(gate.judged().collect()) == once and len(once) == batch.count()
+
+    tests = AutotestSink(spark, f"{root}/autotests", t.checks, t.p2p, t.verter)
+    commands = t.autotest_commands
+    tests(commands, 0)
+    first = sorted(tests.results().collect())
+    tests(commands, 0)
+    tests(commands, 1)   # the same commands again under a new batch id: every seq is a replay
+    assert sorted(tests.results().collect()) == first
+    assert tests.autotests.read().count() == tests.results().where("reason IS NULL").count()
