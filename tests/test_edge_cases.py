@@ -344,3 +344,27 @@ def test_csv_round_trip_keeps_odd_text_and_times(spark):
                              (3, 1, "l\nm", None, None), (4, 1, " Ян ", "", 0)])
     write_csv(df, "p2p", f"{root}/out")
     assert rows(read_csv(spark, "p2p", f"{root}/out")) == rows(df)
+
+
+def test_campus_visits_with_one_badge_holding_a_third_of_rows(spark):
+    import random
+
+    # Made-up door log: one shared badge with a third of all rows, spread
+    # over many days and hours, entries and exits in an irregular order.
+    rnd = random.Random(7)
+    data, next_id = [], 1
+    for peer, n in (("hot", 1200), ("p1", 800), ("p2", 800), ("p3", 800)):
+        for _ in range(n):
+            data.append((next_id, peer, D(2024, 1, 1) + dt.timedelta(days=rnd.randrange(40)),
+                         rnd.randrange(24) * H + rnd.randrange(3600) * 1_000_000, rnd.choice([1, 1, 2, 2, 3])))
+            next_id += 1
+    tt = make(spark, "time_tracking", data)
+    got = {r["entry_id"]: (r["exit_date"], r["exit_time"]) for r in A.campus_visits(tt).collect()}
+    expected = {}
+    for peer in {r[1] for r in data}:
+        seq = sorted((r[2], r[3], r[0], r[4]) for r in data if r[1] == peer and r[4] in (1, 2))
+        for i, (d, tm, rid, state) in enumerate(seq):
+            if state == 1:
+                nxt = seq[i + 1] if i + 1 < len(seq) else None
+                expected[rid] = (nxt[0], nxt[1]) if nxt and nxt[3] == 2 else (None, None)
+    assert got == expected
