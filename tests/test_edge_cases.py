@@ -368,3 +368,23 @@ def test_campus_visits_with_one_badge_holding_a_third_of_rows(spark):
                 nxt = seq[i + 1] if i + 1 < len(seq) else None
                 expected[rid] = (nxt[0], nxt[1]) if nxt and nxt[3] == 2 else (None, None)
     assert got == expected
+
+
+def test_longest_run_on_a_busy_day_matches_a_scan(spark):
+    import random
+
+    rnd = random.Random(11)
+    events = [("busy", rnd.randrange(86_400) * 1_000_000, i, rnd.random() < 0.8) for i in range(3000)]
+    events += [("quiet", rnd.randrange(86_400) * 1_000_000, 10_000 + i, rnd.random() < 0.5) for i in range(50)]
+    df = spark.createDataFrame(events, "g string, t long, id long, ok boolean")
+    expected = {}
+    for g in ("busy", "quiet"):
+        best = cur = 0
+        for _, _, _, ok in sorted((e for e in events if e[0] == g), key=lambda e: (e[1], e[2])):
+            cur = cur + 1 if ok else 0
+            best = max(best, cur)
+        expected[g] = best
+    for width in (60_000_000, 3_600_000_000):
+        got = {r["g"]: r["longest"] for r in
+               longest_run(df, ["g"], ["t", "id"], (F.col("t") / width).cast("long"), "ok").collect()}
+        assert got == expected, width
