@@ -1 +1,73 @@
-"""From raw documents to token ids, one written table after the other."""
+"""From raw documents to token ids, one written table after the other.
+
+Each stage takes (spark, docs, folder) and works on all that the stage before it
+kept. All but the last return the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from schoolyard.llm import bpe, language, mixing, sanitise, simhash
+from schoolyard.llm.jobs import tokenizer_file
+from schoolyard.session import work_dir
+
+#: The least mean probability at which a language counts as recognised.
+LEAST_SCORE = 0.5
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a letter and those in no recognisable language.
+
+    The verdict is about the text, so rows that share an id and a text share it;
+    rows without an id stay, as no verdict can name them.
+    """
+    judged = language.predict_languages(docs)
+    rejected = (judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE))
+                      .select(F.col("doc_id").alias("rejected")))
+    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group; rows without an id
+    stay, as no group can name them."""
+    copies = (simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
+              .where("doc_id > component_id").select(F.col("doc_id").alias("copy")))
+    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return sanitise.sanitise(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put the documents in order of training, some of them repeated and some
+    left out, to give each source its share."""
+    return mixing.mix(docs)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, ids) of every reading, in order of training."""
+    return bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+STAGES: list[tuple[str, Stage]] = [
+    ("language identification", keep_known_languages),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("personal data", mask_personal_data),
+    ("source mixing", mix_sources),
+    ("token ids", encode_tokens),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to ``documents``; each result is written to the session's
+    shared folder and read again."""
+    docs, out = spark.read.parquet(f"{folder}/documents.parquet"), work_dir(spark, "corpus")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{out}/{i}")
+        docs = spark.read.parquet(f"{out}/{i}")
+    return docs

@@ -18,11 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from .pieces import PieceMemory
-
-#: Splits a text into words with their leading blank, numbers, signs and
-#: white space, as the public 50k byte-level vocabularies expect.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from .pieces import SPLIT_PATTERN, PieceMemory, groups
 
 
 class BytePairCodec:
@@ -33,8 +29,8 @@ class BytePairCodec:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.pieces = {rank: piece for piece, rank in self.ranks.items()}
-        self.words = regex.compile(SPLIT_PATTERN)
-        self.memory = PieceMemory(self._encode_piece)
+        self.memory = PieceMemory(self._encode_pieces)
+        self.split = regex.compile(SPLIT_PATTERN).findall
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
@@ -53,15 +49,15 @@ class BytePairCodec:
                 pairs[at] = ranks.get(parts[at] + parts[at + 1])
         return [ranks[part] for part in parts]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(b"%d " % rank for word in self.words.findall(piece) for rank in self.merge(word.encode()))
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        return (b"".join([b"%d " % rank for word in self.split(piece) for rank in self.merge(word.encode())]) for piece in pieces)
 
-    def encode_decimal(self, text: str) -> bytes:
-        """The ids of ``text`` as decimal numbers, joined by one blank."""
-        return self.memory.encode(text)[:-1]
+    def encode_decimal(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as decimal numbers, joined by one blank."""
+        return [ids[:-1] for ids in self.memory.encode(texts)]
 
     def encode(self, text: str) -> list[int]:
-        return [int(rank) for rank in self.encode_decimal(text).split()]
+        return list(map(int, self.encode_decimal([text])[0].split()))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -82,10 +78,11 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_path)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):  # keeps long texts' ids from piling up
-                part = batch.slice(start, 256)
-                ids = [own.encode(text.as_py() or "") for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            done = 0
+            for texts in groups(batch.column(1)):
+                ids = [list(map(int, decimal.split())) for decimal in own.encode_decimal(texts)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(ids)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                done += len(ids)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -113,10 +110,10 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
         own = codec(ranks_path)
         for batch in batches:
             rows: list[tuple[int, str, str]] = []
-            for text in batch.column(1):
-                decimal = own.encode_decimal(text.as_py() or "")
-                ids = list(map(int, decimal.split()))
-                rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
+            for texts in groups(batch.column(1)):
+                for decimal in own.encode_decimal(texts):
+                    ids = list(map(int, decimal.split()))
+                    rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
             counts, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
-from . import bpe, simhash, token_files
+from . import bpe, language, mixing, quality, sanitise, simhash, sketches, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,29 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     return bpe.token_digests(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take from every document for a mix of one and a half times the
+    corpus in which no source is read more than twice."""
+    return mixing.mixing_plan(_table(spark, folder, "documents"), share=1.5, most=2.0)
+
+
+def half_edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, before and after half of each is edited."""
+    return sketches.edit_report(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones."""
+    return language.predict_languages(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is worth keeping."""
+    return quality.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and words that disclose it, in every document."""
+    return sanitise.span_report(sanitise.find_personal_data(_table(spark, folder, "documents")))

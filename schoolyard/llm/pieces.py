@@ -1,4 +1,4 @@
-"""Encoding texts blank by blank with a bounded memory of pieces.
+"""Encoding texts piece by piece with a bounded memory.
 
 A byte-level BPE tokenizer first splits a text by a pattern in which no match
 that holds a visible character goes on over white space. So a text may be cut
@@ -8,54 +8,85 @@ have equal ids. Most pieces of a corpus are repeats, so each is encoded once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import regex
 
-class _Irregular(Exception):
-    """A piece that ends in white space: the next blank is no cut."""
+#: Splits a text into words with their leading blank, numbers, signs and
+#: white space, as the public 50k byte-level vocabularies expect.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Characters of text to encode at once, one document at least.
+GROUP_CHARS = 2_000_000
+
+
+def groups(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column, null as empty, in groups of bounded size."""
+    group: list[str] = []
+    size = 0
+    for value in column:
+        text = value.as_py() or ""
+        if group and size + len(text) > GROUP_CHARS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+def _open_ended(piece: str) -> bool:
+    """Whether the blank after ``piece`` follows white space and is no cut."""
+    return not piece or piece[-1].isspace()
 
 
 class PieceMemory(dict):
-    """Maps the text after a blank to the encoding of blank and text.
+    """Maps what follows a blank to the encoding of the blank and it.
 
-    ``encode`` turns a piece of text into bytes. At most ``limit`` pieces are
-    remembered; then the memory starts afresh, which changes no result.
+    ``encode_pieces`` turns pieces of text into bytes. About ``limit`` pieces
+    are remembered; then the memory starts afresh, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], limit: int = 900_000):
         super().__init__()
-        self.encode_piece, self.limit = encode, limit
+        self.encode_pieces, self.limit = encode_pieces, limit
 
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[-1].isspace():
-            raise _Irregular
-        return self._remember(piece)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The joined encodings of the pieces of each text."""
+        gc.disable()  # else it walks through the whole memory again and again
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
 
-    def _remember(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        cut = [text.split(" ") for text in texts]
+        unknown = {piece for pieces in cut for piece in pieces[1:]} - self.keys()
+        ends = {piece for piece in unknown if _open_ended(piece)}
+        for i, pieces in enumerate(cut):
+            if _open_ended(pieces[0]) or ends and not ends.isdisjoint(pieces):
+                cut[i] = self._mended(pieces)
+                unknown.update(piece for piece in cut[i][1:] if piece not in self)
+        if len(self) + len(unknown) > self.limit:
             self.clear()
-        value = self[piece] = self.encode_piece(" " + piece)
-        return value
-
-    def encode(self, text: str) -> bytes:
-        """The joined encodings of all pieces of ``text``."""
-        first, *rest = text.split(" ")
-        if first and not first[-1].isspace():
-            try:
-                return self.encode_piece(first) + b"".join(map(self.__getitem__, rest))
-            except _Irregular:
-                pass
-        # Put blanks that follow white space back into their piece.
-        pieces = [[first]]
-        for piece in rest:
-            last = pieces[-1][-1]
-            if not last or last[-1].isspace():
-                pieces[-1].append(piece)
+            unknown = {piece for pieces in cut for piece in pieces[1:]}
+        new = list(unknown - ends | {pieces[-1] for pieces in cut if len(pieces) > 1 and pieces[-1] in ends})
+        self.update(zip(new, self.encode_pieces([" " + piece for piece in new])))
+        encoded = [first + b"".join(map(self.__getitem__, pieces[1:]))
+                   for first, pieces in zip(self.encode_pieces([pieces[0] for pieces in cut]), cut)]
+        for piece in ends & self.keys():  # these are whole only at the end of a text
+            del self[piece]
+        return encoded
+
+    @staticmethod
+    def _mended(pieces: list[str]) -> list[str]:
+        """``pieces`` with blanks that follow white space put back."""
+        mended = [[pieces[0]]]
+        for piece in pieces[1:]:
+            if _open_ended(mended[-1][-1]):
+                mended[-1].append(piece)
             else:
-                pieces.append([piece])
-        first, *rest = map(" ".join, pieces)
-        encoded = [self.encode_piece(first)] if first else []
-        for piece in rest:
-            known = self.get(piece)
-            encoded.append(self._remember(piece) if known is None else known)
-        return b"".join(encoded)
+                mended.append([piece])
+        return list(map(" ".join, mended))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
 from ..operators.lineage import materialise
-from .pieces import PieceMemory
+from .pieces import PieceMemory, groups
 
 #: Sequences in each record batch.
 BATCH = 128
@@ -40,13 +40,15 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.memory = PieceMemory(self._encode_piece)
+        # Only a byte-level tokenizer allows for encoding word by word.
+        whole_words = '"type":"ByteLevel"' in self.tokenizer.pre_tokenizer.__getstate__().decode()
+        self.encode_all = PieceMemory(self._packed).encode if whole_words else self._packed
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, self.dtype).tobytes() for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.memory.encode(text), self.dtype)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.frombuffer(ids, self.dtype) for ids in self.encode_all(texts)]
 
 
 @lru_cache(maxsize=2)
@@ -112,13 +114,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         end = np.array([end_id], encoder.dtype)
         places: list[tuple[int | None, int, int]] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            encoded = (ids for texts in groups(batch.column(1)) for ids in encoder.encode(texts))
+            for doc_id, ids in zip(batch.column(0), encoded):
                 if writer is None:
                     filesystem, name = fs.FileSystem.from_uri(folder)
                     filesystem.create_dir(name, recursive=True)
                     writer = SequenceWriter(f"{path}.ids.arrow", length, encoder.dtype)
                 start = writer.n_ids
-                writer.add(encoder.encode(text.as_py() or ""))
+                writer.add(ids)
                 writer.add(end)
                 places.append((doc_id.as_py(), start, writer.n_ids - start))
         if writer is None:
