@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
-from . import bpe, language, mixing, quality, sanitise, simhash, sketches, token_files
+from . import bpe, language, mixing, quality, repeated_bytes, repeated_words, sanitise, simhash, sketches, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data, and words that disclose it, in every document."""
     return sanitise.span_report(sanitise.find_personal_data(_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to remove as part of 50-word passages of earlier documents."""
+    return repeated_words.removal_report(_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes to remove as part of 100-byte strings that occur earlier."""
+    return repeated_bytes.removal_report(_table(spark, folder, "documents"))

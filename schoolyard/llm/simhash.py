@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     around = candidates.select("node", F.explode(masks).alias("mask"), "bits").select("node", F.col("bits").bitwiseXOR(F.col("mask")).alias("word"))
     groups = around.groupBy("word").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
     links = groups.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")).where("a < b").distinct()
-    components = connected_components(links)
+    components = connected_components(materialise(links))
     named = (nodes.join(components, "node", "left")
                   .select(F.col("bits").alias("same"), F.coalesce("component", "node").alias("component_id")))
     return (prints.join(named, F.col("bits") == F.col("same"), "left")
