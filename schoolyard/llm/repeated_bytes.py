@@ -33,7 +33,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     none; repeated rows are judged alike. Cuts may part the bytes of a character.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ranges = repeated_windows(texts.where(F.col("doc_id").isNotNull()), byte_hashes, window, within=True)
+    ranges = repeated_windows(texts, byte_hashes, window, within=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

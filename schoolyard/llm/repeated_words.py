@@ -35,7 +35,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     judged alike.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ranges = repeated_windows(texts.where(F.col("doc_id").isNotNull()), word_hashes, window, within=False)
+    ranges = repeated_windows(texts, word_hashes, window, within=False)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

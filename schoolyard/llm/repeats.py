@@ -5,7 +5,7 @@ round. A name is a hash of what it stands for, so all tasks give equal substring
 equal names without asking each other. Whether two symbols are joined depends on
 them and their close surroundings alone, because symbols stop growing at a
 fixed length. Equal windows therefore have the same symbol boundaries inside,
-apart from ``CONTEXT`` tokens at either end, and never fewer than one.
+apart from ``CONTEXT`` tokens at either end, and at least one of them.
 
 Each window is anchored at the inner boundary whose surroundings hash lowest.
 Consecutive windows with one anchor form a block. Spark then groups by hash:
@@ -32,8 +32,8 @@ from ..operators.lineage import materialise
 ROUNDS = (2, 4)
 #: Tokens on each side of a boundary that decide whether it is one.
 CONTEXT = 14
-#: Tokens handled at once; longer sequences are cut into overlapping stretches.
-STRETCH = 400_000
+#: Tokens handled at once: short sequences together, long ones in overlapping parts.
+STRETCH = 60_000
 #: An odd number whose powers weigh the tokens of a substring.
 _BASE = 0x5851F42D4C957F2D
 _MANY = np.uint64(0x9E3779B97F4A7C15)
@@ -48,26 +48,32 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _without(places: np.ndarray, n: int) -> np.ndarray:
+    keep = np.ones(n, bool)
+    keep[places] = False
+    return keep
+
+
 def boundaries(tokens: np.ndarray) -> np.ndarray:
     """Where the symbols start after all rounds. ``tokens`` are hashes."""
-    starts, names = np.arange(len(tokens)), tokens
-    for number, most in enumerate(ROUNDS):
+    starts, names = np.arange(len(tokens)), tokens.copy()
+    for number, most in enumerate(ROUNDS, 1):
         # Runs: all of one symbol, if the whole run is short enough.
-        heads = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
-        counts = np.diff(np.append(heads, len(names)))
-        lengths = np.diff(np.append(starts[heads], len(tokens)))
-        short = np.repeat((counts > 1) & (lengths <= most), counts)
-        keep = ~short
-        keep[heads] = True
-        names = np.where(short, mixed(names + np.repeat(counts, counts).astype(np.uint64)), names)[keep]
-        starts = starts[keep]
+        again = np.flatnonzero(names[1:] == names[:-1]) + 1
+        heads = np.flatnonzero(np.diff(again, prepend=-1) != 1)
+        counts = np.diff(np.append(heads, len(again))) + 1
+        first = again[heads] - 1
+        lengths = np.append(starts, len(tokens))[first + counts] - starts[first]
+        short = lengths <= most
+        names[first[short]] = mixed(names[first[short]] + counts[short].astype(np.uint64))
+        keep = _without(again[np.repeat(short, counts - 1)], len(names))
+        names, starts = names[keep], starts[keep]
         # Pairs: a left-hand symbol and a right-hand one, sides drawn by name.
-        lengths = np.diff(np.append(starts, len(tokens)))
-        left = mixed(names + np.uint64(number + 1)) >> np.uint64(63) == 0
-        joined = np.flatnonzero(left[:-1] & ~left[1:] & (lengths[:-1] <= most) & (lengths[1:] <= most))
+        small = np.diff(starts, append=len(tokens)) <= most
+        left = (names * (_MANY + np.uint64(2 * number))) >> np.uint64(63) == 0
+        joined = np.flatnonzero((left & small)[:-1] & (~left & small)[1:])
         names[joined] = mixed(names[joined] * np.uint64(3) + mixed(names[joined + 1]))
-        keep = np.ones(len(names), bool)
-        keep[joined + 1] = False
+        keep = _without(joined + 1, len(names))
         names, starts = names[keep], starts[keep]
     return starts
 
@@ -99,25 +105,40 @@ class SubstringHashes:
         return mixed((self.sums[end] - self.sums[start]) * self.inverses[start])
 
 
-def blocks(tokens: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def margin(window: int) -> int:
+    """Tokens at either end of a window where it has no anchor. They are all
+    part of the anchor's surroundings; the longer these are, the fewer agree by
+    chance, but the more anchors there are."""
+    return max(CONTEXT, 22 * window // 100)
+
+
+def blocks(tokens: np.ndarray, window: int, lengths: list[int] | None = None) -> tuple[np.ndarray, ...]:
     """For each block of ``tokens``: its first and last window, the hash of its
-    anchor's surroundings and that of all its tokens."""
-    places = boundaries(tokens)
-    places = places[(places >= CONTEXT) & (places <= len(tokens) - CONTEXT)]
-    hashes = SubstringHashes(tokens)
+    anchor's surroundings and that of all its tokens.
+
+    ``lengths`` are those of the sequences that ``tokens`` joins, if there are
+    several; no window goes on into the next sequence.
+    """
+    edge, places, hashes = margin(window), boundaries(tokens), SubstringHashes(tokens)
+    places = places[(places >= edge) & (places <= len(tokens) - edge)]
     # The hash decides and the place breaks ties, leftmost first.
     order = np.full(len(tokens), np.iinfo(np.uint64).max, np.uint64)
-    order[places] = hashes.of(places - CONTEXT, places + CONTEXT) >> np.uint64(20) << np.uint64(20) | places.astype(np.uint64)
+    order[places] = hashes.of(places - edge, places + edge) >> np.uint64(20) << np.uint64(20) | places.astype(np.uint64)
     # The least over each window's inner places, by doubling.
-    width, least, reach = window - 2 * CONTEXT + 1, order[CONTEXT:], 1
+    width, least, reach = window - 2 * edge + 1, order[edge:], 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     n = len(tokens) - window + 1
     least = np.minimum(least[:n], least[width - reach:width - reach + n])
-    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    new = np.concatenate(([True], least[1:] != least[:-1]))
+    ends = np.cumsum(lengths or [len(tokens)])
+    new[ends[:-1]] = new[np.maximum(ends[:-1] - window + 1, 0)] = True
+    first = np.flatnonzero(new)
     last = np.append(first[1:], n) - 1
+    inside = first + window <= ends[np.searchsorted(ends, first, side="right")]
+    first, last = first[inside], last[inside]
     anchor = (least[first] & np.uint64((1 << 20) - 1)).astype(np.int64)
-    return (first, last, hashes.of(anchor - CONTEXT, anchor + CONTEXT),
+    return (first, last, hashes.of(anchor - edge, anchor + edge),
             mixed(hashes.of(first, last + window) + (anchor - first).astype(np.uint64)))
 
 
@@ -125,28 +146,35 @@ Tokenise = Callable[[bytes], np.ndarray]
 
 
 def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of ``tokens`` that together hold each window once."""
     for start in range(0, max(0, len(tokens) - window + 1), STRETCH):
         yield start, tokens[start:start + STRETCH + window - 1]
 
 
 def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
     """(doc_id, first, last, near, block) for the blocks of every text."""
-    names = ["doc_id", "first", "last", "near", "block"]
+    def judge(parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        lengths = [len(tokens) for _, _, tokens in parts]
+        first, last, near, block = blocks(np.concatenate([tokens for _, _, tokens in parts]), window, lengths)
+        ends = np.cumsum(lengths)
+        part = np.searchsorted(ends, first, side="right")
+        shift = np.array([start for _, start, _ in parts]) - (ends - lengths)
+        columns = np.array([doc_id for doc_id, _, _ in parts])[part], first + shift[part], last + shift[part], near.view(np.int64), block.view(np.int64)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "first", "last", "near", "block"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[int, int, np.ndarray]] = []
+        size = 0
         for batch in batches:
-            found: list[tuple[np.ndarray, ...]] = []
-            size = 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for start, tokens in _stretches(tokenise(text.as_py()), window):
-                    first, last, near, block = blocks(tokens, window)
-                    found.append((np.full(len(first), doc_id), first + start, last + start, near.view(np.int64), block.view(np.int64)))
-                    size += len(first)
-                if size > 100_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], names)
-                    found, size = [], 0
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], names)
+                    waiting.append((doc_id, start, tokens))
+                    size += len(tokens)
+                    if size >= STRETCH:
+                        yield judge(waiting)
+                        waiting, size = [], 0
+        if waiting:
+            yield judge(waiting)
 
     return docs.mapInArrow(find, "doc_id long, first long, last long, near long, block long")
 
@@ -154,19 +182,20 @@ def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
 def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: bool) -> DataFrame:
     """(doc_id, ranges): the windows of each text that occur earlier.
 
-    ``docs`` has doc_id (not null) and text as bytes; ``ranges`` are arrays of the
+    ``docs`` has doc_id and text as bytes, and rows without a doc_id are left
+    out; ``ranges`` are arrays of the
     first and last of consecutive windows, by the place of their first token.
     Earlier means in a document with a smaller doc_id and, if ``within``, also
     at an earlier place of the same one. Texts without a repeat have no row.
     """
-    if window < 2 * CONTEXT + 2 * ROUNDS[-1]:
+    if window < 2 * margin(window) + 2 * ROUNDS[-1]:
         raise ValueError("the window is too short to hold a symbol boundary for certain")
 
     def after(first: Column) -> Column:
         place = F.struct("doc_id", "first")
         return place > first if within else F.col("doc_id") > first["doc_id"]
 
-    found = _find_blocks(docs, tokenise, window)
+    found = _find_blocks(docs.where(F.col("doc_id").isNotNull()), tokenise, window)
     often = found.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("near")
     shared = materialise(found.join(often, "near", "left_semi"))
     earliest = shared.groupBy("near", "block").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
@@ -181,6 +210,8 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, own in zip(*(batch.column(i) for i in range(3))):
+                if not own.is_valid:
+                    continue
                 tokens, rows = tokenise(text.as_py()), own.values
                 first, last, near = (rows.field(i).to_numpy() for i in range(3))
                 order = np.argsort(first)
@@ -195,7 +226,8 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
                                                       pa.array(np.repeat(near[part], counts)), pa.array(seen.view(np.int64))],
                                                      ["doc_id", "first", "near", "seen"])
 
-    windows = docs.join(apart, "doc_id").select("doc_id", "text", "blocks").mapInArrow(
+    # Joined from the left, as callers join the ranges: so texts move once.
+    windows = docs.join(apart, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(
         spread, "doc_id long, first long, near long, seen long")
     sooner = windows.groupBy("near", "seen").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     single = (windows.join(sooner, ["near", "seen"]).where(after(F.col("earliest")))
