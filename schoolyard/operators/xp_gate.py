@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from .sizing import broadcast_if_small
 from ..sources.schema import RESULT_STATES
 
 GATE_COLUMNS = ["id", "check_id", "xp_amount", "accepted", "reason"]
@@ -25,7 +24,7 @@ def check_evidence(checks: DataFrame, tasks: DataFrame, p2p: DataFrame, verter:
     All inputs are reduced to one row per check before the joins, which are
     all on check_id and so share one partitioning.
     """
-    maxima = broadcast_if_small(tasks.select(F.col("title").alias("task"), "max_xp"))
+    maxima = tasks.select(F.col("title").alias("task"), "max_xp")
     limits = checks.select(F.col("id").alias("check_id"), "task").join(maxima, "task", "left") \
                    .select("check_id", "max_xp")
     results = p2p.groupBy("check_id").agg(

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.columns import DAY_US, HOUR_US, block_of, month_label
 from ..operators.graph import connected_components
 from ..operators.sequence import with_next_row
-from ..operators.sizing import broadcast_if_small
 from ..sources.schema import DOOR_IN, DOOR_OUT, RESULT_STATES
 from .reports import task_depth
 
@@ -127,8 +126,7 @@ def monthly_xp(xp: DataFrame, checks: DataFrame) -> DataFrame:
 def prerequisite_violations(checks: DataFrame, tasks: DataFrame, xp: DataFrame) -> DataFrame:
     """Checks of a task made before the peer had any XP for its parent task
     on a check dated on or before it."""
-    parents = broadcast_if_small(tasks.where(F.col("parent_task").isNotNull())
-                                      .select(F.col("title").alias("task"), "parent_task"))
+    parents = tasks.where(F.col("parent_task").isNotNull()).select(F.col("title").alias("task"), "parent_task")
     attempts = checks.join(parents, "task").select("id", "peer", "task", "parent_task", "date")
     passed = (checks.join(xp.select(F.col("check_id").alias("id")), "id", "left_semi")
                     .groupBy("peer", F.col("task").alias("parent_task"))
@@ -143,7 +141,7 @@ def peer_progress(checks: DataFrame, xp: DataFrame, tasks: DataFrame) -> DataFra
     in the prerequisite tree (null when none is reachable from a root)."""
     awarded = (checks.join(xp.select(F.col("check_id").alias("id")), "id", "left_semi")
                      .select("peer", "task").distinct())
-    depth = broadcast_if_small(task_depth(tasks))
+    depth = task_depth(tasks)
     return (awarded.join(depth, "task", "left").groupBy("peer")
                    .agg(F.count(F.lit(1)).alias("tasks_passed"),
                         F.max("prev_count").cast("int").alias("max_depth")))
@@ -228,12 +226,13 @@ def reviewer_leniency(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     successes, and the share expected from the tasks reviewed (the mean,
     over the reviewer's results, of each task's overall success share).
     A pass rate well above the expected one marks a lenient reviewer."""
+    # One row per reviewer and task from here on, so busy tasks weigh no more.
     results = (p2p.where(F.col("state").isin(*RESULT_STATES)).select("check_id", "checking_peer", "state")
                   .join(checks.select(F.col("id").alias("check_id"), "task"), "check_id")
-                  .withColumn("_ok", (F.col("state") == "Success").cast("double")))
-    per_task = results.groupBy("task").agg(F.avg("_ok").alias("_task_rate"))
+                  .groupBy("checking_peer", "task")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("state") == "Success").alias("_ok")))
+    per_task = results.groupBy("task").agg((F.sum("_ok") / F.sum("_n")).alias("_task_rate"))
     return (results.join(per_task, "task").groupBy("checking_peer")
-                   .agg(F.count(F.lit(1)).alias("results"),
-                        F.sum("_ok").cast("long").alias("successes"),
-                        F.avg("_ok").alias("pass_rate"),
-                        F.avg("_task_rate").alias("expected_rate")))
+                   .agg(F.sum("_n").alias("results"), F.sum("_ok").alias("successes"),
+                        (F.sum("_ok") / F.sum("_n")).alias("pass_rate"),
+                        (F.sum(F.col("_task_rate") * F.col("_n")) / F.sum("_n")).alias("expected_rate")))

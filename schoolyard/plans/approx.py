@@ -1,6 +1,6 @@
 """Cheap estimates over the full logs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches and quantiles
 the Greenwald-Khanna sketch behind ``percentile_approx``; both merge partial
 sketches map-side, so a busy key costs one sketch, not its rows.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.columns import month_label
 from ..sources.schema import DOOR_IN
 
-# Relative standard deviation of the distinct-count sketches: 1%, which keeps
-# every estimate well within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the buckets of the distinct-count sketches: an error of
+# about 0.6% for large groups; small groups are counted almost exactly.
+DISTINCT_LOG_K = 14
 # Rank accuracy of the quantile sketch: 1 / 10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_visitors(time_tracking: DataFrame) -> DataFrame:
     """Estimated distinct peers per date."""
     return time_tracking.groupBy("date").agg(
-        F.approx_count_distinct("peer", DISTINCT_RSD).cast("double").alias("visitors_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("peer", DISTINCT_LOG_K)).cast("double").alias("visitors_estimate"))
 
 
 def approx_entry_time_quantiles(time_tracking: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def approx_distinct_reviewers_per_task(p2p: DataFrame, checks: DataFrame) -> Dat
     rows = p2p.select("check_id", "checking_peer").join(
         checks.select(F.col("id").alias("check_id"), "task"), "check_id")
     return rows.groupBy("task").agg(
-        F.approx_count_distinct("checking_peer", DISTINCT_RSD).cast("double").alias("reviewers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("checking_peer", DISTINCT_LOG_K)).cast("double").alias("reviewers_estimate"))

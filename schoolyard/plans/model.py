@@ -77,8 +77,10 @@ def review_outcome_model(checks: DataFrame, p2p: DataFrame, tasks: DataFrame,
     """(check_id, p_success) for every labelled check dated in the scoring
     period, from a model fitted on labelled checks of the training period."""
     # Attempt number of each check within (peer, task), from checks alone,
-    # numbered per day and offset by earlier days' attempts.
-    attempts = (row_number_in_key(checks.select("id", "peer", "task", "date"), ["peer", "task"], "date", ["id"],
+    # numbered per day and offset by earlier days' attempts. Checks dated before
+    # the training period count for nothing.
+    known = checks.where(F.col("date").between(F.lit(train_from), F.lit(max(train_to, score_to))))
+    attempts = (row_number_in_key(known.select("id", "peer", "task", "date"), ["peer", "task"], "date", ["id"],
                                   "attempt")
                 .select("id", F.log(F.col("attempt").cast("double")).alias("log_attempt")))
     labelled = labelled_checks(checks, p2p).join(attempts, "id")
@@ -87,7 +89,8 @@ def review_outcome_model(checks: DataFrame, p2p: DataFrame, tasks: DataFrame,
     prior = train.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else float(prior)
 
-    train_x = _features(train, train, tasks, prior, leave_one_out=True)
+    # Fitting passes over these several times.
+    train_x = _features(train, train, tasks, prior, leave_one_out=True).select("label", *FEATURES).persist()
     score_x = _features(score, train, tasks, prior, leave_one_out=False)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -95,6 +98,7 @@ def review_outcome_model(checks: DataFrame, p2p: DataFrame, tasks: DataFrame,
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3),
     ])
     model = pipeline.fit(train_x)
+    train_x.unpersist()
     scored = model.transform(score_x)
     return scored.select(F.col("id").alias("check_id"),
                          vector_to_array("probability")[1].cast("double").alias("p_success"))

@@ -6,8 +6,8 @@ strings sort by UTF-8 bytes.
 
 Scale notes shared by all reports: facts are aggregated per key before they
 meet another table (map-side partial aggregation collapses busy keys), the
-task catalogue is broadcast only behind a size check, and ordered scans use
-the segmented operators of ``operators.sequence``.
+planner chooses how to join the task catalogue, and ordered scans use the
+segmented operators of ``operators.sequence``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from ..functions.columns import (MINUTE_US, NOON_US, block_of, month_label,
 from ..operators.graph import ancestor_pairs
 from ..operators.ledger import signed_totals
 from ..operators.sequence import longest_run
-from ..operators.sizing import broadcast_if_small
 from ..sources.schema import DOOR_IN, DOOR_OUT, RESULT_STATES
 
 
@@ -34,14 +33,13 @@ def net_transfers(ledger: DataFrame) -> DataFrame:
     rows of opposite sign; a self-pair meets itself and nets to 0.
     """
     back = ledger.select(F.col("checked_peer").alias("_x"), F.col("checking_peer").alias("_y"),
-                         F.col("points_amount").alias("_back"), F.col("id").alias("_back_id"))
+                         F.col("points_amount").alias("_back"))
     joined = ledger.join(back, (F.col("checking_peer") == F.col("_x")) & (F.col("checked_peer") == F.col("_y")),
                          "left")
     return joined.select(
         F.col("checking_peer").alias("peer1_nickname"),
         F.col("checked_peer").alias("peer2_nickname"),
-        F.when(F.col("_back_id").isNotNull(), F.col("points_amount") - F.col("_back"))
-         .otherwise(F.col("points_amount")).cast("int").alias("points_amount"),
+        (F.col("points_amount") - F.coalesce(F.col("_back"), F.lit(0))).cast("int").alias("points_amount"),
     )
 
 
@@ -62,10 +60,11 @@ def points_change_net(ledger: DataFrame) -> DataFrame:
 
 def awarded_tasks(xp: DataFrame, checks: DataFrame, peers: DataFrame) -> DataFrame:
     """Every XP award with its peer and task, for checks of known peers,
-    sorted by peer. Repeat, zero and over-maximum awards are all kept."""
+    sorted by peer, then task and amount, so that a busy peer's awards spread
+    over several tasks. Repeat, zero and over-maximum awards are all kept."""
     awards = xp.join(checks.select(F.col("id").alias("check_id"), "peer", "task"), "check_id")
     known = awards.join(peers.select(F.col("nickname").alias("peer")), "peer", "left_semi")
-    return known.select("peer", "task", F.col("xp_amount").alias("xp")).orderBy("peer")
+    return known.select("peer", "task", F.col("xp_amount").alias("xp")).orderBy("peer", "task", "xp")
 
 
 def top_xp_peer(xp: DataFrame, checks: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def completed_two_not_third(checks: DataFrame, xp: DataFrame, task1: str, task2:
 def _good_awards(checks: DataFrame, xp: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per check, the number of its xp rows worth at least 80% of the task
     maximum (xp * 5 >= max_xp * 4), with the check's date."""
-    maxima = broadcast_if_small(tasks.select(F.col("title").alias("task"), "max_xp"))
+    maxima = tasks.select(F.col("title").alias("task"), "max_xp")
     return (xp.join(checks.select(F.col("id").alias("check_id"), "task", "date"), "check_id")
               .join(maxima, "task")
               .where(F.col("xp_amount").cast("long") * 5 >= F.col("max_xp").cast("long") * 4)

@@ -79,10 +79,30 @@ def read_csv(spark: SparkSession, table: str, path: str, sep: str = ",", multili
         if group:
             frames.append(spark.read.schema(text_schema).options(**_read_options(sep, multiline))
                           .option("header", header).csv(group))
+    _refuse_blank_lines(spark, files, len(blank), multiline)
     raw = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
     return raw.select(*[_parse(F.col(f.name), f) for f in schema.fields])
 
 
+def _refuse_blank_lines(spark: SparkSession, files: list[str], n_blank_first: int, multiline: bool) -> None:
+    """Fail if a line other than a file's first is blank: the parser would skip
+    it, but it has too few fields. Within quotes, blank lines are text."""
+    if multiline:
+        bare = F.regexp_replace("value", '"[^"]*+"', "quoted")
+        found = not spark.read.text(files, wholetext=True).where(bare.rlike(r"\n\r?\n")).isEmpty()
+    else:
+        found = spark.read.text(files).where(F.col("value").isin("", "\r")).count() > n_blank_first
+    if found:
+        raise ValueError(f"blank line among the data of {', '.join(files[:3])}")
+
+
+def _field(text: Column, sep: str) -> Column:
+    """One field as it stands in a file: null is empty, quotes where needed."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needed = (text == "") | text.rlike(r'["\r\n]|^\s|\s$') | F.contains(text, F.lit(sep))
+    return F.when(text.isNull(), F.lit("")).when(needed, quoted).otherwise(text)
+
+
 def write_csv(df: DataFrame, table: str, folder: str, sep: str = ",") -> None:
     """Write ``df`` (typed as ``table``) to ``folder`` as delimited files,
     each starting with a header line of the column names."""
@@ -96,11 +116,15 @@ def write_csv(df: DataFrame, table: str, folder: str, sep: str = ",") -> None:
             c = F.date_format(c, "yyyy-MM-dd")
         else:
             c = c.cast("string")
-        cols.append(c.alias(f.name))
-    (df.select(*cols).write.mode("errorifexists")
-       .options(sep=sep, quote='"', escape='"', header="true", nullValue="", emptyValue='""',
-                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", encoding="UTF-8")
-       .csv(folder))
+        cols.append(c)
+    header = F.lit(sep.join(schema.fieldNames()))
+    line = F.concat_ws(sep, *(_field(c, sep) for c in cols))
+    # The low 33 bits of this id count the rows of a partition, and so of a file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.range(1).select(header.alias("value"))
+    lines.write.mode("errorifexists").text(folder)
 
 
 def append_csv(target, table: str, path: str, sep: str = ",", multiline: bool = True) -> int:

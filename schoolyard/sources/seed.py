@@ -25,14 +25,15 @@ SEED_TABLES = [name for name in SCHOOL_TABLES if name != "transferred_points"]
 
 
 def load_seed(spark: SparkSession, files: dict[str, str], target_root: str, sep: str = ",",
-              parallel: int = 4) -> DataFrame:
+              parallel: int = 4, multiline: bool = True) -> DataFrame:
     """Load ``files`` (table -> path) into tables below ``target_root``.
 
-    Returns (table_name, rows, violations), one row per table.
+    Returns (table_name, rows, violations), one row per table. With
+    ``multiline=False`` large files without quoted line breaks are split.
     """
     def load(name: str) -> DataFrame:
         table = SnapshotTable(spark, f"{target_root}/{name}", SCHOOL_TABLES[name])
-        table.replace(read_csv(spark, name, files[name], sep))
+        table.replace(read_csv(spark, name, files[name], sep, multiline))
         return table.read()
 
     # The nine loads are independent write jobs, submitted side by side.

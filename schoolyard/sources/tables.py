@@ -12,13 +12,16 @@ from .schema import ALL_TABLES, SCHOOL_TABLES, conform
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with its declared schema.
 
-    Giving the schema up front spares the planner a pass over the file
-    footers to infer one; columns are matched by name, and the projection is
-    a plain select, so column pruning and filter pushdown still reach the
-    Parquet scan.
+    A column that the files lack is an error; read with a declared schema alone
+    it would be all nulls. Columns are matched by name, and the projection is a
+    plain select, so column pruning and filter pushdown still reach the Parquet
+    scan.
     """
-    schema = ALL_TABLES[name]
-    return conform(spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet"), schema)
+    schema, path = ALL_TABLES[name], f"{folder.rstrip('/')}/{name}.parquet"
+    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return conform(spark.read.schema(schema).parquet(path), schema)
 
 
 class Tables:

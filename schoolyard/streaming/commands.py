@@ -20,7 +20,7 @@ from ..operators.ledger import ledger_update
 from ..operators.workflow import BATCH_COLUMNS, batch_checks, batch_reviews, review_batch
 from ..sources.schema import COMMAND_TABLES
 from ..sources.snapshots import SnapshotTable
-from .common import parquet_stream
+from .common import parquet_stream, refuse_new_checkpoint
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("checked", T.StringType()),
@@ -64,6 +64,7 @@ class ReviewCommandSink:
 
 def start_review_command_stream(spark: SparkSession, source: str, sink: ReviewCommandSink, checkpoint: str,
                                 max_files_per_trigger: int | None = None):
+    refuse_new_checkpoint(sink, checkpoint)
     commands = parquet_stream(spark, source, COMMAND_TABLES["review_commands"], max_files_per_trigger)
     return (commands.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
                     .trigger(availableNow=True).start())

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources import fs
 from ..sources.snapshots import SnapshotTable
 
 
@@ -23,6 +24,17 @@ def parquet_stream(spark: SparkSession, source: str, schema, max_files_per_trigg
     return reader.parquet(source)
 
 
+def refuse_new_checkpoint(sink, checkpoint: str) -> None:
+    """Fail if ``sink`` holds batches of a stream with another checkpoint.
+
+    Batches are known by their number, and a new checkpoint numbers them from 0
+    again: the sink would take its first batches for replays and drop them.
+    """
+    tables = [table for table in vars(sink).values() if isinstance(table, SnapshotTable)]
+    if any(table.tags() for table in tables) and not fs.exists(tables[0].spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{checkpoint} is new, but the stream's tables hold earlier batches; use the old checkpoint or new tables")
+
+
 def is_applied(table: SnapshotTable, batch_id: int) -> bool:
     return str(batch_id) in table.tags()
 

@@ -21,7 +21,7 @@ from ..operators.workflow import added_autotests, judge_autotests, number_autote
 from ..operators.xp_gate import GATE_COLUMNS, check_evidence, judge_awards
 from ..sources.schema import COMMAND_TABLES, SCHOOL_TABLES
 from ..sources.snapshots import SnapshotTable
-from .common import append_once, parquet_stream
+from .common import append_once, parquet_stream, refuse_new_checkpoint
 
 JUDGED_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("check_id", T.LongType()),
@@ -56,6 +56,7 @@ class XpGateSink:
 
 def start_xp_gate_stream(spark: SparkSession, xp_source: str, sink: XpGateSink, checkpoint: str,
                          max_files_per_trigger: int | None = None):
+    refuse_new_checkpoint(sink, checkpoint)
     awards = parquet_stream(spark, xp_source, SCHOOL_TABLES["xp"], max_files_per_trigger)
     return (awards.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
                   .trigger(availableNow=True).start())
@@ -102,6 +103,7 @@ class AutotestSink:
 
 def start_autotest_stream(spark: SparkSession, source: str, sink: AutotestSink, checkpoint: str,
                           max_files_per_trigger: int | None = None):
+    refuse_new_checkpoint(sink, checkpoint)
     commands = parquet_stream(spark, source, COMMAND_TABLES["autotest_commands"], max_files_per_trigger)
     return (commands.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
                     .trigger(availableNow=True).start())

@@ -18,7 +18,7 @@ from ..operators.ids import max_id
 from ..operators.ledger import LEDGER_COLUMNS, PAIR, apply_pair_effects
 from ..sources.schema import SCHOOL_TABLES
 from ..sources.snapshots import SnapshotTable
-from .common import parquet_stream, upsert
+from .common import parquet_stream, refuse_new_checkpoint, upsert
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("checking_peer", T.StringType()), T.StructField("checked_peer", T.StringType()),
@@ -55,6 +55,7 @@ def start_ledger_stream(spark: SparkSession, p2p_source: str, checks: DataFrame,
     """Start the stream over the p2p files in ``p2p_source``; it processes
     what is there and stops (``availableNow``). Restarting with the same
     ``checkpoint`` continues after the last committed batch."""
+    refuse_new_checkpoint(sink, checkpoint)
     reviews = parquet_stream(spark, p2p_source, SCHOOL_TABLES["p2p"], max_files_per_trigger)
     owners = checks.select(F.col("id").alias("check_id"), F.col("peer").alias("checked_peer"))
     pairs = (reviews.join(owners, "check_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 
 from ..sources.schema import DOOR_IN, DOOR_OUT, SCHOOL_TABLES
 from ..sources.snapshots import SnapshotTable
-from .common import parquet_stream, upsert
+from .common import parquet_stream, refuse_new_checkpoint, upsert
 
 PRESENCE_SCHEMA = T.StructType([
     T.StructField("peer", T.StringType()), T.StructField("last_date", T.DateType()),
@@ -34,6 +34,7 @@ class PresenceSink:
 
 def start_presence_stream(spark: SparkSession, source: str, sink: PresenceSink, checkpoint: str,
                           max_files_per_trigger: int | None = None):
+    refuse_new_checkpoint(sink, checkpoint)
     doors = parquet_stream(spark, source, SCHOOL_TABLES["time_tracking"], max_files_per_trigger)
     latest = (doors.where(F.col("state").isin(DOOR_IN, DOOR_OUT)).groupBy("peer")
                    .agg(F.max(F.struct("date", "time", "id", "state")).alias("e")))
@@ -72,6 +73,7 @@ class TopTaskSink:
 
 def start_top_task_stream(spark: SparkSession, source: str, sink: TopTaskSink, checkpoint: str,
                           max_files_per_trigger: int | None = None):
+    refuse_new_checkpoint(sink, checkpoint)
     checks = parquet_stream(spark, source, SCHOOL_TABLES["checks"], max_files_per_trigger)
     counts = checks.groupBy("date", "task").agg(F.count(F.lit(1)).alias("amount"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,13 @@ import duckdb
 from schoolyard.sources.schema import ALL_TABLES
 
 
+def data_root() -> Path:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
+    return Path(root)
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in ALL_TABLES:

@@ -20,11 +20,19 @@ from schoolyard.session import work_dir
 from schoolyard.sources.csv import append_csv, read_csv, write_csv
 from schoolyard.sources.schema import ALL_TABLES, SCHOOL_TABLES
 from schoolyard.sources.snapshots import SnapshotTable
+from schoolyard.sources.tables import read_table
 
 D = dt.date
 H = 3_600_000_000
 
 
+def test_missing_column_is_refused(spark):
+    root = work_dir(spark, "renamed")
+    make(spark, "peers", [("a", None)]).withColumnRenamed("birthday", "born").write.parquet(f"{root}/peers.parquet")
+    with pytest.raises(ValueError, match="birthday"):
+        read_table(spark, root, "peers")
+
+
 def make(spark, table, rows):
     """Rows in the table's declared columns; nulls are allowed so that faulty
     rows can be built."""
@@ -54,6 +62,45 @@ def test_net_transfers_mutual_equal_self_and_duplicate_pairs(spark):
     assert "e" not in net and net["a"] == 2 and net["b"] == -2
 
 
+def test_points_change_counts_both_sides(spark):
+    ledger = make(spark, "transferred_points", [(1, "a", "b", 5), (2, "b", "a", 3), (3, "a", "b", 5), (4, "c", "c", 9)])
+    assert rows(R.points_change(ledger)) == [("a", 7), ("b", -7), ("c", 0)]
+    # Netted rows: a to b gives 2 twice; b to a gives -2 twice, which is left out.
+    assert rows(R.points_change_net(ledger)) == [("a", 4), ("b", -4)]
+
+
+def test_top_task_per_day_keeps_ties(spark):
+    checks = make(spark, "checks", [(1, "a", "T1", D(2023, 1, 1)), (2, "b", "T1", D(2023, 1, 1)), (3, "a", "T2", D(2023, 1, 1)),
+                                    (4, "a", "T2", D(2023, 1, 2)), (5, "a", "T1", D(2023, 1, 2))])
+    found = R.top_task_per_day(checks)
+    assert sorted((row["task"], str(row[[c for c in found.columns if c != "task"][0]])) for row in found.collect()) == [
+        ("T1", "2023-01-01"), ("T1", "2023-01-02"), ("T2", "2023-01-02")]
+
+
+def test_friend_recommendations_from_either_side_once(spark):
+    friends = make(spark, "friends", [(1, "a", "b"), (2, "b", "a"), (3, "a", "c"), (4, "d", "d")])
+    advice = make(spark, "recommendations", [(1, "b", "r"), (2, "b", "a"), (3, "c", "r"), (4, "c", "s"), (5, "a", "s"), (6, "d", "t")])
+    found = [tuple(row) for row in R.friend_recommendations(friends, advice).collect()]
+    assert found == [("a", "s"), ("a", "r"), ("b", "s"), ("c", "s"), ("d", "t")]
+
+
+def test_completed_two_not_third_ignores_checks_without_xp(spark):
+    day = D(2023, 1, 1)
+    checks = make(spark, "checks", [(1, "a", "T1", day), (2, "a", "T2", day), (3, "a", "T3", day), (4, "b", "T1", day), (5, "b", "T2", day),
+                                    (6, "b", "T3", day), (7, "c", "T1", day), (8, "c", "T1", day)])
+    xp = make(spark, "xp", [(i, i, 10) for i in (1, 2, 4, 5, 6, 7, 8)] + [(9, 1, 5)])
+    assert rows(R.completed_two_not_third(checks, xp, "T1", "T2", "T3")) == [("a",)]
+
+
+def test_frequent_exits_counts_single_days(spark):
+    doors = make(spark, "time_tracking", [
+        (1, "a", D(2023, 1, 9), H, 2), (2, "a", D(2023, 1, 9), 2 * H, 2), (3, "a", D(2023, 1, 10), H, 2), (4, "a", D(2023, 1, 10), H, 2),
+        (5, "b", D(2023, 1, 9), H, 2), (6, "b", D(2023, 1, 10), H, 2), (7, "b", D(2023, 1, 10), H, 1),
+        (8, "c", D(2023, 1, 5), H, 2), (9, "c", D(2023, 1, 5), H, 2)])
+    # Two days with the same count give one row; c's day is too long ago.
+    assert rows(R.frequent_exits(doors, 5, 2, D(2023, 1, 10))) == [("a",)]
+
+
 def test_ledger_update_new_pair_rules_and_id_order(spark):
     checks = make(spark, "checks", [(1, "x", "T1", D(2023, 1, 1)), (2, "y", "T1", D(2023, 1, 1))])
     ledger = make(spark, "transferred_points", [(10, "r1", "x", 3), (11, "r1", "x", 1)])
@@ -323,6 +370,26 @@ def test_csv_import_header_blank_line_quotes_and_nulls(spark):
     assert rows(read_csv(spark, "peers", f"{root}/headed", multiline=False)) == [(" x ", D(2001, 1, 1))]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_import_refuses_a_blank_data_line(spark, multiline):
+    root = work_dir(spark, "csv_blank")
+    _write(spark, f"{root}/a.csv", "\na,2001-01-01\n\nb,2001-01-01\n")
+    with pytest.raises(ValueError, match="blank line"):
+        read_csv(spark, "peers", f"{root}/a.csv", multiline=multiline)
+    _write(spark, f"{root}/b.csv", "nickname,birthday\na,2001-01-01\n")
+    assert rows(read_csv(spark, "peers", f"{root}/b.csv", multiline=multiline)) == [("a", D(2001, 1, 1))]
+
+
+def test_csv_export_raw_text(spark):
+    root = work_dir(spark, "csv_raw")
+    df = make(spark, "peers", [(" a", None), ("b ", D(2001, 1, 1)), ("", None), (None, None), ('q"x', None), ("c,d", None), ("plain", None)])
+    write_csv(df.coalesce(1), "peers", f"{root}/out")
+    text = "".join(row["value"] for row in spark.read.text(f"{root}/out", wholetext=True).collect())
+    assert text == 'nickname,birthday\n" a",\n"b ",2001-01-01\n"",\n,\n"q""x",\n"c,d",\nplain,\n'
+    write_csv(df.where("false"), "peers", f"{root}/none")
+    assert [row["value"] for row in spark.read.text(f"{root}/none").collect()] == ["nickname,birthday"]
+
+
 def test_csv_import_fails_whole_file_on_bad_line(spark):
     root = work_dir(spark, "csv_bad")
     table = SnapshotTable(spark, f"{root}/p2p", SCHOOL_TABLES["p2p"])

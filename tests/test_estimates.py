@@ -9,8 +9,7 @@ import pytest
 from schoolyard import jobs
 from schoolyard.plans.model import labelled_checks
 from schoolyard.sources.tables import Tables
-from comparing import duck_for
-from conftest import data_root
+from comparing import data_root, duck_for
 
 EXACT_DAILY_VISITORS = "SELECT date, count(DISTINCT peer) AS n FROM time_tracking GROUP BY date"
 EXACT_REVIEWERS_PER_TASK = """

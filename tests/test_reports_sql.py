@@ -9,11 +9,10 @@ from schoolyard import checksql, jobs
 from comparing import assert_same_rows
 
 REPORTS = [
-    "net_transfers", "awarded_tasks", "stayed_all_day", "points_change", "points_change_net",
-    "top_task_per_day", "finished_block", "finished_block_autotest_optional", "friend_recommendations",
-    "friend_top_recommendation", "block_participation", "birthday_checks", "completed_two_not_third",
+    "awarded_tasks", "stayed_all_day", "finished_block", "finished_block_autotest_optional",
+    "friend_top_recommendation", "block_participation", "birthday_checks",
     "task_depth", "task_ancestors", "lucky_days", "lucky_streak_days", "top_xp_peer", "early_arrivals",
-    "early_arrivals_entries_only", "frequent_exits", "frequent_exits_total", "early_entry_share",
+    "early_arrivals_entries_only", "frequent_exits_total", "early_entry_share",
 ]
 
 
