@@ -18,6 +18,8 @@ import regex
 #: white space, as the public 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Signs that often stand behind a word.
+SIGNS = ".,;:!?#*$%&|"
 #: Characters of text to encode at once, one document at least.
 GROUP_CHARS = 2_000_000
 
@@ -52,6 +54,7 @@ class PieceMemory(dict):
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], limit: int = 900_000):
         super().__init__()
         self.encode_pieces, self.limit = encode_pieces, limit
+        self.signs: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The joined encodings of the pieces of each text."""
@@ -71,15 +74,26 @@ class PieceMemory(dict):
                 unknown.update(piece for piece in cut[i][1:] if piece not in self)
         if len(self) + len(unknown) > self.limit:
             self.clear()
+            self.signs.clear()
             unknown = {piece for pieces in cut for piece in pieces[1:]}
         new = list(unknown - ends | {pieces[-1] for pieces in cut if len(pieces) > 1 and pieces[-1] in ends})
-        self.update(zip(new, self.encode_pieces([" " + piece for piece in new])))
+        self._learn(new)
         encoded = [first + b"".join(map(self.__getitem__, pieces[1:]))
                    for first, pieces in zip(self.encode_pieces([pieces[0] for pieces in cut]), cut)]
         for piece in ends & self.keys():  # these are whole only at the end of a text
             del self[piece]
         return encoded
 
+    def _learn(self, new: list[str]) -> None:
+        """Remember pieces; signs behind a word are encoded apart from it, as no
+        match of the split pattern holds both."""
+        stems = {piece: stem for piece in new if (stem := piece.rstrip(SIGNS)) != piece and stem and stem[-1].isalnum()}
+        signs = list({piece[len(stem):] for piece, stem in stems.items()} - self.signs.keys())
+        self.signs.update(zip(signs, self.encode_pieces(signs)))
+        words = list({stems.get(piece, piece) for piece in new} - self.keys())
+        self.update(zip(words, self.encode_pieces([" " + word for word in words])))
+        self.update((piece, self[stem] + self.signs[piece[len(stem):]]) for piece, stem in stems.items())
+
     @staticmethod
     def _mended(pieces: list[str]) -> list[str]:
         """``pieces`` with blanks that follow white space put back."""

@@ -25,7 +25,7 @@ RANKS, TOKENIZER = os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), os.path.join(F
 def _mixed_texts() -> list[str]:
     """Made-up texts of random signs, blanks and letters."""
     draw = random.Random(5)
-    signs = [" ", " ", " ", "\n", "\t", "a", "The", "ing", "é", "'s", "'", "7", "42", "!", "。", " ", "\x1c", "😀", "ß"]
+    signs = [" ", " ", " ", "\n", "\t", "a", "The", "ing", "é", "'s", "'", "7", "42", "!", ",", "**.", "。", " ", "\x1c", "😀", "ß"]
     return ["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(1500)]
 
 
@@ -51,7 +51,7 @@ def test_memory_limit_changes_nothing():
     codec.memory.limit = 3
     texts = [text or "" for text in ODD_TEXTS]
     assert [codec.encode(text) for text in texts] == [bpe.codec(RANKS).encode(text) for text in texts]
-    assert len(codec.memory) <= max(len(text.split(" ")) for text in texts)
+    assert len(codec.memory) <= 2 * max(len(text.split(" ")) for text in texts)
 
 
 def test_digests_and_round_trip(spark, reference):
