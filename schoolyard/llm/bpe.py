@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from .pieces import SPLIT_PATTERN, PieceMemory, groups
+from .pieces import SPLIT_PATTERN, StepwiseMemory, groups
 
 
 class BytePairCodec:
@@ -29,7 +29,7 @@ class BytePairCodec:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.pieces = {rank: piece for piece, rank in self.ranks.items()}
-        self.memory = PieceMemory(self._encode_pieces)
+        self.memory = StepwiseMemory(self._encode_piece)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def merge(self, word: bytes) -> list[int]:
@@ -49,12 +49,12 @@ class BytePairCodec:
                 pairs[at] = ranks.get(parts[at] + parts[at + 1])
         return [ranks[part] for part in parts]
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        return (b"".join([b"%d " % rank for word in self.split(piece) for rank in self.merge(word.encode())]) for piece in pieces)
+    def _encode_piece(self, piece: str) -> bytes:
+        return b"".join(b"%d " % rank for word in self.split(piece) for rank in self.merge(word.encode()))
 
     def encode_decimal(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as decimal numbers, joined by one blank."""
-        return [ids[:-1] for ids in self.memory.encode(texts)]
+        return [self.memory.encode(text)[:-1] for text in texts]
 
     def encode(self, text: str) -> list[int]:
         return list(map(int, self.encode_decimal([text])[0].split()))

@@ -104,3 +104,53 @@ class PieceMemory(dict):
             else:
                 mended.append([piece])
         return list(map(" ".join, mended))
+
+
+class _Irregular(Exception):
+    """A piece that ends in white space: the next blank is no cut."""
+
+
+class StepwiseMemory(dict):
+    """As ``PieceMemory``, for encoders that gain nothing from many pieces at once.
+
+    ``encode`` turns a piece of text into bytes. At most ``limit`` pieces are
+    remembered; then the memory starts afresh, which changes no result.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+        super().__init__()
+        self.encode_piece, self.limit = encode, limit
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[-1].isspace():
+            raise _Irregular
+        return self._remember(piece)
+
+    def _remember(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[piece] = self.encode_piece(" " + piece)
+        return value
+
+    def encode(self, text: str) -> bytes:
+        """The joined encodings of all pieces of ``text``."""
+        first, *rest = text.split(" ")
+        if first and not first[-1].isspace():
+            try:
+                return self.encode_piece(first) + b"".join(map(self.__getitem__, rest))
+            except _Irregular:
+                pass
+        # Put blanks that follow white space back into their piece.
+        pieces = [[first]]
+        for piece in rest:
+            last = pieces[-1][-1]
+            if not last or last[-1].isspace():
+                pieces[-1].append(piece)
+            else:
+                pieces.append([piece])
+        first, *rest = map(" ".join, pieces)
+        encoded = [self.encode_piece(first)] if first else []
+        for piece in rest:
+            known = self.get(piece)
+            encoded.append(self._remember(piece) if known is None else known)
+        return b"".join(encoded)
