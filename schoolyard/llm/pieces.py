@@ -44,16 +44,20 @@ def _open_ended(piece: str) -> bool:
     return not piece or piece[-1].isspace()
 
 
+Encode = Callable[[list[str]], Iterable[bytes]]
+
+
 class PieceMemory(dict):
     """Maps what follows a blank to the encoding of the blank and it.
 
-    ``encode_pieces`` turns pieces of text into bytes. About ``limit`` pieces
-    are remembered; then the memory starts afresh, which changes no result.
+    ``encode_pieces`` turns pieces of text into bytes, and ``encode_words`` does
+    so for pieces of a blank and a word without white space. About ``limit``
+    pieces are remembered; then the memory starts afresh, which changes no result.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], limit: int = 900_000):
+    def __init__(self, encode_pieces: Encode, encode_words: Encode, limit: int = 900_000):
         super().__init__()
-        self.encode_pieces, self.limit = encode_pieces, limit
+        self.encode_pieces, self.encode_words, self.limit = encode_pieces, encode_words, limit
         self.signs: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -66,20 +70,22 @@ class PieceMemory(dict):
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [text.split(" ") for text in texts]
-        unknown = {piece for pieces in cut for piece in pieces[1:]} - self.keys()
+        firsts = [pieces.pop(0) for pieces in cut]
+        # One look at the memory for each piece: it is large, so looks are slow.
+        found = [list(map(self.get, pieces)) for pieces in cut]
+        unknown = {piece for pieces, values in zip(cut, found) for piece, value in zip(pieces, values) if value is None}
         ends = {piece for piece in unknown if _open_ended(piece)}
         for i, pieces in enumerate(cut):
-            if _open_ended(pieces[0]) or ends and not ends.isdisjoint(pieces):
-                cut[i] = self._mended(pieces)
-                unknown.update(piece for piece in cut[i][1:] if piece not in self)
+            if _open_ended(firsts[i]) or ends and not ends.isdisjoint(pieces):
+                firsts[i], *cut[i] = self._mended([firsts[i], *pieces])
+                found[i] = list(map(self.get, cut[i]))
+                unknown.update(piece for piece, value in zip(cut[i], found[i]) if value is None)
         if len(self) + len(unknown) > self.limit:
             self.clear()
             self.signs.clear()
-            unknown = {piece for pieces in cut for piece in pieces[1:]}
-        new = list(unknown - ends | {pieces[-1] for pieces in cut if len(pieces) > 1 and pieces[-1] in ends})
-        self._learn(new)
-        encoded = [first + b"".join(map(self.__getitem__, pieces[1:]))
-                   for first, pieces in zip(self.encode_pieces([pieces[0] for pieces in cut]), cut)]
+        self._learn(list(unknown - ends | {pieces[-1] for pieces in cut if pieces and pieces[-1] in ends}))
+        encoded = [first + b"".join([self[piece] if value is None else value for piece, value in zip(pieces, values)])
+                   for first, pieces, values in zip(self.encode_pieces(firsts), cut, found)]
         for piece in ends & self.keys():  # these are whole only at the end of a text
             del self[piece]
         return encoded
@@ -87,11 +93,15 @@ class PieceMemory(dict):
     def _learn(self, new: list[str]) -> None:
         """Remember pieces; signs behind a word are encoded apart from it, as no
         match of the split pattern holds both."""
-        stems = {piece: stem for piece in new if (stem := piece.rstrip(SIGNS)) != piece and stem and stem[-1].isalnum()}
+        stems = {piece: stem for piece in new if piece and piece[-1] in SIGNS and (stem := piece.rstrip(SIGNS)) and stem[-1].isalnum()}
         signs = list({piece[len(stem):] for piece, stem in stems.items()} - self.signs.keys())
         self.signs.update(zip(signs, self.encode_pieces(signs)))
-        words = list({stems.get(piece, piece) for piece in new} - self.keys())
-        self.update(zip(words, self.encode_pieces([" " + word for word in words])))
+        words = {piece for piece in new if piece not in stems}
+        words.update(stem for stem in stems.values() if stem not in self)
+        spaced = [word for word in words if word.split() != [word]]
+        plain = list(words.difference(spaced))
+        self.update(zip(spaced, self.encode_pieces([" " + word for word in spaced])))
+        self.update(zip(plain, self.encode_words([" " + word for word in plain])))
         self.update((piece, self[stem] + self.signs[piece[len(stem):]]) for piece, stem in stems.items())
 
     @staticmethod

@@ -31,6 +31,8 @@ from .pieces import PieceMemory, groups
 
 #: Sequences in each record batch.
 BATCH = 128
+#: New words to encode as one text.
+LINES = 100
 
 
 class _Encoder:
@@ -42,10 +44,27 @@ class _Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # Only a byte-level tokenizer allows for encoding word by word.
         whole_words = '"type":"ByteLevel"' in self.tokenizer.pre_tokenizer.__getstate__().decode()
-        self.encode_all = PieceMemory(self._packed).encode if whole_words else self._packed
+        self.encode_all = PieceMemory(self._packed, self._packed_words).encode if whole_words else self._packed
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, self.dtype).tobytes() for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(found.ids, self.dtype).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        """As ``_packed``, for words without inner white space that begin with a
+        blank: as lines of one text, as each text costs the library more than a
+        word. The ids of the line ends part them again."""
+        packed: list[bytes] = []
+        for start in range(0, len(words), LINES):
+            lines = words[start:start + LINES]
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(ids == self.line_end[0])
+            if len(self.line_end) != 1 or len(ends) != len(lines) - 1:  # line ends are joined to other signs
+                packed += self._packed(lines)
+                continue
+            data, places = ids.tobytes(), (np.append(ends, len(ids)) * ids.itemsize).tolist()
+            packed += [data[begin:end] for begin, end in zip([0, *(place + ids.itemsize for place in places)], places)]
+        return packed
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(ids, self.dtype) for ids in self.encode_all(texts)]
