@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from .pieces import SPLIT_PATTERN, StepwiseMemory, groups
 
+#: Stands for the rank of a pair that is never joined; above all ranks.
+NO_RANK = 1 << 40
+#: Matches of the split pattern whose ids are remembered.
+MATCHES = 200_000
+
 
 class BytePairCodec:
     """Encodes and decodes with the ranks of one vocabulary file: lines of a
@@ -30,6 +35,8 @@ class BytePairCodec:
             self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.pieces = {rank: piece for piece, rank in self.ranks.items()}
         self.memory = StepwiseMemory(self._encode_piece)
+        # Words come with several signs behind them, so in several pieces.
+        self.encode_match = lru_cache(MATCHES)(self._encode_match)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def merge(self, word: bytes) -> list[int]:
@@ -38,19 +45,22 @@ class BytePairCodec:
         if word in ranks:
             return [ranks[word]]
         parts = [word[i:i + 1] for i in range(len(word))]
-        pairs = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
-        while found := [rank for rank in pairs if rank is not None]:
-            at = pairs.index(min(found))
+        pairs = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
+        while pairs and (least := min(pairs)) != NO_RANK:
+            at = pairs.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del pairs[at]
             if at:
-                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at])
+                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], NO_RANK)
             if at < len(pairs):
-                pairs[at] = ranks.get(parts[at] + parts[at + 1])
+                pairs[at] = ranks.get(parts[at] + parts[at + 1], NO_RANK)
         return [ranks[part] for part in parts]
 
+    def _encode_match(self, word: str) -> bytes:
+        return b"".join([b"%d " % rank for rank in self.merge(word.encode())])
+
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(b"%d " % rank for word in self.split(piece) for rank in self.merge(word.encode()))
+        return b"".join(map(self.encode_match, self.split(piece)))
 
     def encode_decimal(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as decimal numbers, joined by one blank."""
