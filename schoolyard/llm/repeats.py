@@ -12,7 +12,8 @@ Consecutive windows with one anchor form a block. Spark then groups by hash:
 
 1. Anchors whose surroundings occur once have no repeat; most rows end here.
 2. Blocks equal to an earlier block repeat as a whole.
-3. The others, at the ends of repeats, are compared window by window.
+3. The others, at the ends of repeats, are compared in parts, by the tokens that
+   all windows of a part share, and only what remains is compared window by window.
 
 Nothing compares pairs, and sequences of any length give rows in proportion.
 """
@@ -34,6 +35,8 @@ ROUNDS = (2, 4)
 CONTEXT = 14
 #: Tokens handled at once: short sequences together, long ones in overlapping parts.
 STRETCH = 60_000
+#: Windows compared together at the ends of repeats, from step to step.
+PARTS = (12, 1)
 #: An odd number whose powers weigh the tokens of a substring.
 _BASE = 0x5851F42D4C957F2D
 _MANY = np.uint64(0x9E3779B97F4A7C15)
@@ -114,7 +117,7 @@ def margin(window: int) -> int:
 
 def blocks(tokens: np.ndarray, window: int, lengths: list[int] | None = None) -> tuple[np.ndarray, ...]:
     """For each block of ``tokens``: its first and last window, the hash of its
-    anchor's surroundings and that of all its tokens.
+    anchor's surroundings, that of all its tokens, and the anchor's place.
 
     ``lengths`` are those of the sequences that ``tokens`` joins, if there are
     several; no window goes on into the next sequence.
@@ -139,7 +142,7 @@ def blocks(tokens: np.ndarray, window: int, lengths: list[int] | None = None) ->
     first, last = first[inside], last[inside]
     anchor = (least[first] & np.uint64((1 << 20) - 1)).astype(np.int64)
     return (first, last, hashes.of(anchor - edge, anchor + edge),
-            mixed(hashes.of(first, last + window) + (anchor - first).astype(np.uint64)))
+            mixed(hashes.of(first, last + window) + (anchor - first).astype(np.uint64)), anchor)
 
 
 Tokenise = Callable[[bytes], np.ndarray]
@@ -152,15 +155,16 @@ def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarra
 
 
 def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
-    """(doc_id, first, last, near, block) for the blocks of every text."""
+    """(doc_id, first, last, near, block, anchor) for the blocks of every text."""
     def judge(parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         lengths = [len(tokens) for _, _, tokens in parts]
-        first, last, near, block = blocks(np.concatenate([tokens for _, _, tokens in parts]), window, lengths)
+        first, last, near, block, anchor = blocks(np.concatenate([tokens for _, _, tokens in parts]), window, lengths)
         ends = np.cumsum(lengths)
         part = np.searchsorted(ends, first, side="right")
-        shift = np.array([start for _, start, _ in parts]) - (ends - lengths)
-        columns = np.array([doc_id for doc_id, _, _ in parts])[part], first + shift[part], last + shift[part], near.view(np.int64), block.view(np.int64)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "first", "last", "near", "block"])
+        shift = (np.array([start for _, start, _ in parts]) - (ends - lengths))[part]
+        doc_ids = np.array([doc_id for doc_id, _, _ in parts])[part]
+        columns = doc_ids, first + shift, last + shift, near.view(np.int64), block.view(np.int64), anchor + shift
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "first", "last", "near", "block", "anchor"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[int, int, np.ndarray]] = []
@@ -176,7 +180,40 @@ def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
         if waiting:
             yield judge(waiting)
 
-    return docs.mapInArrow(find, "doc_id long, first long, last long, near long, block long")
+    return docs.mapInArrow(find, "doc_id long, first long, last long, near long, block long, anchor long")
+
+
+def _split(docs: DataFrame, found: DataFrame, tokenise: Tokenise, window: int, most: int) -> DataFrame:
+    """The windows of ``found`` in parts of up to ``most``, cut at fixed distances
+    from the anchor, with the hash ``seen`` of the tokens that a whole part shares.
+    Equal windows lie in parts with equal hashes."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, own in zip(*(batch.column(i) for i in range(3))):
+                if not own.is_valid:
+                    continue
+                tokens, rows = tokenise(text.as_py()), own.values
+                columns = np.stack([rows.field(i).to_numpy() for i in range(4)])
+                columns = columns[:, np.argsort(columns[0])]
+                for start in range(0, columns.shape[1], 2000):
+                    first, last, near, anchor = columns[:, start:start + 2000]
+                    nearest = (anchor - last) // most
+                    counts = (anchor - first) // most - nearest + 1
+                    step = np.repeat(nearest - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    first, last, near, anchor = (np.repeat(column, counts) for column in (first, last, near, anchor))
+                    latest = anchor - step * most
+                    earliest = latest - most + 1
+                    low = int(latest.min())
+                    hashes = SubstringHashes(tokens[low:int(earliest.max()) + window])
+                    seen = hashes.of(latest - low, earliest + window - low).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(seen), doc_id.as_py())), *map(pa.array, (np.maximum(first, earliest), np.minimum(last, latest), near, anchor, seen))],
+                        ["doc_id", "first", "last", "near", "anchor", "seen"])
+
+    by_text = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "near", "anchor")).alias("blocks"))
+    # Joined from the left, as callers join the ranges: so texts move once.
+    return docs.join(by_text, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(
+        split, "doc_id long, first long, last long, near long, anchor long, seen long")
 
 
 def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: bool) -> DataFrame:
@@ -204,34 +241,14 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
     whole = judged.where(after(F.col("earliest"))).select("doc_id", "first", "last")
 
     # The first of each kind of block stands for all later ones.
-    apart = (judged.where(~after(F.col("earliest"))).join(several, "near", "left_semi")
-                   .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "near")).alias("blocks")))
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, own in zip(*(batch.column(i) for i in range(3))):
-                if not own.is_valid:
-                    continue
-                tokens, rows = tokenise(text.as_py()), own.values
-                first, last, near = (rows.field(i).to_numpy() for i in range(3))
-                order = np.argsort(first)
-                for start in range(0, len(order), 2000):
-                    part = order[start:start + 2000]
-                    low = int(first[part].min())
-                    counts = last[part] - first[part] + 1
-                    places = np.repeat(first[part] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                    hashes = SubstringHashes(tokens[low:int(last[part].max()) + window])
-                    seen = hashes.of(places - low, places - low + window)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), doc_id.as_py())), pa.array(places),
-                                                      pa.array(np.repeat(near[part], counts)), pa.array(seen.view(np.int64))],
-                                                     ["doc_id", "first", "near", "seen"])
-
-    # Joined from the left, as callers join the ranges: so texts move once.
-    windows = docs.join(apart, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(
-        spread, "doc_id long, first long, near long, seen long")
+    parts = judged.where(~after(F.col("earliest"))).join(several, "near", "left_semi")
+    for most in PARTS[:-1]:
+        parts = _split(docs, parts, tokenise, window, most)
+        often = parts.groupBy("seen").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seen")
+        parts = parts.join(often, "seen", "left_semi")
+    windows = _split(docs, parts, tokenise, window, PARTS[-1])
     sooner = windows.groupBy("near", "seen").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = (windows.join(sooner, ["near", "seen"]).where(after(F.col("earliest")))
-                     .select("doc_id", "first", F.col("first").alias("last")))
+    single = windows.join(sooner, ["near", "seen"]).where(after(F.col("earliest"))).select("doc_id", "first", "last")
     return whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
 

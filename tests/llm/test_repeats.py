@@ -39,7 +39,7 @@ def test_equal_windows_have_equal_anchors(n_signs):
         found = set()
         for _ in range(4):
             before, after = (letters[draw.integers(0, n_signs, draw.integers(0, 70)) * (draw.random() < 0.7)] for _ in range(2))
-            first, last, near, _ = repeats.blocks(np.concatenate((before, window, after)), 50)
+            first, last, near, *_ = repeats.blocks(np.concatenate((before, window, after)), 50)
             at = np.flatnonzero((first <= len(before)) & (last >= len(before)))
             found.add(int(near[at[0]]))
         assert len(found) == 1
