@@ -12,8 +12,9 @@ Consecutive windows with one anchor form a block. Spark then groups by hash:
 
 1. Anchors whose surroundings occur once have no repeat; most rows end here.
 2. Blocks equal to an earlier block repeat as a whole.
-3. The others, at the ends of repeats, are compared in parts, by the tokens that
-   all windows of a part share, and only what remains is compared window by window.
+3. The others, at the ends of repeats, are cut into parts and those compared in the
+   same way, by the tokens that all windows of a part share. The last parts are
+   single windows.
 
 Nothing compares pairs, and sequences of any length give rows in proportion.
 """
@@ -21,7 +22,7 @@ Nothing compares pairs, and sequences of any length give rows in proportion.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,7 @@ def blocks(tokens: np.ndarray, window: int, lengths: list[int] | None = None) ->
 
 
 Tokenise = Callable[[bytes], np.ndarray]
+_BLOCKS = ", ".join(f"{name} long not null" for name in ("doc_id", "first", "last", "near", "block", "anchor"))
 
 
 def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -180,13 +182,13 @@ def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
         if waiting:
             yield judge(waiting)
 
-    return docs.mapInArrow(find, "doc_id long, first long, last long, near long, block long, anchor long")
+    return docs.mapInArrow(find, _BLOCKS)
 
 
 def _split(docs: DataFrame, found: DataFrame, tokenise: Tokenise, window: int, most: int) -> DataFrame:
-    """The windows of ``found`` in parts of up to ``most``, cut at fixed distances
-    from the anchor, with the hash ``seen`` of the tokens that a whole part shares.
-    Equal windows lie in parts with equal hashes."""
+    """The blocks ``found`` cut into parts of up to ``most`` windows, at fixed
+    distances from the anchor. ``near`` becomes the hash of the tokens that all
+    windows of a part share, and ``block`` that of all its tokens."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, own in zip(*(batch.column(i) for i in range(3))):
@@ -197,31 +199,33 @@ def _split(docs: DataFrame, found: DataFrame, tokenise: Tokenise, window: int, m
                 columns = columns[:, np.argsort(columns[0])]
                 for start in range(0, columns.shape[1], 2000):
                     first, last, near, anchor = columns[:, start:start + 2000]
+                    low = int(first.min())
+                    hashes = SubstringHashes(tokens[low:int(last.max()) + window])
                     nearest = (anchor - last) // most
                     counts = (anchor - first) // most - nearest + 1
                     step = np.repeat(nearest - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                     first, last, near, anchor = (np.repeat(column, counts) for column in (first, last, near, anchor))
                     latest = anchor - step * most
                     earliest = latest - most + 1
-                    low = int(latest.min())
-                    hashes = SubstringHashes(tokens[low:int(earliest.max()) + window])
-                    seen = hashes.of(latest - low, earliest + window - low).view(np.int64)
+                    first, last = np.maximum(first, earliest), np.minimum(last, latest)
+                    # The old ``near`` has a say in ``block``, so that both together are longer than one hash.
+                    block = mixed(hashes.of(first - low, last + window - low) + near.view(np.uint64))
+                    near = hashes.of(latest - low, earliest + window - low)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(seen), doc_id.as_py())), *map(pa.array, (np.maximum(first, earliest), np.minimum(last, latest), near, anchor, seen))],
-                        ["doc_id", "first", "last", "near", "anchor", "seen"])
+                        [pa.array(np.full(len(near), doc_id.as_py())), *map(pa.array, (first, last, near.view(np.int64), block.view(np.int64), anchor))],
+                        ["doc_id", "first", "last", "near", "block", "anchor"])
 
     by_text = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "near", "anchor")).alias("blocks"))
     # Joined from the left, as callers join the ranges: so texts move once.
-    return docs.join(by_text, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(
-        split, "doc_id long, first long, last long, near long, anchor long, seen long")
+    return docs.join(by_text, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(split, _BLOCKS)
 
 
 def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: bool) -> DataFrame:
     """(doc_id, ranges): the windows of each text that occur earlier.
 
     ``docs`` has doc_id and text as bytes, and rows without a doc_id are left
-    out; ``ranges`` are arrays of the
-    first and last of consecutive windows, by the place of their first token.
+    out; ``ranges`` are arrays of the first and last of consecutive windows, by the
+    place of their first token, and of the anchor that they share.
     Earlier means in a document with a smaller doc_id and, if ``within``, also
     at an earlier place of the same one. Texts without a repeat have no row.
     """
@@ -234,22 +238,19 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
 
     found = _find_blocks(docs.where(F.col("doc_id").isNotNull()), tokenise, window)
     often = found.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("near")
-    shared = materialise(found.join(often, "near", "left_semi"))
-    earliest = shared.groupBy("near", "block").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
-    several = earliest.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("near")
-    judged = shared.join(earliest, ["near", "block"])
-    whole = judged.where(after(F.col("earliest"))).select("doc_id", "first", "last")
-
-    # The first of each kind of block stands for all later ones.
-    parts = judged.where(~after(F.col("earliest"))).join(several, "near", "left_semi")
-    for most in PARTS[:-1]:
-        parts = _split(docs, parts, tokenise, window, most)
-        often = parts.groupBy("seen").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seen")
-        parts = parts.join(often, "seen", "left_semi")
-    windows = _split(docs, parts, tokenise, window, PARTS[-1])
-    sooner = windows.groupBy("near", "seen").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = windows.join(sooner, ["near", "seen"]).where(after(F.col("earliest"))).select("doc_id", "first", "last")
-    return whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    left = materialise(found.join(often, "near", "left_semi"))
+    ranges = []
+    # All uses of ``left`` and ``earliest`` below read the same columns, and no semi-join
+    # slips below another join, so Spark shuffles each once.
+    for most in (*PARTS, None):
+        earliest = left.groupBy("near", "block").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
+        judged = left.join(earliest, ["near", "block"])
+        ranges.append(judged.where(after(F.col("earliest"))).select("doc_id", F.struct("first", "last", "anchor").alias("range")))
+        if most:
+            # The first of each kind of block stands for all later ones.
+            several = earliest.groupBy("near").agg(F.count("earliest").alias("n")).where("n > 1").select("near")
+            left = _split(docs, judged.where(~after(F.col("earliest"))).join(several, "near"), tokenise, window, most)
+    return reduce(DataFrame.unionByName, ranges).groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
 
 
 def covered(n_tokens: int, ranges: pa.Scalar, window: int) -> np.ndarray:
