@@ -147,7 +147,10 @@ def blocks(tokens: np.ndarray, window: int, lengths: list[int] | None = None) ->
 
 
 Tokenise = Callable[[bytes], np.ndarray]
-_BLOCKS = ", ".join(f"{name} long not null" for name in ("doc_id", "first", "last", "near", "block", "anchor"))
+#: A block by its anchor's place and how far before it the first and last windows start;
+#: small numbers take little room in a shuffle.
+_COLUMNS = ["doc_id", "anchor", "farthest", "nearest", "near", "block"]
+_BLOCKS = ", ".join(f"{name} long not null" for name in _COLUMNS)
 
 
 def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -157,16 +160,16 @@ def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarra
 
 
 def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
-    """(doc_id, first, last, near, block, anchor) for the blocks of every text."""
+    """The blocks of every text, in the columns ``_COLUMNS``."""
     def judge(parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         lengths = [len(tokens) for _, _, tokens in parts]
         first, last, near, block, anchor = blocks(np.concatenate([tokens for _, _, tokens in parts]), window, lengths)
         ends = np.cumsum(lengths)
         part = np.searchsorted(ends, first, side="right")
-        shift = (np.array([start for _, start, _ in parts]) - (ends - lengths))[part]
+        place = anchor + (np.array([start for _, start, _ in parts]) - (ends - lengths))[part]
         doc_ids = np.array([doc_id for doc_id, _, _ in parts])[part]
-        columns = doc_ids, first + shift, last + shift, near.view(np.int64), block.view(np.int64), anchor + shift
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "first", "last", "near", "block", "anchor"])
+        columns = doc_ids, place, anchor - first, anchor - last, near.view(np.int64), block.view(np.int64)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), _COLUMNS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[int, int, np.ndarray]] = []
@@ -198,12 +201,12 @@ def _split(docs: DataFrame, found: DataFrame, tokenise: Tokenise, window: int, m
                 columns = np.stack([rows.field(i).to_numpy() for i in range(4)])
                 columns = columns[:, np.argsort(columns[0])]
                 for start in range(0, columns.shape[1], 2000):
-                    first, last, near, anchor = columns[:, start:start + 2000]
+                    anchor, farthest, nearest, near = columns[:, start:start + 2000]
+                    first, last = anchor - farthest, anchor - nearest
                     low = int(first.min())
                     hashes = SubstringHashes(tokens[low:int(last.max()) + window])
-                    nearest = (anchor - last) // most
-                    counts = (anchor - first) // most - nearest + 1
-                    step = np.repeat(nearest - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    counts = farthest // most - nearest // most + 1
+                    step = np.repeat(nearest // most - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                     first, last, near, anchor = (np.repeat(column, counts) for column in (first, last, near, anchor))
                     latest = anchor - step * most
                     earliest = latest - most + 1
@@ -212,10 +215,10 @@ def _split(docs: DataFrame, found: DataFrame, tokenise: Tokenise, window: int, m
                     block = mixed(hashes.of(first - low, last + window - low) + near.view(np.uint64))
                     near = hashes.of(latest - low, earliest + window - low)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(near), doc_id.as_py())), *map(pa.array, (first, last, near.view(np.int64), block.view(np.int64), anchor))],
-                        ["doc_id", "first", "last", "near", "block", "anchor"])
+                        [pa.array(np.full(len(near), doc_id.as_py())),
+                         *map(pa.array, (anchor, anchor - first, anchor - last, near.view(np.int64), block.view(np.int64)))], _COLUMNS)
 
-    by_text = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "near", "anchor")).alias("blocks"))
+    by_text = found.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "farthest", "nearest", "near")).alias("blocks"))
     # Joined from the left, as callers join the ranges: so texts move once.
     return docs.join(by_text, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(split, _BLOCKS)
 
@@ -224,17 +227,19 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
     """(doc_id, ranges): the windows of each text that occur earlier.
 
     ``docs`` has doc_id and text as bytes, and rows without a doc_id are left
-    out; ``ranges`` are arrays of the first and last of consecutive windows, by the
-    place of their first token, and of the anchor that they share.
+    out; ``ranges`` holds two arrays, the first and the last of consecutive windows,
+    by the place of their first token.
     Earlier means in a document with a smaller doc_id and, if ``within``, also
     at an earlier place of the same one. Texts without a repeat have no row.
     """
     if window < 2 * margin(window) + 2 * ROUNDS[-1]:
         raise ValueError("the window is too short to hold a symbol boundary for certain")
 
-    def after(first: Column) -> Column:
-        place = F.struct("doc_id", "first")
-        return place > first if within else F.col("doc_id") > first["doc_id"]
+    first, last = (F.col("anchor") - F.col("farthest")).alias("first"), (F.col("anchor") - F.col("nearest")).alias("last")
+
+    def after(first_place: Column) -> Column:
+        place = F.struct("doc_id", first)
+        return place > first_place if within else F.col("doc_id") > first_place["doc_id"]
 
     found = _find_blocks(docs.where(F.col("doc_id").isNotNull()), tokenise, window)
     often = found.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("near")
@@ -243,21 +248,22 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
     # All uses of ``left`` and ``earliest`` below read the same columns, and no semi-join
     # slips below another join, so Spark shuffles each once.
     for most in (*PARTS, None):
-        earliest = left.groupBy("near", "block").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
+        earliest = left.groupBy("near", "block").agg(F.min(F.struct("doc_id", first)).alias("earliest"))
         judged = left.join(earliest, ["near", "block"])
-        ranges.append(judged.where(after(F.col("earliest"))).select("doc_id", F.struct("first", "last", "anchor").alias("range")))
+        ranges.append(judged.where(after(F.col("earliest"))).select("doc_id", first, last if most else first.alias("last")))
         if most:
             # The first of each kind of block stands for all later ones.
             several = earliest.groupBy("near").agg(F.count("earliest").alias("n")).where("n > 1").select("near")
             left = _split(docs, judged.where(~after(F.col("earliest"))).join(several, "near"), tokenise, window, most)
-    return reduce(DataFrame.unionByName, ranges).groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
+    return reduce(DataFrame.unionByName, ranges).groupBy("doc_id").agg(
+        F.struct(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")).alias("ranges"))
 
 
 def covered(n_tokens: int, ranges: pa.Scalar, window: int) -> np.ndarray:
     """Which tokens lie in the windows of ``ranges``."""
     steps = np.zeros(n_tokens + 1, np.int64)
     if ranges.is_valid:
-        first, last = (ranges.values.field(i).to_numpy() for i in range(2))
+        first, last = (ranges[name].values.to_numpy() for name in ("first", "last"))
         np.add.at(steps, first, 1)
         np.add.at(steps, np.minimum(last + window, n_tokens), -1)
     return np.cumsum(steps[:-1]) > 0
