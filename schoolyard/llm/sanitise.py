@@ -62,9 +62,12 @@ KINDS = (
 TERM = "term"
 #: Characters on each side of an entity in which words are judged.
 REACH = 60
+#: Up to so many disclosing words are sent to every task; more are shuffled.
+MOST_SENT = 1_000_000
 #: A word of at least four letters that neither edge of the stretch cuts.
-_WORD = r"(?<=[^\p{L}\p{N}])\p{L}{4,}(?=[^\p{L}\p{N}])"
+_WORD = r"(?<=[^\p{L}\p{N}])\p{L}{4,}+(?=[^\p{L}\p{N}])"
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
+_MARKED = "array<struct<kind:int,start:int,end:int,mark:string>>"
 
 
 def _matches(df: DataFrame, kind: int) -> DataFrame:
@@ -86,23 +89,47 @@ def _matches(df: DataFrame, kind: int) -> DataFrame:
               .drop("found", "between"))
 
 
+def _rest(text: Column, spans: Column) -> Column:
+    """``text`` between two blanks, with a blank for each character in a span."""
+    order = F.sort_array(F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))))
+    return F.aggregate(order, F.struct(F.lit(0).alias("at"), F.lit(" ").alias("done")), lambda state, span: F.struct(
+        F.greatest(state["at"], span["end"]).alias("at"),
+        F.concat(state["done"], F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0))),
+                 F.repeat(F.lit(" "), span["end"] - F.greatest(state["at"], span["start"]))).alias("done")),
+        lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)), F.lit(" ")))
+
+
+def _found_words(stretch: Column) -> Column:
+    return F.regexp_extract_all(stretch, F.lit(_WORD), F.lit(0))
+
+
+def _word_id(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
 def _neighbours(df: DataFrame) -> DataFrame:
-    """One row for each word near a span: doc_id, text_id, entity, word, start,
-    end and context (a hash of the stretch it was found in)."""
-    near = df.where(F.size("spans") > 0).select("doc_id", "text_id", "text", F.explode("spans").alias("span"))
-    side = lambda start, end: F.struct(F.greatest(start, F.lit(-1)).alias("start"), F.substring(
-        F.concat(F.lit(" "), "text", F.lit(" ")), F.greatest(start, F.lit(-1)) + 2, end - F.greatest(start, F.lit(-1))).alias("part"))
+    """One row for each word near a span: doc_id, text_id, entity, word and
+    context (a hash of the stretch it was found in)."""
+    near = df.where(F.size("spans") > 0).select("doc_id", "text_id", "text", "rest", F.explode("spans").alias("span"))
+    cut = lambda text, start, end: F.substring(text, F.greatest(start, F.lit(-1)) + 2, end - F.greatest(start, F.lit(-1)))
+    side = lambda start, end: F.struct(F.xxhash64(cut(F.concat(F.lit(" "), "text", F.lit(" ")), start, end)).alias("context"),
+                                       cut(F.col("rest"), start, end).alias("part"))
     start, end = F.col("span.start"), F.col("span.end")
-    sides = near.select("doc_id", "text_id", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"),
+    return (near.select("doc_id", "text_id", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"),
                         F.explode(F.array(side(start - REACH, start + 1), side(end - 1, end + REACH))).alias("side"))
-    found, between = F.col("found"), F.col("between")
-    length = lambda pieces, n: F.aggregate(F.slice(pieces, F.lit(1), n), F.lit(0), lambda total, piece: total + F.length(piece))
-    return (sides.select("doc_id", "text_id", "entity", "side", F.xxhash64("side.part").alias("context"),
-                         F.regexp_extract_all("side.part", F.lit(_WORD), F.lit(0)).alias("found"), F.split("side.part", _WORD, -1).alias("between"))
-                 .select("doc_id", "text_id", "entity", "context", "side", F.explode(F.transform(found, lambda word, i: F.struct(
-                     F.xxhash64(F.lower(word)).alias("word"), (length(between, i + 1) + length(found, i)).alias("at"), F.length(word).alias("n")))).alias("near"))
-                 .select("doc_id", "text_id", "entity", "context", "near.word", (F.col("side.start") + F.col("near.at")).alias("start"),
-                         (F.col("side.start") + F.col("near.at") + F.col("near.n")).alias("end")))
+                .select("doc_id", "text_id", "entity", "side.context", F.explode(F.transform(_found_words(F.col("side.part")), _word_id)).alias("word")))
+
+
+def _places(rest: Column, terms: Column, remove_at: float) -> Column:
+    """The spans of all words of ``rest`` that ``terms`` maps to a disclosure."""
+    pieces = F.zip_with(F.split(rest, _WORD, -1), _found_words(rest), lambda gap, word: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(word), F.lit(0)).alias("n"), F.element_at(terms, _word_id(word)).alias("disclosure")))
+    span = lambda start, piece: F.struct(F.lit(len(KINDS)).alias("kind"), start.alias("start"), (start + piece["n"]).alias("end"),
+                                         F.when(piece["disclosure"] >= remove_at, F.lit("")).otherwise(F.lit("[TERM]")).alias("mark"))
+    return F.aggregate(pieces, F.struct(F.lit(-1).alias("at"), F.array().cast(_MARKED).alias("spans")), lambda state, piece: F.struct(
+        (state["at"] + piece["gap"] + piece["n"]).alias("at"),
+        F.when(piece["disclosure"].isNull(), state["spans"])
+         .otherwise(F.concat(state["spans"], F.array(span(state["at"] + piece["gap"], piece)))).alias("spans")), lambda state: state["spans"])
 
 
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, least_contexts: int = 3) -> DataFrame:
@@ -114,18 +141,20 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
     words come last. Matches of one kind do not overlap, those of different kinds
     may. A word counts as disclosing if it stands beside the entity in at least
     ``least_contexts`` different surroundings, so copies of one passage prove
-    nothing. A null text counts as empty and has no spans.
+    nothing. It is then marked wherever it stands, also far from the entity and
+    in texts without it. A null text counts as empty and has no spans.
     """
     df = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     df = df.withColumn("has digits", F.col("text").rlike("[0-9]")).withColumn("text_id", F.xxhash64("text"))
     for kind in range(len(KINDS)):
         df = _matches(df, kind)
     df = df.withColumn("spans", F.concat(*(F.col(kind.name) for kind in KINDS)))
+    df = df.withColumn("rest", _rest(F.col("text"), F.col("spans")))
     neighbours = materialise(_neighbours(df))
 
     # In how many documents each word and each entity occur, and both together.
-    lower = df.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("word"))
-    of_words = lower.groupBy(F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n_word"))
+    words = df.select("doc_id", "text_id", F.explode(F.array_distinct(F.transform(_found_words(F.col("rest")), _word_id))).alias("word"))
+    of_words = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     entities = df.select("doc_id", "text_id", F.explode("spans").alias("span")).select(
         "doc_id", "text_id", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).distinct()
     of_entities = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
@@ -135,19 +164,18 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
                       .where(F.col("n_contexts") >= least_contexts))
     information = F.log(n / F.col("n_entity"))
     share = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
-    disclosing = (both.join(of_words, "word").join(of_entities, "entity")
-                      .withColumn("disclosure", F.when(information > 0, share / information).otherwise(F.lit(0.0)))
-                      .where(F.col("disclosure") >= generalise_at).select("entity", "word", "disclosure"))
-    terms = (neighbours.join(disclosing, ["entity", "word"])
-                       .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"), "start", "end").agg(F.max("disclosure").alias("disclosure"))
-                       .groupBy("in_doc", "in_text").agg(F.sort_array(F.collect_list(F.struct(
-                           F.lit(len(KINDS)).alias("kind"), "start", "end",
-                           F.when(F.col("disclosure") >= remove_at, F.lit("")).otherwise(F.lit("[TERM]")).alias("mark")))).alias("terms")))
+    disclosing = materialise(both.join(of_words, "word").join(of_entities, "entity")
+                                 .withColumn("disclosure", F.when(information > 0, share / information).otherwise(F.lit(0.0)))
+                                 .where(F.col("disclosure") >= generalise_at).groupBy("word").agg(F.max("disclosure").alias("disclosure")))
+    terms = (words.join(F.broadcast(disclosing) if disclosing.count() <= MOST_SENT else disclosing, "word")
+                  .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"))
+                  .agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosure"))).alias("terms")))
     marks = F.array(*(F.lit(f"[{kind.name.upper()}]") for kind in KINDS))
-    base = df.select("doc_id", "text_id", F.transform("spans", lambda span: F.struct(
+    base = df.select("doc_id", "text_id", "rest", F.transform("spans", lambda span: F.struct(
         span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.element_at(marks, span["kind"] + 1).alias("mark"))).alias("base"))
     return (base.join(terms, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_id") == F.col("in_text")), "left")
-                .select("doc_id", "text_id", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", "terms")).alias("spans")))
+                .select("doc_id", "text_id", F.when(F.col("terms").isNull(), F.col("base")).otherwise(
+                    F.concat("base", _places(F.col("rest"), F.col("terms"), remove_at))).alias("spans")))
 
 
 def span_report(found: DataFrame) -> DataFrame:

@@ -65,6 +65,18 @@ def test_disclosing_words(spark):
     assert general[3]["text"] == "message number 3 from [TERM] <[EMAIL]> about topic 3"
 
 
+def test_disclosing_words_far_from_the_entity(spark):
+    """A disclosing word is marked wherever it stands, also in a text without
+    the address; as part of an address it is no word of its own."""
+    filler = "plain words without any meaning " * 5
+    texts = [f"letter {i} by Zaphrodel <zaph@example.org> on matter {i}. {filler}😀 Then ZAPHRODEL left, zaphrodel@example.com stayed" for i in range(6)]
+    texts += [f"letter {i} by nobody on another matter. {filler}Then they left and stayed" for i in range(90)] + ["Zaphrodel"]
+    docs = table(spark, texts)
+    clean = by_id(sanitise.sanitise(docs, remove_at=2.0))
+    assert clean[2]["text"] == f"letter 2 by [TERM] <[EMAIL]> on matter 2. {filler}😀 Then [TERM] left, [EMAIL] stayed"
+    assert clean[96]["text"] == "[TERM]" and clean[50]["text"] == texts[50]
+
+
 def test_odd_tables(spark):
     docs = table(spark, [*ODD_TEXTS, "call +1 202 555 0100 111"])
     odd = docs.union(docs).withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id")))
