@@ -64,8 +64,8 @@ TERM = "term"
 REACH = 60
 #: Up to so many disclosing words are sent to every task; more are shuffled.
 MOST_SENT = 1_000_000
-#: A word of at least four letters that neither edge of the stretch cuts.
-_WORD = r"(?<=[^\p{L}\p{N}])\p{L}{4,}+(?=[^\p{L}\p{N}])"
+#: A word of letters, their accents and digits that neither edge of the stretch cuts.
+_WORD = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?=[^\p{L}\p{M}\p{N}])"
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 _MARKED = "array<struct<kind:int,start:int,end:int,mark:string>>"
 

@@ -77,6 +77,17 @@ def test_disclosing_words_far_from_the_entity(spark):
     assert clean[96]["text"] == "[TERM]" and clean[50]["text"] == texts[50]
 
 
+def test_short_names_and_names_with_digits(spark):
+    """Neither length nor form keeps a word from disclosing an address; short
+    words and numbers that also stand elsewhere do not."""
+    names = ["Lee", "Li", "王伟", "김민준", "jsmith42", "हिन्दी"]
+    texts = [f"in {i} of 42 letters {name} <n{k}@example.org> is on it {i}" for k, name in enumerate(names) for i in range(4)]
+    texts += [f"in {i} of 42 letters no one is on it {i}" for i in range(200)]
+    clean = by_id(sanitise.sanitise(table(spark, texts), remove_at=2.0))
+    assert [clean[i]["text"] for i in range(24)] == [f"in {i % 4} of 42 letters [TERM] <[EMAIL]> is on it {i % 4}" for i in range(24)]
+    assert all(clean[i]["text"] == texts[i] for i in range(24, len(texts)))
+
+
 def test_odd_tables(spark):
     docs = table(spark, [*ODD_TEXTS, "call +1 202 555 0100 111"])
     odd = docs.union(docs).withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id")))
