@@ -17,7 +17,7 @@ from .text import shingle_hashes, words
 WIDTH = 5
 #: One hash in so many is kept.
 SCALE = 8
-#: Texts with up to so many shingles keep all of them.
+#: Texts with up to so many different shingles keep all of them.
 FEW = 64
 
 
@@ -32,9 +32,10 @@ def with_sketch(df: DataFrame, text: str, sketch: str) -> DataFrame:
     kept = F.filter(hashes, lambda h: (h >= 0) & (h < (1 << 63) // SCALE) | (F.size(hashes) <= FEW))
     return (df.withColumn("sketched words", words(F.col(text)))
               .withColumn("sketched hashes", F.when(F.size(tokens) < WIDTH, short).otherwise(shingle_hashes(tokens, WIDTH)))
-              .withColumn("sketched hashes", F.transform(hashes, lambda h: h.bitwiseAND(F.lit((1 << 63) - 1))))
-              .withColumn(sketch, F.sort_array(F.array_distinct(kept)))
-              .drop("sketched words", "sketched hashes"))
+              .withColumn("sketched hashes", F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit((1 << 63) - 1)))))
+              .withColumn("sketched kept", kept)
+              .withColumn(sketch, F.sort_array(F.when(F.size("sketched kept") > 0, F.col("sketched kept")).otherwise(hashes)))
+              .drop("sketched words", "sketched hashes", "sketched kept"))
 
 
 def containment(a: Column, b: Column) -> Column:

@@ -46,6 +46,21 @@ def test_short_text_inside_a_long_one(spark):
     assert both.select(sketches.containment(F.col("a"), F.col("b"))).first()[0] == 1
 
 
+def test_repetitive_texts_keep_all_shingles(spark):
+    """Long texts of a few words over and over differ from each other and from
+    an empty text."""
+    texts = [" ".join([f"a{i} b{i} c{i}"] * 100) for i in range(40)]
+    found = sketches.with_sketch(table(spark, texts), "text", "sketch").collect()
+    assert all(len(row["sketch"]) == 3 for row in found)
+    assert len({tuple(row["sketch"]) for row in found}) == len(texts)
+
+
+def test_no_text_with_words_has_an_empty_sketch(spark):
+    """Some 3 of these 20,000 texts have no hash below the threshold."""
+    docs = table(spark, [" ".join(f"w{i}x{k}" for k in range(69)) for i in range(20_000)])
+    assert sketches.with_sketch(docs, "text", "sketch").agg(F.min(F.size("sketch"))).first()[0] > 0
+
+
 def test_odd_tables(spark):
     docs = table(spark, ["some words", "more"])
     assert sketches.edit_report(docs.where("false")).count() == 0
