@@ -22,9 +22,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without a letter and those in no recognisable language.
 
     The verdict is about the text, so rows that share an id and a text share it;
-    rows without an id stay, as no verdict can name them.
+    rows without an id stay, as no verdict can name them. Without labelled
+    documents to learn from, all with a letter stay.
     """
-    judged = language.predict_languages(docs)
+    network = language.train_network(docs)
+    if network is None:
+        return docs.where(F.col("doc_id").isNull() | F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, network)
     rejected = (judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE))
                       .select(F.col("doc_id").alias("rejected")))
     return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")

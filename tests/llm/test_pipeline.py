@@ -34,6 +34,11 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(row["ids"] for row in kept["token ids"])
 
 
+def test_unlabelled_documents_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(["some words", "Добрый день", "123", None])], SCHEMA)
+    assert {row["doc_id"] for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {0, 1}
+
+
 def test_odd_and_empty_tables(spark, tmp_path):
     odd = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)] * 2, SCHEMA)
     for name, docs in (("odd", odd), ("empty", odd.where("false"))):
