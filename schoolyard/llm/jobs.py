@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
-from . import bpe, language, mixing, quality, repeated_bytes, repeated_words, sanitise, simhash, sketches, token_files
+from . import bpe, classifier, collocations, language, mixing, quality, repeated_bytes, repeated_words, sanitise, simhash, sketches, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes to remove as part of 100-byte strings that occur earlier."""
     return repeated_bytes.removal_report(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, learned from the labelled ones."""
+    return classifier.predict_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
