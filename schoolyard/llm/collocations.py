@@ -3,8 +3,9 @@
 Each task builds an index of the word ids of its texts in two directions, sorted
 only as deep as phrases are long. For a word, the index gives the interval of all
 its places; the words before them split it into the intervals of all pairs, and the
-words behind those into that of all triples, with their counts. Spark adds up the
-counts of all tasks, and all later steps work on phrases that are frequent.
+words behind those into that of all triples, with their counts. Most phrases are
+rare, so counts travel in packs, one for each task that adds them up, and only
+frequent phrases become rows.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..operators.lineage import materialise
+from .repeats import mixed
 
 #: Words in the longest phrases.
 LONGEST = 3
 #: Words indexed at once.
 INDEXED = 2_000_000
-#: Rows in a batch of counts.
-_ROWS = 100_000
+#: Counts added up at once.
+ADDED = 4_000_000
 #: A byte that UTF-8 never has stands for the end of a piece.
 _END = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t" + bytes(range(65, 91)), _END * 10 + b" " + bytes(range(97, 123)))
@@ -98,24 +101,49 @@ class _Shard:
         self.parts.append(np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words)))
         self.size += len(words)
 
-    def counts(self, lang: str) -> Iterator[pa.RecordBatch]:
+    def packs(self, lang: str, n_packs: int) -> Iterator[pa.RecordBatch]:
+        """The counts of all phrases, each phrase in the pack that its hash names.
+        The empty phrase has the number of words."""
         symbols = np.concatenate(self.parts)
         names = pa.array(list(self.ids), pa.binary())
-        yield self._batch(lang, pa.array([b""], pa.binary()), np.array([np.count_nonzero(symbols)]))
-        for words, counts in phrase_counts(symbols):
-            for at in range(0, len(counts), _ROWS):
-                found = [names.take(pa.array(ids[at:at + _ROWS])) for ids in words]
-                yield self._batch(lang, pc.binary_join_element_wise(*found, b" "), counts[at:at + _ROWS])
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.ids), np.uint64, len(self.ids))
+        phrases, packs, counts = [pa.array([b""], pa.binary())], [np.zeros(1, np.int64)], [np.array([np.count_nonzero(symbols)])]
+        for words, n in phrase_counts(symbols):
+            phrases.append(pc.binary_join_element_wise(*(names.take(pa.array(ids)) for ids in words), b" "))
+            drawn = np.zeros(len(n), np.uint64)
+            for ids in words:
+                drawn = mixed(drawn + hashes[ids])
+            packs.append(((drawn >> np.uint64(32)) % np.uint64(n_packs)).astype(np.int64))
+            counts.append(n)
+        pack = np.concatenate(packs)
+        order = np.argsort(pack, kind="stable")
+        table = pa.RecordBatch.from_arrays([pa.concat_arrays(phrases).take(pa.array(order)), pa.array(np.concatenate(counts)[order])], _COUNTS)
+        pack = pack[order]
+        heads = np.flatnonzero(np.diff(pack, prepend=-1))
+        for start, end in zip(heads.tolist(), [*heads[1:].tolist(), len(pack)]):
+            yield pa.RecordBatch.from_arrays([pa.array([int(pack[start])], pa.int32()), pa.array([lang], pa.string()),
+                                              pa.array([_write(table.slice(start, end - start))], pa.binary())], ["pack", "lang", "counts"])
 
-    @staticmethod
-    def _batch(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
-                                          ["lang", "phrase", "n"])
+
+_COUNTS = ["phrase", "n"]
+
+
+def _write(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")]).rename_columns(_COUNTS)
 
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     """(lang, phrase, n): all phrases of up to three words that occur at least
     ``least`` times in a language. The empty phrase has the number of words."""
+    n_packs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: dict[str, _Shard] = {}
         size = 0
@@ -126,15 +154,32 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
                 shard.add(text.as_py())
                 size += shard.size
                 if size >= INDEXED:
-                    for name, full in shards.items():
-                        yield from full.counts(name)
-                    shards, size = {}, 0
-        for name, full in shards.items():
-            yield from full.counts(name)
+                    while shards:
+                        name, full = shards.popitem()
+                        yield from full.packs(name, n_packs)
+                    size = 0
+        while shards:
+            name, full = shards.popitem()
+            yield from full.packs(name, n_packs)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[pa.Table]] = {}
+        sizes: dict[str, int] = {}
+        for batch in batches:
+            for lang, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = pa.ipc.open_stream(counts.as_buffer()).read_all()
+                waiting.setdefault(lang, []).append(found)
+                sizes[lang] = sizes.get(lang, 0) + len(found)
+                if sizes[lang] >= ADDED:
+                    waiting[lang], sizes[lang] = [_added(waiting[lang])], 0
+        for lang, tables in waiting.items():
+            total = _added(tables)
+            for part in total.filter(pc.greater_equal(total["n"], least)).to_batches(max_chunksize=10_000):
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), part["phrase"].cast(pa.string()), part["n"]], ["lang", *_COUNTS])
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return (texts.mapInArrow(count, "lang string, phrase string, n long")
-                 .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return (texts.mapInArrow(count, "pack int, lang string, counts binary").repartitionById(n_packs, F.col("pack"))
+                 .select("lang", "counts").mapInArrow(add, "lang string, phrase string, n long"))
 
 
 def collocations(docs: DataFrame, least: int = 10, most_inside: int = 50, top: int = 2000) -> DataFrame:
