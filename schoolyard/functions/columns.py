@@ -3,6 +3,8 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 SECOND_US = 1_000_000
@@ -44,6 +46,11 @@ def truncated_percent(part: Column, whole: Column) -> Column:
     return F.floor((part.cast("long") * 100) / whole.cast("long")).cast("long")
 
 
+def micros_of(time: dt.time) -> int:
+    """A time of day as microseconds since midnight."""
+    return time.hour * HOUR_US + time.minute * MINUTE_US + time.second * SECOND_US + time.microsecond
+
+
 def time_text(micros: Column | str) -> Column:
     """Microseconds since midnight as ``HH:mm:ss``, plus ``.ffffff`` when the
     sub-second part is not zero."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,20 @@ from pyspark.sql import functions as F
 from .operators import ledger as L
 from .operators import quality as Q
 from .operators import workflow as W
+from .functions.columns import micros_of
+from .operators import publishing as P
 from .operators.ids import assign_dense_ids, max_id
 from .operators.xp_gate import validate_xp as _validate_xp
 from .plans import activity as A
 from .plans import approx as X
 from .plans import model as M
 from .plans import reports as R
+from .plans.report_functions import register_report_functions
 from .session import work_dir
 from .sources.csv import read_csv, write_csv
 from .sources.schema import SCHOOL_TABLES, registered_columns
 from .sources.snapshots import SnapshotTable
+from .sources.strict import StrictLoad
 from .sources.tables import Tables
 
 # Standard report parameters.
@@ -36,7 +41,7 @@ BLOCK = "C"
 BLOCK_PAIR = ("C", "SQL")
 TASK_TRIPLE = ("C2_TextCat", "C3_StrLib+", "C4_MathLib")
 LUCKY_N = 5
-EARLY_BEFORE_US = 9 * 3_600_000_000
+EARLY_BEFORE = dt.time(9)
 EARLY_MIN = 10
 EXIT_DAYS, EXIT_MIN, EXIT_AS_OF = 30, 2, dt.date(2024, 8, 31)
 REVIEW_DAY = dt.date(2024, 9, 1)
@@ -63,9 +68,9 @@ def awarded_tasks(spark: SparkSession, folder: str) -> DataFrame:
     return R.awarded_tasks(t.xp, t.checks, t.peers)
 
 
-def stayed_all_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Peers on campus on the standard day who never left that day."""
-    return R.stayed_all_day(_t(spark, folder).time_tracking, STAY_DATE)
+def stayed_all_day(spark: SparkSession, folder: str, in_date: dt.date = STAY_DATE) -> DataFrame:
+    """Peers on campus on a day who never left that day."""
+    return R.stayed_all_day(_t(spark, folder).time_tracking, in_date)
 
 
 def points_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,10 +88,10 @@ def top_task_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_task_per_day(_t(spark, folder).checks)
 
 
-def finished_block(spark: SparkSession, folder: str) -> DataFrame:
-    """Peers and days that passed the last task of block C in review and autotest."""
+def finished_block(spark: SparkSession, folder: str, block: str = BLOCK) -> DataFrame:
+    """Peers and days that passed the last task of a block in review and autotest."""
     t = _t(spark, folder)
-    return R.finished_block(t.tasks, t.checks, t.p2p, t.verter, BLOCK)
+    return R.finished_block(t.tasks, t.checks, t.p2p, t.verter, block)
 
 
 def finished_block_autotest_optional(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +112,10 @@ def friend_top_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     return R.friend_top_recommendation(t.friends, t.recommendations)
 
 
-def block_participation(spark: SparkSession, folder: str) -> DataFrame:
-    """Shares of peers who started blocks C, SQL, both or neither."""
+def block_participation(spark: SparkSession, folder: str, block1: str = BLOCK_PAIR[0], block2: str = BLOCK_PAIR[1]) -> DataFrame:
+    """Shares of peers who started one block, another, both or neither."""
     t = _t(spark, folder)
-    return R.block_participation(t.peers, t.checks, *BLOCK_PAIR)
+    return R.block_participation(t.peers, t.checks, block1, block2)
 
 
 def birthday_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +124,11 @@ def birthday_checks(spark: SparkSession, folder: str) -> DataFrame:
     return R.birthday_checks(t.peers, t.checks, t.p2p)
 
 
-def completed_two_not_third(spark: SparkSession, folder: str) -> DataFrame:
-    """Peers with XP for two standard tasks but not the third."""
+def completed_two_not_third(spark: SparkSession, folder: str, task1: str = TASK_TRIPLE[0], task2: str = TASK_TRIPLE[1],
+                            task3: str = TASK_TRIPLE[2]) -> DataFrame:
+    """Peers with XP for two tasks but not for a third."""
     t = _t(spark, folder)
-    return R.completed_two_not_third(t.checks, t.xp, *TASK_TRIPLE)
+    return R.completed_two_not_third(t.checks, t.xp, task1, task2, task3)
 
 
 def task_depth(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +141,10 @@ def task_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     return R.task_ancestors(_t(spark, folder).tasks)
 
 
-def lucky_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Days with at least five successful well-rewarded reviews."""
+def lucky_days(spark: SparkSession, folder: str, n: int = LUCKY_N) -> DataFrame:
+    """Days with at least n successful well-rewarded reviews."""
     t = _t(spark, folder)
-    return R.lucky_days(t.checks, t.p2p, t.xp, t.tasks, LUCKY_N)
+    return R.lucky_days(t.checks, t.p2p, t.xp, t.tasks, n)
 
 
 def lucky_streak_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,19 +159,19 @@ def top_xp_peer(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_xp_peer(t.xp, t.checks)
 
 
-def early_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Peers with at least ten door records before 09:00."""
-    return R.early_arrivals(_t(spark, folder).time_tracking, EARLY_BEFORE_US, EARLY_MIN)
+def early_arrivals(spark: SparkSession, folder: str, before: dt.time = EARLY_BEFORE, least: int = EARLY_MIN) -> DataFrame:
+    """Peers with several door records before a time of day."""
+    return R.early_arrivals(_t(spark, folder).time_tracking, micros_of(before), least)
 
 
 def early_arrivals_entries_only(spark: SparkSession, folder: str) -> DataFrame:
     """Peers with at least ten entries before 09:00."""
-    return R.early_arrivals(_t(spark, folder).time_tracking, EARLY_BEFORE_US, EARLY_MIN, entries_only=True)
+    return R.early_arrivals(_t(spark, folder).time_tracking, micros_of(EARLY_BEFORE), EARLY_MIN, entries_only=True)
 
 
-def frequent_exits(spark: SparkSession, folder: str) -> DataFrame:
-    """Peers leaving at least twice on one day in the last 30 days."""
-    return R.frequent_exits(_t(spark, folder).time_tracking, EXIT_DAYS, EXIT_MIN, EXIT_AS_OF)
+def frequent_exits(spark: SparkSession, folder: str, days: int = EXIT_DAYS, least: int = EXIT_MIN, as_of: dt.date = EXIT_AS_OF) -> DataFrame:
+    """Peers leaving several times on one of the last days."""
+    return R.frequent_exits(_t(spark, folder).time_tracking, days, least, as_of)
 
 
 def frequent_exits_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +185,32 @@ def early_entry_share(spark: SparkSession, folder: str) -> DataFrame:
     return R.early_entry_share(t.time_tracking, t.peers)
 
 
+#: The calls of ``report_calls``, with values as they are written in SQL.
+CALLS = {
+    "stayed_all_day": "DATE '2024-05-04'",
+    "finished_block": "'CPP'",
+    "block_participation": "'CPP', 'DO'",
+    "completed_two_not_third": "'C1_FileStats', 'C2_TextCat', 'C5_BigDecimal'",
+    "lucky_days": "3",
+    "early_arrivals": "'08:30:00', 5",
+    "frequent_exits": "90, 2, DATE '2024-05-31'",
+}
+
+
+def report_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that take arguments, called from SQL with other than the standard
+    values; one row per result row, under the report's name."""
+    register_report_functions(spark, folder)
+    columns = {"peer": "string", "day": "date", "started_block_1": "bigint", "started_block_2": "bigint",
+               "started_both_blocks": "bigint", "didnt_start_any_block": "bigint"}
+    results = []
+    for name, values in CALLS.items():
+        rows = spark.sql(f"SELECT * FROM {name}({values})").withColumnRenamed("peer_nickname", "peer")
+        results.append(rows.select(F.lit(name).alias("report"), *(
+            (F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(column) for column, kind in columns.items())))
+    return reduce(DataFrame.unionByName, results)
+
+
 # ------------------------------------------------------------- persistence ---
 
 def _save(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
@@ -223,6 +255,14 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.integrity_report(_t(spark, folder))
 
 
+def strict_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the ten tables so that every rule holds among the loaded rows, and
+    returns those refused, which go to a quarantine."""
+    load = StrictLoad(spark, work_dir(spark, "strict_load"))
+    load.load(_t(spark, folder))
+    return load.refusals()
+
+
 def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Registers the ten tables as views with their declared schemas, scans
     every view once so that a stored value not fitting its declared type
@@ -311,21 +351,54 @@ def add_autotests(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes
 
 
+def _store(spark: SparkSession, folder: str, target: str) -> P.TableStore:
+    """The store in ``target``, begun with the tables of ``folder`` if it is new."""
+    store = P.school_store(spark, target)
+    store.start({name: f"{folder.rstrip('/')}/{name}.parquet" for name in P.PUBLISHED})
+    return store
+
+
 def review_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """One mixed command batch committed as new snapshots of checks, p2p and
-    the ledger; returns the command outcomes."""
-    t = _t(spark, folder)
-    root = work_dir(spark, "review_batch")
-    outcomes = _save(spark, root, "outcomes",
+    """One mixed command batch published as a new version of checks, p2p and
+    the ledger together; returns the command outcomes."""
+    t, store = _t(spark, folder), _store(spark, folder, work_dir(spark, "review_batch"))
+    outcomes = _save(spark, f"{store.root}/outcomes", "outcomes",
                      W.review_batch(t.review_commands, t.peers, t.tasks, t.checks, t.p2p, REVIEW_DAY))
-    checks = _linked(spark, root, folder, "checks")
-    checks.append(W.batch_checks(outcomes), key="id")
-    _linked(spark, root, folder, "p2p").append(W.batch_reviews(outcomes), key="id")
-    ledger = _linked(spark, root, folder, "transferred_points")
-    ledger.replace(L.ledger_update(ledger.read(), W.batch_reviews(outcomes), checks.read()))
+    opened, reviews = W.batch_checks(outcomes), W.batch_reviews(outcomes)
+    store.publish({"checks": opened, "p2p": reviews},
+                  {"transferred_points": L.ledger_update(t.transferred_points, reviews, t.checks.unionByName(opened))}, based_on=store.latest())
     return outcomes
 
 
+def publish_reviews(spark: SparkSession, folder: str, target: str, requests: str = "review_commands", as_of: dt.date = REVIEW_DAY) -> DataFrame:
+    """Applies a table of review requests to the stored tables in the folder
+    ``target``; returns the requests judged in this run, with reasons."""
+    t, store = _t(spark, folder), _store(spark, folder, target)
+    before = store.latest()
+    P.publish_reviews(store, t[requests], t.peers, t.tasks, as_of)
+    return store.added(P.REQUESTS, before)
+
+
+def publish_autotests(spark: SparkSession, folder: str, target: str, requests: str = "autotest_commands") -> DataFrame:
+    """Applies a table of autotest requests to the stored tables in the folder
+    ``target``; returns the requests judged in this run, with reasons."""
+    store = _store(spark, folder, target)
+    before = store.latest()
+    P.publish_autotests(store, _t(spark, folder)[requests])
+    return store.added(P.REQUESTS, before)
+
+
+def publish_review_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Three runs on the stored tables in ``target`` (by default a new folder):
+    reviews, autotests, and the reviews once more, which changes nothing. Returns the
+    checks that gained rows since the store was begun."""
+    target = target or work_dir(spark, "published")
+    publish_reviews(spark, folder, target, "mixed_commands")
+    publish_autotests(spark, folder, target)
+    publish_reviews(spark, folder, target, "mixed_commands")
+    return P.changed_checks(P.school_store(spark, target), since=1)
+
+
 def _gate(spark: SparkSession, folder: str, require_success: bool) -> DataFrame:
     t = _t(spark, folder)
     root = work_dir(spark, "validate_xp")
@@ -444,6 +517,16 @@ def campus_visits(spark: SparkSession, folder: str) -> DataFrame:
     return A.campus_visits(_t(spark, folder).time_tracking)
 
 
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's busiest moment on campus and how many visits were under way."""
+    return A.peak_occupancy(_t(spark, folder).time_tracking)
+
+
+def recommended_reviewer_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the school trusts each peer as a reviewer, by recommendations."""
+    return A.recommended_reviewer_rank(_t(spark, folder).recommendations)
+
+
 def campus_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and time on campus per peer and month."""
     return A.campus_hours(_t(spark, folder).time_tracking)

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.columns import DAY_US, HOUR_US, block_of, month_label
-from ..operators.graph import connected_components
+from ..functions.columns import DAY_US, HOUR_US, MINUTE_US, block_of, month_label
+from ..operators.graph import connected_components, link_scores
 from ..operators.sequence import with_next_row
 from ..sources.schema import DOOR_IN, DOOR_OUT, RESULT_STATES
 from .reports import task_depth
@@ -211,6 +211,43 @@ def campus_visits(time_tracking: DataFrame) -> DataFrame:
                           exit_time.alias("exit_time"), duration.alias("duration_us"))
 
 
+def peak_occupancy(time_tracking: DataFrame) -> DataFrame:
+    """Per date, the most visits under way at one moment and when that was first
+    reached. Visits of a day or longer are forgotten exits and do not count.
+
+    A visit is under way up to, but not at, its exit; one past midnight is split
+    into its two dates. Entries and exits are swept in order of time, minute by
+    minute: a minute's own peak needs only its events, and where it starts from is the
+    sum of the minutes before, one row each.
+    """
+    visits = campus_visits(time_tracking).where((F.col("duration_us") > 0) & (F.col("duration_us") < DAY_US))
+    step = lambda date, time, change: F.struct(F.col(date).alias("date"), time.alias("time"), F.lit(change).alias("change"))
+    overnight = F.when((F.col("exit_date") > F.col("entry_date")) & (F.col("exit_time") > 0), F.array(
+        step("exit_date", F.lit(0).cast("long"), 1), step("exit_date", F.col("exit_time"), -1)))
+    within = F.when(F.col("exit_date") == F.col("entry_date"), F.array(step("exit_date", F.col("exit_time"), -1)))
+    nothing = F.array().cast("array<struct<date:date,time:bigint,change:int>>")
+    steps = visits.select(F.explode(F.concat(F.array(step("entry_date", F.col("entry_time"), 1)),
+                                             F.coalesce(overnight, within, nothing))).alias("step")).select("step.*")
+    moments = (steps.groupBy("date", "time").agg(F.sum("change").alias("change"))
+                    .withColumn("minute", F.expr(f"time div {MINUTE_US}")))
+    inside = moments.withColumn("level", F.sum("change").over(Window.partitionBy("date", "minute").orderBy("time")))
+    # The greatest level and, among equals, the earliest time.
+    minutes = inside.groupBy("date", "minute").agg(
+        F.sum("change").alias("change"), F.max(F.struct("level", (-F.col("time")).alias("before"))).alias("top"))
+    earlier = Window.partitionBy("date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = minutes.select("date", F.struct((F.col("top.level") + F.coalesce(F.sum("change").over(earlier), F.lit(0))).alias("visits"), "top.before").alias("peak"))
+    return peaks.groupBy("date").agg(F.max("peak").alias("peak")).select(
+        "date", F.col("peak.visits").cast("long").alias("visits"), (-F.col("peak.before")).alias("first_time"))
+
+
+def recommended_reviewer_rank(recommendations: DataFrame) -> DataFrame:
+    """How much each peer is trusted as a reviewer: a recommendation weighs more if
+    it comes from someone well recommended, and less if they recommend many. Scores
+    sum to 1; everyone who recommends or is recommended has one."""
+    links = recommendations.select(F.col("peer").alias("a"), F.col("recommended_peer").alias("b"))
+    return link_scores(links).select(F.col("node").alias("peer"), "score")
+
+
 def campus_hours(time_tracking: DataFrame) -> DataFrame:
     """Per peer and month of the entry date: visits, visits with an exit and
     the total time of those visits (microseconds, 0 when none closed)."""

@@ -38,6 +38,8 @@ SCHOOL_TABLES: dict[str, T.StructType] = {
 COMMAND_TABLES: dict[str, T.StructType] = {
     "review_commands": _struct(("seq", L, False), ("checked", S, False), ("checker", S, False),
                                ("task", S, False), ("status", S, False), ("time", L, False)),
+    "mixed_commands": _struct(("seq", L, False), ("checked", S, False), ("checker", S, False),
+                              ("task", S, False), ("status", S, False), ("time", L, False)),
     "autotest_commands": _struct(("seq", L, False), ("checked", S, False), ("task", S, False),
                                  ("status", S, False), ("time", L, False)),
 }

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .schema import ALL_TABLES, SCHOOL_TABLES, conform
 
 
+@lru_cache(maxsize=4096)
+def _stored_columns(spark: SparkSession, path: str) -> set[str]:
+    """The columns that the files hold, looked up once in a session."""
+    return set(spark.read.parquet(path).columns)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with its declared schema.
 
@@ -18,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan.
     """
     schema, path = ALL_TABLES[name], f"{folder.rstrip('/')}/{name}.parquet"
-    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+    missing = sorted(set(schema.fieldNames()) - _stored_columns(spark, path))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     return conform(spark.read.schema(schema).parquet(path), schema)

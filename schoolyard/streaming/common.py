@@ -1,10 +1,10 @@
 """Pieces shared by the streaming jobs.
 
-Sinks are ``foreachBatch`` functions writing snapshot tables whose versions
-are tagged with the micro-batch id. A batch whose id is already among a
-table's tags was committed before (a replay after a restart) and is skipped,
-so every table is written exactly once per batch. State that must survive a
-restart lives in the streaming checkpoint (aggregation state, source
+Sinks are ``foreachBatch`` functions that write logs of changes (``log``) or, where
+a whole table is replaced, snapshot tables tagged with the micro-batch id. A
+batch that a table holds already was committed before (a replay after a restart)
+and is skipped, so every table is written exactly once per batch. State that must
+survive a restart lives in the streaming checkpoint (aggregation state, source
 offsets) and in the committed tables.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import fs
 from ..sources.snapshots import SnapshotTable
+from .log import BatchLog
 
 
 def parquet_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,30 +31,11 @@ def refuse_new_checkpoint(sink, checkpoint: str) -> None:
     Batches are known by their number, and a new checkpoint numbers them from 0
     again: the sink would take its first batches for replays and drop them.
     """
-    tables = [table for table in vars(sink).values() if isinstance(table, SnapshotTable)]
-    if any(table.tags() for table in tables) and not fs.exists(tables[0].spark, f"{checkpoint}/offsets"):
+    tables = [table for table in vars(sink).values() if isinstance(table, (SnapshotTable, BatchLog))]
+    if any(table.batches() if isinstance(table, BatchLog) else table.tags() for table in tables) and not fs.exists(tables[0].spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{checkpoint} is new, but the stream's tables hold earlier batches; use the old checkpoint or new tables")
 
 
-def is_applied(table: SnapshotTable, batch_id: int) -> bool:
-    return str(batch_id) in table.tags()
-
-
-def upsert(table: SnapshotTable, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` (each update row
-    carries the key's full current value) and commit under ``batch_id``."""
-    if is_applied(table, batch_id):
-        return
-    kept = table.read().join(updates.select(*keys), keys, "left_anti")
-    table.replace(kept.unionByName(updates.select(*table.schema.fieldNames())), tag=str(batch_id))
-
-
-def append_once(table: SnapshotTable, rows: DataFrame, batch_id: int) -> None:
-    """Append ``rows`` under ``batch_id`` unless that batch was committed."""
-    if not is_applied(table, batch_id):
-        table.append(rows, tag=str(batch_id))
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to drain its source; re-raise its
     failure if it had one."""

@@ -6,8 +6,8 @@
   reason, to ``quarantine``.
 - Autotest commands skip any ``seq`` already judged (replays), are judged
   by the batch rules, and are numbered by ``seq`` rank after the largest
-  autotest id; outcomes go to ``outcomes`` and accepted rows to
-  ``autotests``.
+  autotest id. Verdicts go to ``judged``, ids to ``numbers``: those of the new
+  commands and, if some came late, of the commands behind them.
 
 Each table is written once per micro-batch id.
 """
@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..operators.ids import max_id
-from ..operators.workflow import added_autotests, judge_autotests, number_autotests
+from ..operators.ids import assign_dense_ids, max_id
+from ..operators.workflow import AUTOTEST_COLUMNS, added_autotests, judge_autotests
 from ..operators.xp_gate import GATE_COLUMNS, check_evidence, judge_awards
 from ..sources.schema import COMMAND_TABLES, SCHOOL_TABLES
 from ..sources.snapshots import SnapshotTable
-from .common import append_once, parquet_stream, refuse_new_checkpoint
+from .common import parquet_stream, refuse_new_checkpoint
+from .log import BatchLog
 
 JUDGED_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("check_id", T.LongType()),
@@ -39,13 +40,13 @@ class XpGateSink:
         self.evidence = SnapshotTable(spark, f"{root}/evidence", frame.schema)
         if self.evidence.latest() == 0:
             self.evidence.replace(frame)
-        self.awards = SnapshotTable(spark, f"{root}/awards", SCHOOL_TABLES["xp"])
-        self.quarantine = SnapshotTable(spark, f"{root}/quarantine", JUDGED_SCHEMA)
+        self.awards = BatchLog(spark, f"{root}/awards", SCHOOL_TABLES["xp"])
+        self.quarantine = BatchLog(spark, f"{root}/quarantine", JUDGED_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         judged = judge_awards(batch, self.evidence.read())
-        append_once(self.awards, judged.where("accepted").select("id", "check_id", "xp_amount"), batch_id)
-        append_once(self.quarantine, judged.where(~F.col("accepted")), batch_id)
+        self.awards.append(judged.where("accepted").select("id", "check_id", "xp_amount"), batch_id)
+        self.quarantine.append(judged.where(~F.col("accepted")), batch_id)
 
     def judged(self) -> DataFrame:
         """Union of accepted and quarantined awards."""
@@ -68,37 +69,42 @@ JUDGED_COMMAND_SCHEMA = T.StructType([
     T.StructField("time", T.LongType()), T.StructField("check_id", T.LongType()),
     T.StructField("reason", T.StringType()),
 ])
-OUTCOME_SCHEMA = T.StructType(JUDGED_COMMAND_SCHEMA.fields[:6] + [T.StructField("verter_id", T.LongType()),
-                                                                 JUDGED_COMMAND_SCHEMA.fields[6]])
+NUMBER_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("verter_id", T.LongType())])
 
 
 class AutotestSink:
     """Commands are judged once, when their ``seq`` is first seen; a
-    command's verdict depends only on the static tables. Ids are given at
-    publication by rank of ``seq`` among all accepted commands, after the
-    largest static autotest id, so the published outcomes and autotest rows
-    do not depend on the order in which commands arrived."""
+    command's verdict depends only on the static tables. Ids are given by rank of
+    ``seq`` among all accepted commands, after the largest static autotest id. New
+    commands are appended with their ids; one that comes late moves up the ids
+    behind it, and only these are written again, so the outcomes do not depend on
+    the order in which commands arrived."""
 
     def __init__(self, spark: SparkSession, root: str, checks: DataFrame, p2p: DataFrame, verter: DataFrame):
         self.spark = spark
         self.checks, self.p2p = checks, p2p
         self.base_id = max_id(verter)
-        self.judged = SnapshotTable(spark, f"{root}/judged", JUDGED_COMMAND_SCHEMA)
-        self.outcomes = SnapshotTable(spark, f"{root}/outcomes", OUTCOME_SCHEMA)
-        self.autotests = SnapshotTable(spark, f"{root}/autotests", SCHOOL_TABLES["verter"])
+        self.judged = BatchLog(spark, f"{root}/judged", JUDGED_COMMAND_SCHEMA, ["seq"])
+        self.numbers = BatchLog(spark, f"{root}/numbers", NUMBER_SCHEMA, ["seq"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
-        if tag not in self.judged.tags():
+        if not self.judged.has(batch_id):
             fresh = batch.dropDuplicates(["seq"]).join(self.judged.read().select("seq"), "seq", "left_anti")
-            self.judged.append(judge_autotests(fresh, self.checks, self.p2p), tag=tag)
-        if tag not in self.outcomes.tags():
-            self.outcomes.replace(number_autotests(self.judged.read(), self.base_id), tag=tag)
-        if tag not in self.autotests.tags():
-            self.autotests.replace(added_autotests(self.outcomes.read()), tag=tag)
+            self.judged.append(judge_autotests(fresh, self.checks, self.p2p), batch_id)
+        if not self.numbers.has(batch_id):
+            accepted, numbered = self.judged.read().where(F.col("reason").isNull()).select("seq"), self.numbers.read()
+            lowest = accepted.join(numbered, "seq", "left_anti").agg(F.min("seq")).first()[0]
+            behind = accepted.where(F.col("seq") >= F.lit(lowest))
+            before = numbered.where(F.col("seq") < F.lit(lowest)).count()
+            self.numbers.append(assign_dense_ids(behind, ["seq"], self.base_id + before, "verter_id"), batch_id)
 
     def results(self) -> DataFrame:
-        return self.outcomes.read()
+        """One outcome row for each command so far."""
+        return self.judged.read().join(self.numbers.read(), "seq", "left").select(*AUTOTEST_COLUMNS)
+
+    def autotests(self) -> DataFrame:
+        """The new autotest rows so far."""
+        return added_autotests(self.results())
 
 
 def start_autotest_stream(spark: SparkSession, source: str, sink: AutotestSink, checkpoint: str,

@@ -3,11 +3,11 @@
 The stream is joined to the static checks table for the reviewed peer and
 aggregated per (reviewer, reviewed peer) in Structured Streaming state:
 Start count, lowest review id and the state of that lowest row. Every
-micro-batch upserts the changed pairs into a pair table and republishes the
-ledger from the opening ledger and all pair aggregates with the batch rule
-of ``operators.ledger``. Because the published ledger is a function of the
-lifetime aggregates, it does not depend on how the log was cut into batches
-or on late rows (there is no watermark; pair state is kept for ever).
+micro-batch publishes the pairs that it changed, however many there are
+already. The ledger is read as the opening one with the newest row of each pair
+applied by the batch rule of ``operators.ledger``. As a function of the lifetime
+aggregates it does not depend on how the log was cut into batches or on late
+rows (there is no watermark; pair state is kept for ever).
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ..operators.ids import max_id
 from ..operators.ledger import LEDGER_COLUMNS, PAIR, apply_pair_effects
 from ..sources.schema import SCHOOL_TABLES
-from ..sources.snapshots import SnapshotTable
-from .common import parquet_stream, refuse_new_checkpoint, upsert
+from .common import parquet_stream, refuse_new_checkpoint
+from .log import BatchLog
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("checking_peer", T.StringType()), T.StructField("checked_peer", T.StringType()),
@@ -28,26 +28,23 @@ PAIR_SCHEMA = T.StructType([
 
 
 class LedgerStream:
-    """Tables of one ledger stream below ``root``: ``pairs`` (lifetime pair
-    aggregates) and ``ledger`` (the published ledger)."""
+    """The ledger of one stream: the opening one and, below ``root``, the log of
+    changed pairs with their lifetime aggregates."""
 
     def __init__(self, spark: SparkSession, root: str, opening_ledger: DataFrame):
         self.spark = spark
         self.opening = opening_ledger
         # The opening ledger is fixed for the stream's life.
         self.base_id = max_id(opening_ledger)
-        self.pairs = SnapshotTable(spark, f"{root}/pairs", PAIR_SCHEMA)
-        self.ledger = SnapshotTable(spark, f"{root}/ledger", SCHOOL_TABLES["transferred_points"])
+        self.pairs = BatchLog(spark, f"{root}/pairs", PAIR_SCHEMA, PAIR)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: idempotent per batch id."""
-        upsert(self.pairs, updates, PAIR, batch_id)
-        if str(batch_id) not in self.ledger.tags():
-            published = apply_pair_effects(self.opening, self.pairs.read(), self.base_id).select(*LEDGER_COLUMNS)
-            self.ledger.replace(published, tag=str(batch_id))
+        self.pairs.append(updates, batch_id)
 
     def current(self) -> DataFrame:
-        return self.ledger.read()
+        """The ledger after the last batch."""
+        return apply_pair_effects(self.opening, self.pairs.read(), self.base_id).select(*LEDGER_COLUMNS)
 
 
 def start_ledger_stream(spark: SparkSession, p2p_source: str, checks: DataFrame, sink: LedgerStream,

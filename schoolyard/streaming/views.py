@@ -3,8 +3,8 @@
 - presence: each peer's latest valid door event by (date, time, id) and
   whether it was an entry. The streaming state keeps one maximum per peer.
 - top tasks per day: per (date, task) check counts kept in streaming state;
-  each micro-batch upserts the changed counts and recomputes the top tasks
-  of the days it touched, so a late check updates its own day.
+  each micro-batch writes the changed counts and the top tasks of the days it
+  touched, so a late check updates its own day.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..sources.schema import DOOR_IN, DOOR_OUT, SCHOOL_TABLES
-from ..sources.snapshots import SnapshotTable
-from .common import parquet_stream, refuse_new_checkpoint, upsert
+from .common import parquet_stream, refuse_new_checkpoint
+from .log import BatchLog
 
 PRESENCE_SCHEMA = T.StructType([
     T.StructField("peer", T.StringType()), T.StructField("last_date", T.DateType()),
@@ -23,10 +23,10 @@ PRESENCE_SCHEMA = T.StructType([
 
 class PresenceSink:
     def __init__(self, spark: SparkSession, root: str):
-        self.table = SnapshotTable(spark, f"{root}/presence", PRESENCE_SCHEMA)
+        self.table = BatchLog(spark, f"{root}/presence", PRESENCE_SCHEMA, ["peer"])
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        upsert(self.table, updates, ["peer"], batch_id)
+        self.table.append(updates, batch_id)
 
     def current(self) -> DataFrame:
         return self.table.read()
@@ -52,20 +52,17 @@ COUNT_SCHEMA = T.StructType([
 
 class TopTaskSink:
     def __init__(self, spark: SparkSession, root: str):
-        self.counts = SnapshotTable(spark, f"{root}/counts", COUNT_SCHEMA)
-        self.top = SnapshotTable(spark, f"{root}/top", COUNT_SCHEMA)
+        self.counts = BatchLog(spark, f"{root}/counts", COUNT_SCHEMA, ["date", "task"])
+        self.top = BatchLog(spark, f"{root}/top", COUNT_SCHEMA, ["date"])
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        upsert(self.counts, updates, ["date", "task"], batch_id)
-        if str(batch_id) not in self.top.tags():
-            # Only the days this batch touched are recomputed; the top rows of
-            # every other day are carried over as they are.
+        self.counts.append(updates, batch_id)
+        if not self.top.has(batch_id):
+            # Only the days this batch touched are recomputed and written.
             days = updates.select("date").distinct()
             counts = self.counts.read().join(days, "date", "left_semi")
             best = counts.withColumn("_top", F.max("amount").over(Window.partitionBy("date")))
-            fresh = best.where(F.col("amount") == F.col("_top")).drop("_top")
-            kept = self.top.read().join(days, "date", "left_anti")
-            self.top.replace(kept.unionByName(fresh), tag=str(batch_id))
+            self.top.append(best.where(F.col("amount") == F.col("_top")).drop("_top"), batch_id)
 
     def current(self) -> DataFrame:
         return self.top.read()

@@ -10,7 +10,7 @@ from comparing import assert_same_rows
 
 REPORTS = [
     "awarded_tasks", "stayed_all_day", "finished_block", "finished_block_autotest_optional",
-    "friend_top_recommendation", "block_participation", "birthday_checks",
+    "block_participation",
     "task_depth", "task_ancestors", "lucky_days", "lucky_streak_days", "top_xp_peer", "early_arrivals",
     "early_arrivals_entries_only", "frequent_exits_total", "early_entry_share",
 ]

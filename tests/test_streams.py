@@ -72,4 +72,40 @@ def test_sinks_skip_a_batch_delivered_twice(spark, sf001):
     tests(commands, 0)
     tests(commands, 1)   # the same commands again under a new batch id: every seq is a replay
     assert sorted(tests.results().collect()) == first
-    assert tests.autotests.read().count() == tests.results().where("reason IS NULL").count()
+    assert tests.autotests().count() == tests.results().where("reason IS NULL").count()
+
+
+def test_late_autotest_commands_renumber_only_what_follows(spark, sf001):
+    from schoolyard.operators.workflow import add_autotests
+    from schoolyard.streaming.gates import AutotestSink
+
+    t = Tables(spark, sf001)
+    tests = AutotestSink(spark, work_dir(spark, "late_autotests"), t.checks, t.p2p, t.verter)
+    commands = t.autotest_commands.dropDuplicates(["seq"])
+    cuts = [commands.where("seq <= 100"), commands.where("seq > 100 AND seq <= 150"), commands.where("seq > 160"), commands.where("seq > 150 AND seq <= 160")]
+    for number, batch in enumerate(cuts):
+        tests(batch, number)
+    whole = add_autotests(commands, t.checks, t.p2p, t.verter)
+    assert sorted(map(str, tests.results().collect())) == sorted(map(str, whole.collect()))
+    # The second batch, in order, wrote its own ids alone.
+    lowest = {row["batch"]: row["seq"] for row in tests.numbers._current().groupBy("batch").agg(F.min("seq").alias("seq")).collect()}
+    assert lowest[0] <= 100 < lowest[1]
+
+
+def test_log_keeps_the_newest_rows_and_writes_each_batch_once(spark):
+    from schoolyard.streaming.log import BatchLog
+
+    make = lambda *rows: spark.createDataFrame(rows, "day int, task string")
+    log = BatchLog(spark, work_dir(spark, "log"), make((1, "a")).schema, ["day"])
+    assert log.read().count() == 0
+    log.append(make((1, "a"), (1, "b"), (2, "c")), 0)
+    log.append(make((1, "d")), 1)
+    log.append(make((9, "never written")), 1)
+    now = [(1, "d"), (2, "c")]
+    assert sorted(map(tuple, log.read().collect())) == now
+    log.compact()
+    log.compact()
+    assert sorted(map(tuple, log.read().collect())) == now and log.batches() == [0, 1]
+    log.append(make((2, "e"), (3, "f")), 2)
+    assert sorted(map(tuple, log.read().collect())) == [(1, "d"), (2, "e"), (3, "f")]
+    assert BatchLog(spark, log.root, log.schema).has(2)
