@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ from .pieces import SPLIT_PATTERN, StepwiseMemory, groups
 
 #: Stands for the rank of a pair that is never joined; above all ranks.
 NO_RANK = 1 << 40
+#: From this length on, words are merged with a heap, which is slower for short ones.
+LONG = 200
 #: Matches of the split pattern whose ids are remembered.
 MATCHES = 200_000
 
@@ -44,6 +47,8 @@ class BytePairCodec:
         ranks = self.ranks
         if word in ranks:
             return [ranks[word]]
+        if len(word) > LONG:
+            return self._merge_long(word)
         parts = [word[i:i + 1] for i in range(len(word))]
         pairs = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
         while pairs and (least := min(pairs)) != NO_RANK:
@@ -56,6 +61,26 @@ class BytePairCodec:
                 pairs[at] = ranks.get(parts[at] + parts[at + 1], NO_RANK)
         return [ranks[part] for part in parts]
 
+    def _merge_long(self, word: bytes) -> list[int]:
+        """As ``merge``, in time that hardly grows faster than the word: a heap gives
+        the next pair, leftmost first, and parts link to their neighbours."""
+        ranks, n = self.ranks, len(word)
+        ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # by the place where a part starts
+        waiting = [(rank, at, at + 2) for at in range(n - 1) if (rank := ranks.get(word[at:at + 2])) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            _, at, end = heapq.heappop(waiting)
+            middle = ends[at]
+            if not middle or middle >= end or ends[middle] != end:
+                continue  # one of the two parts has been joined to another
+            ends[at], ends[middle] = end, 0
+            if end < n:
+                before[end] = at
+            for start, stop in ((before[at], end), (at, ends[end] if end < n else 0)):
+                if start >= 0 and stop and (rank := ranks.get(word[start:stop])) is not None:
+                    heapq.heappush(waiting, (rank, start, stop))
+        return [ranks[word[at:end]] for at, end in enumerate(ends) if end]
+
     def _encode_match(self, word: str) -> bytes:
         return b"".join([b"%d " % rank for rank in self.merge(word.encode())])
 

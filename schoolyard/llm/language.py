@@ -142,10 +142,12 @@ def train_network(docs: DataFrame, sample: int = 3000, crops: int = 4) -> ByteNe
     counts = known.groupBy(F.col("lang").alias("language")).agg(F.count(F.lit(1)).alias("n"))
     drawn = lambda *salt: F.shiftrightunsigned(F.xxhash64("doc_id", *map(F.lit, salt)), 11) / F.lit(float(1 << 53))
     places = F.array(*(F.substring("text", (F.floor(drawn("crop", k) * F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1).cast("int"), F.lit(WINDOW)) for k in range(crops)))
-    rows = (known.select("doc_id", "lang", places.alias("crops"))
-                 .join(counts, F.col("lang") == F.col("language"))
-                 .orderBy(-F.log(drawn("race") + 1e-18) * F.col("n"), "doc_id").limit(sample)
-                 .select("lang", "crops").collect())
+    # The documents are drawn by their ids, so only their texts are fetched.
+    chosen = (known.select("doc_id", "lang").join(counts, F.col("lang") == F.col("language"))
+                   .select(F.col("doc_id").alias("chosen"), (-F.log(drawn("race") + 1e-18) * F.col("n")).alias("race"))
+                   .orderBy("race", "chosen").limit(sample).distinct())
+    rows = (known.select("doc_id", "lang", places.alias("crops")).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
+                 .orderBy("race", "doc_id", "lang", "crops").limit(sample).select("lang", "crops").collect())
     if not rows:
         return None
     network, draw = ByteNetwork(sorted({row["lang"] for row in rows})), np.random.default_rng(1)

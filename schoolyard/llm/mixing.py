@@ -125,7 +125,7 @@ def mix(docs: DataFrame, curves: Sequence[Curve] = CURVES, share: float = 1.5, m
             .withColumn("places", F.slice("places", F.lit(1), F.coalesce(F.round(F.try_divide("taken", "size")).cast("int"), F.lit(0))))
             .where(F.size("places") > 0)
             .groupBy(F.col("doc_id").alias("planned")).agg(F.max("places").alias("places")))
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("planned")))
-                .select(*(docs[name] for name in docs.columns), F.explode("places").alias("place in training"))
-                .repartitionByRange("place in training").sortWithinPartitions("place in training")
-                .drop("place in training"))
+    # As one struct, the columns of ``docs`` may have any names.
+    return (docs.select(F.struct("*").alias("row")).join(plan, F.col("row.doc_id").cast("long").eqNullSafe(F.col("planned")))
+                .select("row", F.explode("places").alias("place"))
+                .repartitionByRange("place").sortWithinPartitions("place").select("row.*"))

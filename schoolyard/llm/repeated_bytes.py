@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .repeats import covered, mixed, repeated_windows
+from .repeats import covered, mixed, with_repeats
 
 #: Bytes in a window.
 WINDOW = 100
@@ -30,10 +30,10 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``n_spans`` counts the stretches taken out. Strings are judged on the texts
     as they came, may overlap, and never go on into the next document. A null text
     counts as empty. Rows without a doc_id keep all bytes and count against
-    none; repeated rows are judged alike. Cuts may part the bytes of a character.
+    none; repeated rows are judged alike, and of different texts with one doc_id
+    only one is judged. Cuts may part the bytes of a character.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ranges = repeated_windows(texts, byte_hashes, window, within=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,7 +46,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(n, pa.int64()) for n in zip(*counts)), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return with_repeats(texts, byte_hashes, window, within=True).mapInArrow(
         keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from .repeats import covered, repeated_windows
+from .repeats import covered, with_repeats
 
 #: Words in a window.
 WINDOW = 50
@@ -32,10 +32,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     Windows are judged on the texts as they came, so what is removed from one
     document still counts against later ones. A null text has no words. Rows
     without a doc_id keep all words and count against none; repeated rows are
-    judged alike.
+    judged alike, and of different texts with one doc_id only one is judged.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ranges = repeated_windows(texts, word_hashes, window, within=False)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return with_repeats(texts, word_hashes, window, within=False).mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept binary")
 
 

@@ -26,7 +26,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..operators.lineage import materialise
 
@@ -242,8 +242,8 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
         return place > first_place if within else F.col("doc_id") > first_place["doc_id"]
 
     found = _find_blocks(docs.where(F.col("doc_id").isNotNull()), tokenise, window)
-    often = found.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("near")
-    left = materialise(found.join(often, "near", "left_semi"))
+    # A window, not a join, so that texts are searched and blocks shuffled once.
+    left = materialise(found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("near"))).where("n > 1").drop("n"))
     ranges = []
     # All uses of ``left`` and ``earliest`` below read the same columns, and no semi-join
     # slips below another join, so Spark shuffles each once.
@@ -259,6 +259,23 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
         F.struct(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")).alias("ranges"))
 
 
+def with_repeats(docs: DataFrame, tokenise: Tokenise, window: int, within: bool) -> DataFrame:
+    """``docs`` (doc_id, text) with the ``ranges`` of ``repeated_windows``.
+
+    Where different texts share a doc_id, the one with the smallest hash takes part;
+    the others have no ranges and count against none.
+    """
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_id"))
+    first = named.groupBy("doc_id").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first != last").select("doc_id", "first")
+    if first.isEmpty():
+        return docs.join(repeated_windows(docs, tokenise, window, within), "doc_id", "left").select("doc_id", "text", "ranges")
+    judged = docs.join(first, "doc_id", "left").withColumn("left out", F.coalesce(F.xxhash64("text") != F.col("first"), F.lit(False)))
+    judged = materialise(judged.select("doc_id", "text", "left out"))
+    part = judged.where(~F.col("left out")).select("doc_id", "text")
+    found = part.join(repeated_windows(part, tokenise, window, within), "doc_id", "left").select("doc_id", "text", "ranges")
+    return found.unionByName(judged.where("`left out`").select("doc_id", "text"), allowMissingColumns=True)
+
+
 def covered(n_tokens: int, ranges: pa.Scalar, window: int) -> np.ndarray:
     """Which tokens lie in the windows of ``ranges``."""
     steps = np.zeros(n_tokens + 1, np.int64)

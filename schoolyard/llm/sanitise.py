@@ -142,10 +142,22 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
     may. A word counts as disclosing if it stands beside the entity in at least
     ``least_contexts`` different surroundings, so copies of one passage prove
     nothing. It is then marked wherever it stands, also far from the entity and
-    in texts without it. A null text counts as empty and has no spans.
+    in texts without it. A null text counts as empty and has no spans. Rows that
+    repeat a doc_id and text are one document, so loading a table twice changes
+    nothing.
     """
-    df = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    df = df.withColumn("has digits", F.col("text").rlike("[0-9]")).withColumn("text_id", F.xxhash64("text"))
+    df = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
+    if df.groupBy("doc_id", "text_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        return _find(df, generalise_at, remove_at, least_contexts)
+    found = _find(df.dropDuplicates(["doc_id", "text_id"]), generalise_at, remove_at, least_contexts)
+    found = found.withColumnsRenamed({"doc_id": "in_doc", "text_id": "in_text"})
+    return (df.select("doc_id", "text_id").join(found, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_id") == F.col("in_text")))
+              .select("doc_id", "text_id", "spans"))
+
+
+def _find(df: DataFrame, generalise_at: float, remove_at: float, least_contexts: int) -> DataFrame:
+    """As ``find_personal_data``, for rows that differ in doc_id or text."""
+    df = df.withColumn("has digits", F.col("text").rlike("[0-9]"))
     for kind in range(len(KINDS)):
         df = _matches(df, kind)
     df = df.withColumn("spans", F.concat(*(F.col(kind.name) for kind in KINDS)))
@@ -158,7 +170,7 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
     entities = df.select("doc_id", "text_id", F.explode("spans").alias("span")).select(
         "doc_id", "text_id", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).distinct()
     of_entities = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    n = F.lit(float(max(2, docs.count())))
+    n = F.lit(float(max(2, df.count())))
     both = (neighbours.groupBy("entity", "word").agg(F.count_distinct("context").alias("n_contexts"),
                                                      F.count_distinct("doc_id", "text_id").alias("n_both"))
                       .where(F.col("n_contexts") >= least_contexts))
@@ -198,15 +210,17 @@ def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
     """``docs`` with personal data masked and disclosing words generalised or
     removed. Where spans overlap, the first is marked and the rest taken out.
     Rows, their other columns and null texts stay as they are."""
-    found = (find_personal_data(docs, **thresholds).where(F.size("spans") > 0)
+    found = (find_personal_data(docs.select("doc_id", "text"), **thresholds).where(F.size("spans") > 0)
              .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"))
              .agg(F.first("spans").alias("found spans")))
+    text = F.col("row.text")
     order = F.sort_array(F.transform("found spans", lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["mark"].alias("mark"))))
     masked = F.aggregate(order, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), lambda state, span: F.struct(
         F.greatest(state["at"], span["end"]).alias("at"),
         F.when(span["start"] < state["at"], state["done"]).otherwise(F.concat(
-            state["done"], F.substring("text", state["at"] + 1, span["start"] - state["at"]), span["mark"])).alias("done")),
-        lambda state: F.concat(state["done"], F.substring("text", state["at"] + 1, F.length("text"))))
-    joined = docs.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text")), "left")
-    return joined.select(*(F.when(F.col("found spans").isNull(), docs["text"]).otherwise(masked).alias("text") if name == "text" else docs[name]
-                           for name in docs.columns))
+            state["done"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), span["mark"])).alias("done")),
+        lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    # As one struct, the columns of ``docs`` may have any names.
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(found, F.col("row.doc_id").cast("long").eqNullSafe(F.col("in_doc")) & (F.xxhash64(text) == F.col("in_text")), "left")
+    return joined.select(F.when(F.col("found spans").isNull(), F.col("row")).otherwise(F.col("row").withField("text", masked)).alias("row")).select("row.*")

@@ -44,3 +44,23 @@ def test_odd_and_empty_tables(spark, tmp_path):
     for name, docs in (("odd", odd), ("empty", odd.where("false"))):
         docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         assert corpus_pipeline.run(spark, f"{tmp_path}/{name}").columns == ["doc_id", "ids"]
+
+
+def test_any_extra_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+    docs = spark.createDataFrame([(i, f"some words number {i} by a{i}@example.org " + "more " * i, "en", "s", None) for i in range(12)], SCHEMA)
+    names = ["rejected", "gone", "copy", "in_doc", "in_text", "places", "place", "planned", "row", "n", "chosen", "number", "a.dot", "found spans"]
+    odd = docs.withColumns({name: F.lit(name) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, odd, str(tmp_path))
+        assert found.columns == odd.columns, name
+        assert all(row[-1] == "found spans" and row[-2] == "a.dot" for row in found.collect())
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    rows = [(1, "123 456", None), (1, "clean words here", None), (2, "other words there", None), (2, "other words there", None), (3, "clean words here", None)]
+    docs = spark.createDataFrame([(i, text, lang, None, None) for i, text, lang in rows], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted((row["doc_id"], row["text"][:5]) for row in kept.collect()) == [(1, "clean"), (2, "other"), (2, "other"), (3, "clean")]
+    alone = corpus_pipeline.keep_one_of_near_duplicates(spark, kept, str(tmp_path))
+    assert sorted((row["doc_id"], row["text"][:5]) for row in alone.collect()) == [(1, "clean"), (2, "other")]

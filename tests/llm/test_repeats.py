@@ -61,6 +61,15 @@ def test_removed_words_equal_plain_search(spark):
     assert n_removed > 5000
 
 
+def test_texts_that_share_an_id(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = table(spark, [passage, passage + " new", "short", passage]).withColumn("doc_id", F.expr("if(doc_id < 3, 1, 2)"))
+    for report in (repeated_words.removal_report, repeated_bytes.removal_report):
+        rows = report(docs).collect()
+        assert sorted(row["doc_id"] for row in rows) == [1, 1, 1, 2]
+        assert sum(row["n_removed"] for row in rows if row["doc_id"] == 1) == 0
+
+
 def test_removed_bytes_equal_plain_search(spark):
     texts = _texts(list("abcdefghij ü"), "", 4, 100)
     found = by_id(repeated_bytes.removal_report(table(spark, texts).repartition(5)))

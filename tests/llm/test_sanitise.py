@@ -65,6 +65,15 @@ def test_disclosing_words(spark):
     assert general[3]["text"] == "message number 3 from [TERM] <[EMAIL]> about topic 3"
 
 
+def test_repeated_rows_change_nothing(spark):
+    texts = [f"message {i} from Zaphrodel <zaph@example.org> about {i}" for i in range(6)] + [f"message {i} from nobody" for i in range(60)]
+    docs = table(spark, texts)
+    once = {row["doc_id"]: row["text"] for row in sanitise.sanitise(docs).collect()}
+    often = sanitise.sanitise(docs.union(docs).union(docs).union(docs)).collect()
+    assert "Zaphrodel" not in once[2] and len(often) == 4 * len(texts)
+    assert all(row["text"] == once[row["doc_id"]] for row in often)
+
+
 def test_disclosing_words_far_from_the_entity(spark):
     """A disclosing word is marked wherever it stands, also in a text without
     the address; as part of an address it is no word of its own."""

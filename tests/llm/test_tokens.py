@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -46,6 +47,19 @@ def test_codec_equals_the_library(reference):
         assert codec.decode(ids).decode() == text
 
 
+def test_very_long_words(reference):
+    """Made-up words of one letter, of few letters and of many."""
+    draw, codec = random.Random(2), bpe.codec(RANKS)
+    for signs in ("a", "ab", "theingr", "äöé", "".join(map(chr, range(97, 123)))):
+        for n in (199, 201, 202, 3000):
+            word = "".join(draw.choices(signs, k=n))
+            assert codec.encode(word) == reference.encode_ordinary(word)
+    word = "".join(draw.choices("theingrosa", k=1_000_000)).encode()
+    begun = time.process_time()
+    assert codec.decode(codec.merge(word)) == word
+    assert time.process_time() - begun < 60
+
+
 def test_memory_limit_changes_nothing():
     codec = bpe.BytePairCodec(RANKS)
     codec.memory.limit = 3
