@@ -12,48 +12,66 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from schoolyard.llm import bpe, language, mixing, sanitise, simhash
 from schoolyard.llm.jobs import tokenizer_file
+from schoolyard.operators.ids import assign_dense_ids
+from schoolyard.operators.lineage import materialise
 from schoolyard.session import work_dir
 
 #: The least mean probability at which a language counts as recognised.
 LEAST_SCORE = 0.5
 
 
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose doc_id ``judge`` returns.
+
+    It sees doc_id, text and lang. Rows that share a doc_id get numbers of their own
+    for it, so each is judged by its text. Rows without an id stay, as no verdict can
+    name them. As one struct, the columns of ``docs`` may have any names.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    named = rows.where(F.col("doc_id").isNotNull())
+    if not named.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        named = materialise(assign_dense_ids(named, ["doc_id", "text", "lang"], id_col="number")).drop("doc_id").withColumnRenamed("number", "doc_id")
+        rows = named.unionByName(rows.where(F.col("doc_id").isNull()))
+    gone = judge(rows.select("doc_id", "text", "lang")).select(F.col("doc_id").alias("gone"))
+    return rows.join(gone, F.col("doc_id") == F.col("gone"), "left_anti").select("row.*")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those in no recognisable language.
 
-    The verdict is about the text, so rows that share an id and a text share it;
-    rows without an id stay, as no verdict can name them. Without labelled
-    documents to learn from, all with a letter stay.
+    Null texts have no letter; rows without an id stay. Without labelled documents
+    to learn from, all with a letter stay.
     """
-    network = language.train_network(docs)
-    if network is None:
-        return docs.where(F.col("doc_id").isNull() | F.col("text").rlike(r"\p{L}"))
-    judged = language.identify(docs, network)
-    rejected = (judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE))
-                      .select(F.col("doc_id").alias("rejected")))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    def unknown(rows: DataFrame) -> DataFrame:
+        network = language.train_network(rows)
+        if network is None:
+            return rows.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+        return language.identify(rows, network).where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE))
+
+    return _without(docs, unknown)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows without an id
-    stay, as no group can name them."""
-    copies = (simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-              .where("doc_id > component_id").select(F.col("doc_id").alias("copy")))
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    """Keep one document of each group, that with the smallest id. Repeated rows are
+    a group as well; rows without an id stay."""
+    return _without(docs, lambda rows: simhash.near_duplicates(rows, shingle_words=3, max_bits=2).where("doc_id > component_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data in the texts by marks. All rows stay, null texts too, and
+    repeated rows are masked as one."""
     return sanitise.sanitise(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in order of training, some of them repeated and some
-    left out, to give each source its share."""
+    left out, to give each source its share. Null sources are one source; texts
+    without words are never read."""
     return mixing.mix(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids) of every reading, in order of training."""
+    """(doc_id, ids) of every reading, in order of training; a null text has no ids."""
     return bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
