@@ -153,6 +153,11 @@ _COLUMNS = ["doc_id", "anchor", "farthest", "nearest", "near", "block"]
 _BLOCKS = ", ".join(f"{name} long not null" for name in _COLUMNS)
 
 
+#: Bits for each of a block's distances when they travel in one number with its anchor.
+_DISTANCE = 12
+_PACKED = ["doc_id", "span", "near", "block"]
+
+
 def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
     """Parts of ``tokens`` that together hold each window once."""
     for start in range(0, max(0, len(tokens) - window + 1), STRETCH):
@@ -160,7 +165,8 @@ def _stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarra
 
 
 def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
-    """The blocks of every text, in the columns ``_COLUMNS``."""
+    """The blocks of every text, in the columns ``_PACKED``. All of them are shuffled
+    and few are left then, so they are kept small."""
     def judge(parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         lengths = [len(tokens) for _, _, tokens in parts]
         first, last, near, block, anchor = blocks(np.concatenate([tokens for _, _, tokens in parts]), window, lengths)
@@ -168,8 +174,8 @@ def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
         part = np.searchsorted(ends, first, side="right")
         place = anchor + (np.array([start for _, start, _ in parts]) - (ends - lengths))[part]
         doc_ids = np.array([doc_id for doc_id, _, _ in parts])[part]
-        columns = doc_ids, place, anchor - first, anchor - last, near.view(np.int64), block.view(np.int64)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), _COLUMNS)
+        span = (place << _DISTANCE | anchor - first) << _DISTANCE | anchor - last
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (doc_ids, span, near.view(np.int64), block.view(np.int64)))), _PACKED)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[int, int, np.ndarray]] = []
@@ -185,7 +191,7 @@ def _find_blocks(docs: DataFrame, tokenise: Tokenise, window: int) -> DataFrame:
         if waiting:
             yield judge(waiting)
 
-    return docs.mapInArrow(find, _BLOCKS)
+    return docs.mapInArrow(find, ", ".join(f"{name} long not null" for name in _PACKED))
 
 
 def _split(docs: DataFrame, found: DataFrame, tokenise: Tokenise, window: int, most: int) -> DataFrame:
@@ -234,6 +240,8 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
     """
     if window < 2 * margin(window) + 2 * ROUNDS[-1]:
         raise ValueError("the window is too short to hold a symbol boundary for certain")
+    if window >= 1 << _DISTANCE:
+        raise ValueError("the window is too long for the distances of blocks")
 
     first, last = (F.col("anchor") - F.col("farthest")).alias("first"), (F.col("anchor") - F.col("nearest")).alias("last")
 
@@ -243,7 +251,10 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
 
     found = _find_blocks(docs.where(F.col("doc_id").isNotNull()), tokenise, window)
     # A window, not a join, so that texts are searched and blocks shuffled once.
-    left = materialise(found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("near"))).where("n > 1").drop("n"))
+    found = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("near"))).where("n > 1")
+    distance = lambda bits: F.shiftright("span", bits).bitwiseAND(F.lit((1 << _DISTANCE) - 1).cast("long"))
+    left = materialise(found.select("doc_id", F.shiftright("span", 2 * _DISTANCE).alias("anchor"), distance(_DISTANCE).alias("farthest"),
+                                    distance(0).alias("nearest"), "near", "block"))
     ranges = []
     # All uses of ``left`` and ``earliest`` below read the same columns, and no semi-join
     # slips below another join, so Spark shuffles each once.
