@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_root
 
@@ -13,3 +15,14 @@ def materialise(df: DataFrame) -> DataFrame:
     lost executor, start from the written rows."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nobody uses any more.
+
+    Spark does so when the driver's JVM collects a plan, which without this may be half
+    an hour later. Of use where ``materialise`` has cut off a large shuffle.
+    """
+    gc.collect()  # Python's references keep plans alive too
+    spark.range(1).count()  # and so does the last query of a thread
+    spark.sparkContext._jvm.System.gc()
