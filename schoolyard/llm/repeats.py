@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..operators.lineage import materialise
+from ..operators.lineage import materialise, release_shuffles
 
 #: The longest symbols that each round joins.
 ROUNDS = (2, 4)
@@ -255,6 +255,7 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
     distance = lambda bits: F.shiftright("span", bits).bitwiseAND(F.lit((1 << _DISTANCE) - 1).cast("long"))
     left = materialise(found.select("doc_id", F.shiftright("span", 2 * _DISTANCE).alias("anchor"), distance(_DISTANCE).alias("farthest"),
                                     distance(0).alias("nearest"), "near", "block"))
+    release_shuffles(docs.sparkSession)
     ranges = []
     # All uses of ``left`` and ``earliest`` below read the same columns, and no semi-join
     # slips below another join, so Spark shuffles each once.
