@@ -490,6 +490,12 @@ def peer_progress(spark: SparkSession, folder: str) -> DataFrame:
     return A.peer_progress(t.checks, t.xp, t.tasks)
 
 
+def next_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """The tasks that each peer can take on next."""
+    t = _t(spark, folder)
+    return A.next_tasks(t.peers, t.tasks, t.checks, t.xp)
+
+
 def reviewer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews started per reviewer and month."""
     t = _t(spark, folder)

@@ -258,6 +258,24 @@ def campus_hours(time_tracking: DataFrame) -> DataFrame:
         F.coalesce(F.sum("duration_us"), F.lit(0)).cast("long").alias("total_us"))
 
 
+def next_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
+    """The tasks each peer can take on next: not earned yet, and either without a
+    prerequisite or with an earned one. Any award earns a task.
+
+    Tasks below earned ones follow from the awards. Those without a prerequisite are
+    open to everyone; they are a few titles of the catalogue, added to each peer.
+    """
+    earned = (checks.join(xp.select(F.col("check_id").alias("id")), "id", "left_semi").select("peer", "task").distinct()
+                    .join(peers.select(F.col("nickname").alias("peer")), "peer", "left_semi"))
+    titles = tasks.where(F.col("title").isNotNull())
+    below = (earned.join(titles.select("title", "parent_task"), F.col("task") == F.col("parent_task"))
+                   .join(titles.select(F.col("title").alias("task")), "task", "left_semi").select("peer", F.col("title").alias("task")))
+    roots = [row["title"] for row in titles.where(F.col("parent_task").isNull()).select("title").distinct().collect()]
+    first = peers.where(F.col("nickname").isNotNull()).select(
+        F.col("nickname").alias("peer"), F.explode(F.array(*map(F.lit, roots)).cast("array<string>")).alias("task"))
+    return first.unionByName(below).distinct().join(earned, ["peer", "task"], "left_anti")
+
+
 def reviewer_leniency(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     """Per reviewer with results: results given, successes, the share of
     successes, and the share expected from the tasks reviewed (the mean,

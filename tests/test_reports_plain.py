@@ -45,3 +45,15 @@ def test_shares_of_birthday_reviews(spark, folder):
     share = lambda state: 100 * sum(state in found.get(name, set()) for name, _ in peers) // len(peers)
     expected = [(share("Success"), share("Failure"))] if any(found.values()) else []
     assert [tuple(row) for row in jobs.birthday_checks(spark, folder).collect()] == expected
+
+
+def test_next_tasks(spark, folder):
+    t = Tables(spark, folder)
+    awarded = {row["check_id"] for row in t.xp.collect()}
+    earned = {(row["peer"], row["task"]) for row in t.checks.collect() if row["id"] in awarded}
+    tasks = [(row["title"], row["parent_task"]) for row in t.tasks.collect() if row["title"] is not None]
+    titles = {title for title, _ in tasks}
+    expected = {(peer, title) for peer in {row["nickname"] for row in t.peers.collect()} - {None} for title, parent in tasks
+                if (peer, title) not in earned and (parent is None or parent in titles and (peer, parent) in earned)}
+    found = [tuple(row) for row in jobs.next_tasks(spark, folder).collect()]
+    assert len(found) == len(expected) > 0 and set(found) == expected
