@@ -27,6 +27,7 @@ from .plans import activity as A
 from .plans import approx as X
 from .plans import model as M
 from .plans import reports as R
+from .plans.retention import active_peer_model as _active_peer_model
 from .plans.report_functions import register_report_functions
 from .session import work_dir
 from .sources.csv import read_csv, write_csv
@@ -49,6 +50,7 @@ REVIEW_DAY = dt.date(2024, 9, 1)
 PARALLEL_WRITES = 4
 TRAIN_PERIOD = (dt.date(2022, 9, 1), dt.date(2024, 2, 29))
 SCORE_PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 8, 31))
+ACTIVITY_FROM, ACTIVITY_AS_OF = dt.date(2022, 9, 1), dt.date(2024, 6, 1)
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -255,6 +257,12 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.integrity_report(_t(spark, folder))
 
 
+def suggest_reference_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For misspelt peers and tasks, the one meant where only case or outer
+    spaces differ."""
+    return Q.suggest_reference_repairs(_t(spark, folder))
+
+
 def strict_load(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the ten tables so that every rule holds among the loaded rows, and
     returns those refused, which go to a quarantine."""
@@ -573,6 +581,11 @@ def review_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     return M.review_outcome_model(t.checks, t.p2p, t.tasks, *TRAIN_PERIOD, *SCORE_PERIOD)
 
 
+def active_peer_model(spark: SparkSession, folder: str, since: dt.date = ACTIVITY_FROM, as_of: dt.date = ACTIVITY_AS_OF) -> DataFrame:
+    """The chance that each peer hands in work in the next three months."""
+    return _active_peer_model(_t(spark, folder).checks, since, as_of)
+
+
 # ------------------------------------------------------------- transfers ---
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:

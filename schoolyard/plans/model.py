@@ -71,6 +71,15 @@ FEATURES = ["peer_logit", "task_logit", "block_logit", "peer_hist", "task_hist",
             "log_attempt", "log_max_xp"]
 
 
+def logistic_regression(features: list[str]) -> Pipeline:
+    """Logistic regression of column ``label`` on standardised features."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3),
+    ])
+
+
 def review_outcome_model(checks: DataFrame, p2p: DataFrame, tasks: DataFrame,
                          train_from: dt.date, train_to: dt.date,
                          score_from: dt.date, score_to: dt.date) -> DataFrame:
@@ -92,12 +101,7 @@ def review_outcome_model(checks: DataFrame, p2p: DataFrame, tasks: DataFrame,
     # Fitting passes over these several times.
     train_x = _features(train, train, tasks, prior, leave_one_out=True).select("label", *FEATURES).persist()
     score_x = _features(score, train, tasks, prior, leave_one_out=False)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3),
-    ])
-    model = pipeline.fit(train_x)
+    model = logistic_regression(FEATURES).fit(train_x)
     train_x.unpersist()
     scored = model.transform(score_x)
     return scored.select(F.col("id").alias("check_id"),

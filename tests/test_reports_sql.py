@@ -27,7 +27,7 @@ def test_report_matches_sql_on_odd_rows(spark, odd, name):
 
 
 OPERATIONS = [
-    "pk_violations", "fk_violations", "null_violations", "domain_violations", "integrity_report",
+    "pk_violations", "fk_violations", "null_violations", "domain_violations", "integrity_report", "suggest_reference_repairs",
     "ledger_backfill", "points_from_reviews", "ledger_update", "ledger_reconcile", "assign_ids",
     "start_reviews", "finish_reviews", "finish_reviews_require_open", "add_autotests",
     "validate_xp", "validate_xp_require_success", "review_batch",
