@@ -2,8 +2,10 @@
 
 The threshold is a fixed fraction of the hash range, so a sketch grows with its
 text and the sketch of joined texts is the union of their sketches. That makes
-the share of a short text that lies in a far longer one measurable. A text with
-few shingles keeps all of them, which makes its sketch exact.
+the share of a short text that lies in a far longer one measurable. Half of all
+hashes are kept: of the k shingles of a passage, all are lost in one of 2**k cases
+only, so even a sentence is found again in a book. Two texts of few shingles are
+compared exactly, as these keep all of them.
 """
 
 from __future__ import annotations
@@ -16,20 +18,21 @@ from .text import shingle_hashes, words
 #: Words in a shingle.
 WIDTH = 5
 #: One hash in so many is kept.
-SCALE = 8
+SCALE = 2
 #: Texts with up to so many different shingles keep all of them.
 FEW = 64
 
 
-def with_sketch(df: DataFrame, text: str, sketch: str) -> DataFrame:
+def with_sketch(df: DataFrame, text: str, sketch: str, few: int = FEW) -> DataFrame:
     """``df`` with the sorted array of kept hashes of column ``text``.
 
-    Hashes have 63 bits. A text with fewer words than a shingle has one hash of
+    A text with up to ``few`` different shingles keeps the hashes of all; 0 applies
+    the threshold to every text. Without any hash below it, all are kept. Hashes have 63 bits. A text with fewer words than a shingle has one hash of
     all its words; a null text and one without words have an empty sketch.
     """
     tokens, hashes = F.col("sketched words"), F.col("sketched hashes")
     short = F.when(F.size(tokens) > 0, F.array(F.xxhash64(F.concat_ws(" ", tokens)))).otherwise(F.array().cast("array<long>"))
-    kept = F.filter(hashes, lambda h: (h >= 0) & (h < (1 << 63) // SCALE) | (F.size(hashes) <= FEW))
+    kept = F.filter(hashes, lambda h: (h >= 0) & (h < (1 << 63) // SCALE) | (F.size(hashes) <= few))
     return (df.withColumn("sketched words", words(F.col(text)))
               .withColumn("sketched hashes", F.when(F.size(tokens) < WIDTH, short).otherwise(shingle_hashes(tokens, WIDTH)))
               .withColumn("sketched hashes", F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit((1 << 63) - 1)))))

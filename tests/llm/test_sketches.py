@@ -46,6 +46,16 @@ def test_short_text_inside_a_long_one(spark):
     assert both.select(sketches.containment(F.col("a"), F.col("b"))).first()[0] == 1
 
 
+def test_sentences_inside_a_long_text(spark):
+    """Texts of 14 words that all stand in one long text, and as many that do not."""
+    long = " ".join(f"w{i}" for i in range(20_000))
+    parts = [" ".join(f"{kind}{i}" for i in range(at, at + 14)) for kind in "wv" for at in range(0, 8000, 200)]
+    pairs = table(spark, parts).crossJoin(table(spark, [long]).select(F.col("text").alias("other")))
+    both = sketches.with_sketch(sketches.with_sketch(pairs, "text", "a"), "other", "b")
+    likeness = {row["doc_id"]: row["likeness"] for row in both.select("doc_id", sketches.containment(F.col("a"), F.col("b")).alias("likeness")).collect()}
+    assert [likeness[i] for i in range(80)] == [1.0] * 40 + [0.0] * 40
+
+
 def test_repetitive_texts_keep_all_shingles(spark):
     """Long texts of a few words over and over differ from each other and from
     an empty text."""
