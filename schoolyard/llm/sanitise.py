@@ -8,6 +8,10 @@ every document with the word has the entity too, so whoever reads the word knows
 the entity although it is masked. Words from one threshold on are generalised to
 a mark, from a higher one on removed.
 
+What related values share, such as a mail domain, is an entity as well, which covers
+values that occur only once. As it is far more common, only words that never occur
+without it disclose it.
+
 Everything runs as DataFrame expressions. Texts are read in place; what is
 shuffled are document counts of word hashes, summed within each task before.
 """
@@ -20,12 +24,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..operators.lineage import materialise
+from ..session import work_dir
 from .text import without
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: its pattern and which matches are valid.
+    """A kind of personal data: its pattern, which matches are valid, and what
+    related values share.
 
     The patterns take as much as they can without going back (``++``), and start
     only where a match may start, so that long runs of digits or letters
@@ -35,12 +41,18 @@ class Kind:
     name: str
     pattern: str
     valid: Callable[[Column], Column]
+    shared: Callable[[Column], Column]
 
 
 def _digits(value: Column) -> Column:
     return without(value, " ().+-")
 
 
+def _first_digits(value: Column) -> Column:
+    """The issuer of a card, or the country and area of a telephone."""
+    return F.substring(_digits(value), 1, 6)
+
+
 def _luhn(value: Column) -> Column:
     """Whether every second digit from the right, doubled and its digits added,
     makes the sum of all a multiple of ten."""
@@ -52,18 +64,18 @@ def _luhn(value: Column) -> Column:
 
 
 KINDS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda value: F.lit(True)),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda value: F.lit(True),
+         lambda value: F.substring_index(value, "@", -1)),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-         lambda value: value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _luhn),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
+         lambda value: value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"),
+         lambda value: F.substring_index(value, ".", 3)),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _luhn, _first_digits),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), _first_digits),
 )
 #: The kind of words that disclose an entity.
 TERM = "term"
 #: Characters on each side of an entity in which words are judged.
 REACH = 60
-#: Up to so many disclosing words are sent to every task; more are shuffled.
-MOST_SENT = 1_000_000
 #: A word of letters, their accents and digits that neither edge of the stretch cuts.
 _WORD = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?=[^\p{L}\p{M}\p{N}])"
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
@@ -107,17 +119,27 @@ def _word_id(word: Column) -> Column:
     return F.xxhash64(F.lower(word))
 
 
+def _entities(span: Column) -> Column:
+    """The entities a span belongs to: its own value, and what it shares with
+    others; each as a hash and whether it is shared."""
+    value = F.lower(span["value"])
+    shared = F.coalesce(*(F.when(span["kind"] == i, kind.shared(value)) for i, kind in enumerate(KINDS)))
+    entity = lambda part, is_shared: F.struct(F.xxhash64(span["kind"], part).alias("entity"), F.lit(is_shared).alias("shared"))
+    return F.array(entity(value, False), entity(shared, True))
+
+
 def _neighbours(df: DataFrame) -> DataFrame:
-    """One row for each word near a span: doc_id, text_id, entity, word and
+    """One row for each word near a span: doc_id, text_id, entity, shared, word and
     context (a hash of the stretch it was found in)."""
     near = df.where(F.size("spans") > 0).select("doc_id", "text_id", "text", "rest", F.explode("spans").alias("span"))
     cut = lambda text, start, end: F.substring(text, F.greatest(start, F.lit(-1)) + 2, end - F.greatest(start, F.lit(-1)))
     side = lambda start, end: F.struct(F.xxhash64(cut(F.concat(F.lit(" "), "text", F.lit(" ")), start, end)).alias("context"),
                                        cut(F.col("rest"), start, end).alias("part"))
     start, end = F.col("span.start"), F.col("span.end")
-    return (near.select("doc_id", "text_id", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"),
+    return (near.select("doc_id", "text_id", _entities(F.col("span")).alias("entities"),
                         F.explode(F.array(side(start - REACH, start + 1), side(end - 1, end + REACH))).alias("side"))
-                .select("doc_id", "text_id", "entity", "side.context", F.explode(F.transform(_found_words(F.col("side.part")), _word_id)).alias("word")))
+                .select("doc_id", "text_id", "entities", "side.context", F.explode(F.transform(_found_words(F.col("side.part")), _word_id)).alias("word"))
+                .select("doc_id", "text_id", F.inline("entities"), "context", "word"))
 
 
 def _places(rest: Column, terms: Column, remove_at: float) -> Column:
@@ -132,6 +154,13 @@ def _places(rest: Column, terms: Column, remove_at: float) -> Column:
          .otherwise(F.concat(state["spans"], F.array(span(state["at"] + piece["gap"], piece)))).alias("spans")), lambda state: state["spans"])
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table of its own, so that Spark knows its size when it plans joins."""
+    path = work_dir(df.sparkSession, "disclosing")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, least_contexts: int = 3) -> DataFrame:
     """The spans of personal data in each text, one row per row of ``docs``.
 
@@ -168,18 +197,19 @@ def _find(df: DataFrame, generalise_at: float, remove_at: float, least_contexts:
     words = df.select("doc_id", "text_id", F.explode(F.array_distinct(F.transform(_found_words(F.col("rest")), _word_id))).alias("word"))
     of_words = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     entities = df.select("doc_id", "text_id", F.explode("spans").alias("span")).select(
-        "doc_id", "text_id", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).distinct()
-    of_entities = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+        "doc_id", "text_id", F.inline(_entities(F.col("span")))).distinct()
+    of_entities = entities.groupBy("entity", "shared").agg(F.count(F.lit(1)).alias("n_entity"))
     n = F.lit(float(max(2, df.count())))
-    both = (neighbours.groupBy("entity", "word").agg(F.count_distinct("context").alias("n_contexts"),
-                                                     F.count_distinct("doc_id", "text_id").alias("n_both"))
+    both = (neighbours.groupBy("entity", "shared", "word")
+                      .agg(F.count_distinct("context").alias("n_contexts"), F.count_distinct("doc_id", "text_id").alias("n_both"))
                       .where(F.col("n_contexts") >= least_contexts))
     information = F.log(n / F.col("n_entity"))
     share = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
-    disclosing = materialise(both.join(of_words, "word").join(of_entities, "entity")
-                                 .withColumn("disclosure", F.when(information > 0, share / information).otherwise(F.lit(0.0)))
-                                 .where(F.col("disclosure") >= generalise_at).groupBy("word").agg(F.max("disclosure").alias("disclosure")))
-    terms = (words.join(F.broadcast(disclosing) if disclosing.count() <= MOST_SENT else disclosing, "word")
+    enough = (F.col("disclosure") >= generalise_at) & (~F.col("shared") | (F.col("n_both") == F.col("n_word")))
+    disclosing = _written(both.join(of_words, "word").join(of_entities, ["entity", "shared"])
+                              .withColumn("disclosure", F.when(information > 0, share / information).otherwise(F.lit(0.0)))
+                              .where(enough).groupBy("word").agg(F.max("disclosure").alias("disclosure")))
+    terms = (words.join(disclosing, "word")
                   .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"))
                   .agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosure"))).alias("terms")))
     marks = F.array(*(F.lit(f"[{kind.name.upper()}]") for kind in KINDS))

@@ -65,6 +65,18 @@ def test_disclosing_words(spark):
     assert general[3]["text"] == "message number 3 from [TERM] <[EMAIL]> about topic 3"
 
 
+def test_words_that_disclose_a_shared_part(spark):
+    """Addresses that occur once each: a firm's name that only stands beside those of
+    its own domain or network gives them away."""
+    texts = [f"note {i} for Quibblecorp from <p{i}@quibble.example> to all" for i in range(5)]
+    texts += [f"note {i} on host Zorbnet at 10.20.30.{i} to all" for i in range(5)]
+    texts += [f"note {i} for nobody on host from <p{i}@site{i}.example> at no one to all" for i in range(80)]
+    clean = by_id(sanitise.sanitise(table(spark, texts), remove_at=2.0))
+    assert [clean[i]["text"] for i in range(5)] == [f"note {i} for [TERM] from <[EMAIL]> to all" for i in range(5)]
+    assert [clean[i]["text"] for i in range(5, 10)] == [f"note {i} on host [TERM] at [IP] to all" for i in range(5)]
+    assert clean[40]["text"] == "note 30 for nobody on host from <[EMAIL]> at no one to all"
+
+
 def test_repeated_rows_change_nothing(spark):
     texts = [f"message {i} from Zaphrodel <zaph@example.org> about {i}" for i in range(6)] + [f"message {i} from nobody" for i in range(60)]
     docs = table(spark, texts)
