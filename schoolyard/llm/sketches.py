@@ -19,6 +19,9 @@ from .text import shingle_hashes, words
 WIDTH = 5
 #: One hash in so many is kept.
 SCALE = 2
+#: Hashes are smaller than this. Among texts of 20,000 words, one in ten pairs shares a
+#: hash by chance, which changes their likeness by one part in 10,000.
+HASHES = 1 << 31
 #: Texts with up to so many different shingles keep all of them.
 FEW = 64
 
@@ -27,15 +30,16 @@ def with_sketch(df: DataFrame, text: str, sketch: str, few: int = FEW) -> DataFr
     """``df`` with the sorted array of kept hashes of column ``text``.
 
     A text with up to ``few`` different shingles keeps the hashes of all; 0 applies
-    the threshold to every text. Without any hash below it, all are kept. Hashes have 63 bits. A text with fewer words than a shingle has one hash of
-    all its words; a null text and one without words have an empty sketch.
+    the threshold to every text. Without any hash below it, all are kept. A text with
+    fewer words than a shingle has one hash of all its words; a null text and one
+    without words have an empty sketch.
     """
     tokens, hashes = F.col("sketched words"), F.col("sketched hashes")
     short = F.when(F.size(tokens) > 0, F.array(F.xxhash64(F.concat_ws(" ", tokens)))).otherwise(F.array().cast("array<long>"))
-    kept = F.filter(hashes, lambda h: (h >= 0) & (h < (1 << 63) // SCALE) | (F.size(hashes) <= few))
+    kept = F.filter(hashes, lambda h: (h < HASHES // SCALE) | (F.size(hashes) <= few))
     return (df.withColumn("sketched words", words(F.col(text)))
               .withColumn("sketched hashes", F.when(F.size(tokens) < WIDTH, short).otherwise(shingle_hashes(tokens, WIDTH)))
-              .withColumn("sketched hashes", F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit((1 << 63) - 1)))))
+              .withColumn("sketched hashes", F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(HASHES - 1)).cast("int"))))
               .withColumn("sketched kept", kept)
               .withColumn(sketch, F.sort_array(F.when(F.size("sketched kept") > 0, F.col("sketched kept")).otherwise(hashes)))
               .drop("sketched words", "sketched hashes", "sketched kept"))
@@ -47,7 +51,7 @@ def containment(a: Column, b: Column) -> Column:
     If only one sketch is that of a short text, its hashes above the threshold
     are left out, as the other has none of these. Two empty sketches are alike.
     """
-    limit = (1 << 63) // SCALE
+    limit = HASHES // SCALE
     low = lambda x: F.filter(x, lambda h: h < limit)
     exact = (F.size(a) == 0) | (F.size(b) == 0) | (F.element_at(a, -1) >= limit) & (F.element_at(b, -1) >= limit)
     share = lambda x, y: F.coalesce(F.size(F.array_intersect(x, y)) / F.nullif(F.least(F.size(x), F.size(y)), F.lit(0)), F.lit(0.0))
