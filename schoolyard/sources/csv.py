@@ -15,7 +15,7 @@ is skipped, whether it is blank or a header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..functions.columns import time_from_text, time_text
 from . import fs
@@ -63,9 +63,8 @@ def read_csv(spark: SparkSession, table: str, path: str, sep: str = ",", multili
     file): a blank first line is dropped by the parser, which skips empty
     lines; a non-blank one is read as a header and dropped.
 
-    ``multiline`` keeps quoted line breaks inside a field; it makes every
-    file one split. Files known to hold no quoted line breaks can be read
-    with ``multiline=False``, which splits large files across tasks.
+    ``multiline`` keeps quoted line breaks inside a field. Files that hold any
+    are one split each; all others are split across tasks, however large.
     """
     schema = ALL_TABLES[table]
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
@@ -74,26 +73,44 @@ def read_csv(spark: SparkSession, table: str, path: str, sep: str = ",", multili
         raise FileNotFoundError(path)
     blank = [f for f in files if fs.first_line(spark, f).strip("\r") == ""]
     headed = [f for f in files if f not in set(blank)]
+    multiline = _has_broken_lines(spark, files, len(blank)) and multiline
     frames = []
     for group, header in ((blank, "false"), (headed, "true")):
         if group:
             frames.append(spark.read.schema(text_schema).options(**_read_options(sep, multiline))
                           .option("header", header).csv(group))
-    _refuse_blank_lines(spark, files, len(blank), multiline)
     raw = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
     return raw.select(*[_parse(F.col(f.name), f) for f in schema.fields])
 
 
-def _refuse_blank_lines(spark: SparkSession, files: list[str], n_blank_first: int, multiline: bool) -> None:
-    """Fail if a line other than a file's first is blank: the parser would skip
-    it, but it has too few fields. Within quotes, blank lines are text."""
-    if multiline:
-        bare = F.regexp_replace("value", '"[^"]*+"', "quoted")
-        found = not spark.read.text(files, wholetext=True).where(bare.rlike(r"\n\r?\n")).isEmpty()
-    else:
-        found = spark.read.text(files).where(F.col("value").isin("", "\r")).count() > n_blank_first
-    if found:
+def _has_broken_lines(spark: SparkSession, files: list[str], n_blank_first: int) -> bool:
+    """Whether some record cannot be told from its physical line alone: because of a
+    line break within quotes, a stray carriage return or a line of white space only.
+
+    Fails if a line other than a file's first is blank: the parser would skip it, but
+    it has too few fields. Within quotes, blank lines are text.
+    """
+    text = F.col("value")
+    # Quotes come in pairs, unless the line starts or ends within a quoted field.
+    odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+    blank = text.isin("", "\r")
+    lines = spark.read.option("lineSep", "\n").text(files)
+    seen = lines.agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(odd).alias("odd"), F.count_if(blank).alias("blank"),
+        F.count_if(text.endswith("\r")).alias("returns"),
+        F.count_if(text.rlike(r"\r[\s\S]") | (text.rlike(r"^[\x00-\x20]+$") & ~blank)).alias("unclear")).first()
+    n_blank = seen["blank"]
+    if seen["odd"] and n_blank > n_blank_first:
+        # Only lines that open or close a quoted field, and blank ones, are put in order.
+        place = Window.partitionBy("file").orderBy("start", "row")
+        marks = (lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                              F.monotonically_increasing_id().alias("row"), odd.alias("odd"), blank.alias("blank"))
+                      .where(F.col("odd") | F.col("blank"))
+                      .withColumn("quoted", F.count_if("odd").over(place) % 2 == 1))
+        n_blank = marks.where(F.col("blank") & ~F.col("quoted")).count()
+    if n_blank > n_blank_first:
         raise ValueError(f"blank line among the data of {', '.join(files[:3])}")
+    return bool(seen["odd"] or seen["unclear"] or seen["returns"] not in (0, seen["lines"]))
 
 
 def _field(text: Column, sep: str) -> Column:

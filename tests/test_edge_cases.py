@@ -390,6 +390,26 @@ def test_csv_export_raw_text(spark):
     assert [row["value"] for row in spark.read.text(f"{root}/none").collect()] == ["nickname,birthday"]
 
 
+def test_csv_import_splits_a_large_file(spark):
+    root = work_dir(spark, "csv_split")
+    _write(spark, f"{root}/a.csv", "\n" + "".join(f'"p,{i}",2001-01-01\n' for i in range(2000)))
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = read_csv(spark, "peers", f"{root}/a.csv")
+        assert got.select(F.spark_partition_id()).distinct().count() > 2
+        assert rows(got) == rows(spark.range(2000).selectExpr("concat('p,', id)", "date'2001-01-01'"))
+        # Blank lines are text within quotes only, also where a field crosses splits.
+        long = "x\n\n" * 8000
+        _write(spark, f"{root}/b.csv", f'\n"{long}",2001-01-01\nb,2001-01-01\n')
+        assert rows(read_csv(spark, "peers", f"{root}/b.csv")) == [("b", D(2001, 1, 1)), (long, D(2001, 1, 1))]
+        _write(spark, f"{root}/c.csv", f'\n"{long}",2001-01-01\n\nb,2001-01-01\n')
+        with pytest.raises(ValueError, match="blank line"):
+            read_csv(spark, "peers", f"{root}/c.csv")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+
+
 def test_csv_import_fails_whole_file_on_bad_line(spark):
     root = work_dir(spark, "csv_bad")
     table = SnapshotTable(spark, f"{root}/p2p", SCHOOL_TABLES["p2p"])
