@@ -29,6 +29,9 @@ TIME_COLUMNS = {"time"}
 # quoted empty field stays the empty string.
 _NULL_MARKER = "\u0000null\u0000"
 
+# Rows of one exported file, so that files stay small enough for one task each.
+ROWS_PER_FILE = 1_000_000
+
 
 def _read_options(sep: str, multiline: bool) -> dict[str, str]:
     return {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST",
@@ -121,8 +124,9 @@ def _field(text: Column, sep: str) -> Column:
 
 
 def write_csv(df: DataFrame, table: str, folder: str, sep: str = ",") -> None:
-    """Write ``df`` (typed as ``table``) to ``folder`` as delimited files,
-    each starting with a header line of the column names."""
+    """Write ``df`` (typed as ``table``) to ``folder`` as delimited files of at
+    most ``ROWS_PER_FILE`` rows, each starting with a header line of the column
+    names."""
     schema = ALL_TABLES[table]
     cols = []
     for f in schema.fields:
@@ -136,12 +140,12 @@ def write_csv(df: DataFrame, table: str, folder: str, sep: str = ",") -> None:
         cols.append(c)
     header = F.lit(sep.join(schema.fieldNames()))
     line = F.concat_ws(sep, *(_field(c, sep) for c in cols))
-    # The low 33 bits of this id count the rows of a partition, and so of a file.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The low 33 bits of this id count the rows of a partition, which fill file after file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % ROWS_PER_FILE == 0
     lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
     if df.isEmpty():
         lines = df.sparkSession.range(1).select(header.alias("value"))
-    lines.write.mode("errorifexists").text(folder)
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
 
 
 def append_csv(target, table: str, path: str, sep: str = ",", multiline: bool = True) -> int:

@@ -390,6 +390,17 @@ def test_csv_export_raw_text(spark):
     assert [row["value"] for row in spark.read.text(f"{root}/none").collect()] == ["nickname,birthday"]
 
 
+def test_csv_export_bounds_its_files(spark, monkeypatch):
+    monkeypatch.setattr("schoolyard.sources.csv.ROWS_PER_FILE", 10)
+    root = work_dir(spark, "csv_files")
+    df = spark.range(25).selectExpr("concat('p', id) nickname", "date'2001-01-01' birthday").coalesce(1)
+    write_csv(df, "peers", f"{root}/out")
+    texts = [r.value for r in spark.read.text(f"{root}/out", wholetext=True).collect()]
+    assert sorted(t.count("\n") for t in texts) == [6, 11, 11]
+    assert all(t.startswith("nickname,birthday\n") for t in texts)
+    assert rows(read_csv(spark, "peers", f"{root}/out")) == rows(df)
+
+
 def test_csv_import_splits_a_large_file(spark):
     root = work_dir(spark, "csv_split")
     _write(spark, f"{root}/a.csv", "\n" + "".join(f'"p,{i}",2001-01-01\n' for i in range(2000)))
