@@ -23,6 +23,9 @@ from ..operators.ledger import signed_totals
 from ..operators.sequence import longest_run
 from ..sources.schema import DOOR_IN, DOOR_OUT, RESULT_STATES
 
+# Votes of friends that one task counts.
+VOTES_PER_TASK = 500_000
+
 
 # ---------------------------------------------------------------- ledger ---
 
@@ -253,14 +256,28 @@ def task_depth(tasks: DataFrame) -> DataFrame:
 
 def friend_votes(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
     """(peer, recommended_peer, votes): each recommendation row of each friend
-    of the peer is one vote; friendship is undirected and counted once."""
+    of the peer is one vote; friendship is undirected and counted once.
+
+    Two small tables give many votes, so tasks are dealt out by the number of
+    votes, and the friendships of a busy friend are cut into slices.
+    """
     pairs = (friends.select(F.col("peer_1").alias("peer"), F.col("peer_2").alias("friend"))
                     .unionByName(friends.select(F.col("peer_2").alias("peer"), F.col("peer_1").alias("friend")))
                     .distinct())
     recs = (recommendations.groupBy(F.col("peer").alias("friend"), "recommended_peer")
                            .agg(F.count(F.lit(1)).alias("n")))
-    return (pairs.join(recs, "friend").where(F.col("peer") != F.col("recommended_peer"))
-                 .groupBy("peer", "recommended_peer").agg(F.sum("n").alias("votes")))
+    size = (pairs.groupBy("friend").agg(F.count(F.lit(1)).alias("_pairs"))
+                 .join(recs.groupBy("friend").agg(F.count(F.lit(1)).alias("_recs")), "friend")
+                 .select("friend", (F.col("_pairs") * F.col("_recs")).alias("_size")))
+    tasks = (size.agg(F.sum("_size")).first()[0] or 0) // VOTES_PER_TASK + 1
+    slices = size.select("friend", F.expr(f"_size div {VOTES_PER_TASK} + 1").alias("_slices"))
+    left = (pairs.join(slices, "friend").withColumn("_slice", F.pmod(F.xxhash64("peer"), "_slices"))
+                 .select("friend", "_slice", "peer").repartition(tasks, "friend", "_slice"))
+    right = (recs.join(slices, "friend").withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)))
+                 .select("friend", "_slice", "recommended_peer", "n").repartition(tasks, "friend", "_slice"))
+    return (left.join(right, ["friend", "_slice"]).where(F.col("peer") != F.col("recommended_peer"))
+                .select("peer", "recommended_peer", "n").repartition(tasks, "peer", "recommended_peer")
+                .groupBy("peer", "recommended_peer").agg(F.sum("n").alias("votes")))
 
 
 def friend_recommendations(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
