@@ -297,6 +297,15 @@ def test_integrity_rules_on_handmade_faults(spark):
     assert len(got) == 8
 
 
+def test_repeated_keys_are_looked_for_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Q, "KEYS_PER_TASK", 10)
+    t = {name: make(spark, name, []) for name in SCHOOL_TABLES}
+    t["xp"] = make(spark, "xp", [(i // 2, 1, 1) for i in range(100)])
+    found = Q.pk_violations(t)
+    assert rows(found) == sorted(("xp", "primary_key", "id", str(i), 2) for i in range(50))
+    assert found.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_dense_ids_continue_after_gaps_and_ignore_splitting(spark):
     df = spark.range(0, 1000, 7).select((F.col("id") * 3).alias("seq")).repartition(13)
     got = [r["n"] for r in assign_dense_ids(df, ["seq"], 41, "n", num_ranges=5).orderBy("seq").collect()]
