@@ -9,8 +9,11 @@ join here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
+from ..sources import fs
 from .ids import assign_dense_ids, max_id
 
 PAIR = ["checking_peer", "checked_peer"]
@@ -117,5 +120,17 @@ def merge_review_batch(table, batch_number: int, p2p_batch: DataFrame, checks: D
     """
     if str(batch_number) in table.tags():
         return False
-    table.replace(ledger_update(table.read(), p2p_batch, checks), tag=str(batch_number))
+    ledger = table.read()
+    effects = batch_pair_effects(review_pairs(p2p_batch, checks))
+    # Stored rows and new pairs come out of one join, so the ledger is shuffled once.
+    met = ledger.withColumn("part", F.lit("stored")).join(effects, PAIR, "full").select(
+        "id", *PAIR, "first_id", F.coalesce("part", F.lit("new")).alias("part"),
+        (F.when(F.col("part").isNotNull(), F.col("points_amount")).when(F.col("opens_with_start"), 0).otherwise(1)
+         + F.coalesce("starts", F.lit(0))).cast("int").alias("points_amount"))
+    folder = f"{table.root}/data-{uuid.uuid4().hex}"
+    met.write.partitionBy("part").parquet(folder)
+    fresh = table.spark.read.schema(met.schema).parquet(folder).where(F.col("part") == "new").select(*PAIR, "first_id", "points_amount")
+    stored = f"{folder}/part=stored"
+    table.replace(assign_dense_ids(fresh, ["first_id"], max_id(ledger)), tag=str(batch_number),
+                  written=[stored] if fs.exists(table.spark, stored) else [])
     return True

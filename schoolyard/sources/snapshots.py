@@ -79,9 +79,10 @@ class SnapshotTable:
         without copying it."""
         return self._commit([path], tag)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Commit a version holding exactly ``rows``."""
-        return self._commit([self._write_folder(rows)], tag)
+    def replace(self, rows: DataFrame, tag: str | None = None, written: list[str] | None = None) -> int:
+        """Commit a version holding exactly ``rows`` and what is in the data
+        folders ``written``."""
+        return self._commit([*(written or []), self._write_folder(rows)], tag)
 
     def append(self, rows: DataFrame, key: str | None = None, tag: str | None = None) -> int:
         """Commit a version holding the current rows plus ``rows``.

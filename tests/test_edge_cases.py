@@ -306,6 +306,16 @@ def test_repeated_keys_are_looked_for_by_several_tasks(spark, monkeypatch):
     assert found.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_merging_reviews_writes_stored_and_new_pairs_from_one_join(spark):
+    table = SnapshotTable(spark, f"{work_dir(spark, 'merge')}/ledger", SCHOOL_TABLES["transferred_points"])
+    checks = make(spark, "checks", [(1, "ann", "T", D(2023, 1, 1)), (2, "bob", "T", D(2023, 1, 1))])
+    L.merge_review_batch(table, 1, make(spark, "p2p", [(1, 1, "cid", "Start", 1), (2, 1, "cid", "Success", 2)]), checks)
+    assert rows(table.read()) == [(1, "cid", "ann", 1)]
+    L.merge_review_batch(table, 2, make(spark, "p2p", [(3, 1, "cid", "Start", 1), (4, 2, "cid", "Success", 2)]), checks)
+    assert rows(table.read()) == [(1, "cid", "ann", 2), (2, "cid", "bob", 1)]
+    assert [folder.endswith("part=stored") for folder in table.manifest()["folders"]] == [True, False]
+
+
 def test_dense_ids_continue_after_gaps_and_ignore_splitting(spark):
     df = spark.range(0, 1000, 7).select((F.col("id") * 3).alias("seq")).repartition(13)
     got = [r["n"] for r in assign_dense_ids(df, ["seq"], 41, "n", num_ranges=5).orderBy("seq").collect()]
