@@ -254,9 +254,8 @@ def task_depth(tasks: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- friends ---
 
-def friend_votes(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """(peer, recommended_peer, votes): each recommendation row of each friend
-    of the peer is one vote; friendship is undirected and counted once.
+def _dealt_votes(friends: DataFrame, recommendations: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of ``friend_votes`` and the number of tasks that they need.
 
     Two small tables give many votes, so tasks are dealt out by the number of
     votes, and the friendships of a busy friend are cut into slices.
@@ -275,16 +274,28 @@ def friend_votes(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
                  .select("friend", "_slice", "peer").repartition(tasks, "friend", "_slice"))
     right = (recs.join(slices, "friend").withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)))
                  .select("friend", "_slice", "recommended_peer", "n").repartition(tasks, "friend", "_slice"))
-    return (left.join(right, ["friend", "_slice"]).where(F.col("peer") != F.col("recommended_peer"))
-                .select("peer", "recommended_peer", "n").repartition(tasks, "peer", "recommended_peer")
-                .groupBy("peer", "recommended_peer").agg(F.sum("n").alias("votes")))
+    votes = (left.join(right, ["friend", "_slice"]).where(F.col("peer") != F.col("recommended_peer"))
+                 .select("peer", "recommended_peer", "n").repartition(tasks, "peer", "recommended_peer")
+                 .groupBy("peer", "recommended_peer").agg(F.sum("n").alias("votes")))
+    return votes, tasks
+
+
+def friend_votes(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """(peer, recommended_peer, votes): each recommendation row of each friend
+    of the peer is one vote; friendship is undirected and counted once."""
+    return _dealt_votes(friends, recommendations)[0]
 
 
 def friend_recommendations(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Every reviewer recommended by a peer's friends, except the peer,
-    sorted by peer and then by votes ascending."""
-    return (friend_votes(friends, recommendations)
-            .orderBy("peer", "votes", "recommended_peer").select("peer", "recommended_peer"))
+    sorted by peer and then by votes ascending.
+
+    The order is made of as many ranges as there are tasks of votes; a plain
+    sort has a fixed number of ranges, which grow with the votes.
+    """
+    votes, tasks = _dealt_votes(friends, recommendations)
+    order = ["peer", "votes", "recommended_peer"]
+    return votes.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("peer", "recommended_peer")
 
 
 def friend_top_recommendation(friends: DataFrame, recommendations: DataFrame) -> DataFrame:

@@ -265,6 +265,16 @@ def test_votes_of_a_busy_friend_are_counted_by_several_tasks(spark, monkeypatch)
     assert votes.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_sorted_recommendations_spread_with_the_votes(spark, monkeypatch):
+    monkeypatch.setattr(R, "VOTES_PER_TASK", 50)
+    friends = spark.range(30).selectExpr("id", "concat('p', id) peer_1", "'busy' peer_2")
+    recs = spark.range(40).selectExpr("id", "'busy' peer", "concat('p', id % (id % 20 + 1)) recommended_peer")
+    found = R.friend_recommendations(friends, recs)
+    votes = {(peer, pick): n for peer, pick, n in rows(R.friend_votes(friends, recs))}
+    assert [tuple(row) for row in found.collect()] == sorted(votes, key=lambda pair: (pair[0], votes[pair], pair[1]))
+    assert found.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_friend_recommendations_undirected_and_self(spark):
     friends = make(spark, "friends", [(1, "a", "b"), (2, "b", "a"), (3, "a", "c"), (4, "d", "d")])
     recs = make(spark, "recommendations", [(1, "b", "z"), (2, "c", "z"), (3, "c", "a"), (4, "b", "y"),
