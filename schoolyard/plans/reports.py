@@ -300,9 +300,11 @@ def friend_recommendations(friends: DataFrame, recommendations: DataFrame) -> Da
 
 def friend_top_recommendation(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
     """For each peer, the most recommended reviewer(s), ties kept, with votes."""
-    votes = friend_votes(friends, recommendations)
+    votes, tasks = _dealt_votes(friends, recommendations)
     best = votes.groupBy("peer").agg(F.max("votes").alias("votes"))
-    return votes.join(best, ["peer", "votes"]).select("peer", "recommended_peer", "votes")
+    keys = ["peer", "votes"]
+    return (votes.repartition(tasks, *keys).join(best.repartition(tasks, *keys), keys)
+                 .select("peer", "recommended_peer", "votes"))
 
 
 # ----------------------------------------------------------------- doors ---

@@ -275,6 +275,15 @@ def test_sorted_recommendations_spread_with_the_votes(spark, monkeypatch):
     assert found.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_top_recommendations_spread_with_the_votes(spark, monkeypatch):
+    monkeypatch.setattr(R, "VOTES_PER_TASK", 50)
+    friends = spark.range(30).selectExpr("id", "concat('p', id) peer_1", "'busy' peer_2")
+    recs = spark.range(40).selectExpr("id", "'busy' peer", "concat('p', id % 20) recommended_peer")
+    found = R.friend_top_recommendation(friends, recs)
+    assert rows(found) == sorted((f"p{i}", f"p{j}", 2) for i in range(30) for j in range(20) if i != j)
+    assert found.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_friend_recommendations_undirected_and_self(spark):
     friends = make(spark, "friends", [(1, "a", "b"), (2, "b", "a"), (3, "a", "c"), (4, "d", "d")])
     recs = make(spark, "recommendations", [(1, "b", "z"), (2, "c", "z"), (3, "c", "a"), (4, "b", "y"),
