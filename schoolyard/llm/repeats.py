@@ -237,24 +237,26 @@ def repeated_windows(docs: DataFrame, tokenise: Tokenise, window: int, within: b
 
     first, last = (F.col("anchor") - F.col("farthest")).alias("first"), (F.col("anchor") - F.col("nearest")).alias("last")
 
-    def after(first_place: Column) -> Column:
-        place = F.struct("doc_id", first)
-        return place > first_place if within else F.col("doc_id") > first_place["doc_id"]
+    def after(place: Column) -> Column:
+        return place > F.col("earliest") if within else F.col("doc_id") > F.col("earliest.doc_id")
 
     found = _find_blocks(docs.where(F.col("doc_id").isNotNull()), tokenise, window)
     # A window, not a join, so that texts are searched and blocks shuffled once.
-    left = materialise(found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("near"))).where("n > 1").drop("n"))
+    left = materialise(found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("near"))).where("n > 1").drop("n"), free=True)
     ranges = []
     # All uses of ``left`` and ``earliest`` below read the same columns, and no semi-join
-    # slips below another join, so Spark shuffles each once.
+    # slips below another join, so Spark shuffles each once. Dealing out ``left`` before it
+    # is grouped lets the grouping and the join share one shuffle, and texts are split once.
     for most in (*PARTS, None):
-        earliest = left.groupBy("near", "block").agg(F.min(F.struct("doc_id", first)).alias("earliest"))
+        left = left.repartition("near", "block")
+        place = F.struct("doc_id", first, last if most else first.alias("last"))
+        earliest = left.groupBy("near", "block").agg(F.min(place).alias("earliest"))
         judged = left.join(earliest, ["near", "block"])
-        ranges.append(judged.where(after(F.col("earliest"))).select("doc_id", first, last if most else first.alias("last")))
+        ranges.append(judged.where(after(place)).select("doc_id", first, last if most else first.alias("last")))
         if most:
             # The first of each kind of block stands for all later ones.
             several = earliest.groupBy("near").agg(F.count("earliest").alias("n")).where("n > 1").select("near")
-            left = _split(docs, judged.where(~after(F.col("earliest"))).join(several, "near"), tokenise, window, most)
+            left = _split(docs, judged.where(~after(place)).join(several, "near"), tokenise, window, most)
     return reduce(DataFrame.unionByName, ranges).groupBy("doc_id").agg(
         F.struct(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")).alias("ranges"))
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from schoolyard.llm import repeated_bytes, repeated_words, repeats
+from schoolyard.operators.lineage import materialise
 from llm.corpora import ODD_TEXTS, by_id, table
 
 
@@ -88,6 +92,35 @@ def test_removed_bytes_equal_plain_search(spark):
     assert n_removed > 5000
 
 
+def test_texts_are_read_once_for_each_step(spark):
+    texts = [text for text in _texts(list("abcdefghij"), "", 4, 100) if text]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(text: bytes) -> np.ndarray:
+        n_read.add(1)
+        return repeated_bytes.byte_hashes(text)
+
+    docs = table(spark, texts).select("doc_id", F.col("text").cast("binary").alias("text"))
+    assert repeats.repeated_windows(docs, counted, 100, within=True).collect()
+    assert len(texts) < n_read.value <= (1 + len(repeats.PARTS)) * len(texts)
+
+
+def test_finished_shuffles_leave_the_disk(spark):
+    root = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp"))
+    files = lambda: set(root.glob("blockmgr-*/*/shuffle_*.data"))
+    dealt = spark.range(1000).repartition(4, "id")
+    before = files()
+    kept = materialise(dealt)
+    assert files() - before
+    before = files()
+    freed = materialise(dealt, free=True)
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert kept.count() == freed.count() == 1000
+
+
 def test_long_texts_are_cut_into_stretches(spark, monkeypatch):
     monkeypatch.setattr(repeats, "STRETCH", 70)
     letters = "".join(random.Random(1).choices("abcdef", k=700))
