@@ -26,7 +26,9 @@ LONGEST = 3
 #: Words indexed at once.
 INDEXED = 2_000_000
 #: Counts added up at once.
-ADDED = 4_000_000
+ADDED = 1_000_000
+#: Bytes of text, at most and on average, for each task that adds up counts.
+PACKED = 8_000_000
 #: A byte that UTF-8 never has stands for the end of a piece.
 _END = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t" + bytes(range(65, 91)), _END * 10 + b" " + bytes(range(97, 123)))
@@ -41,12 +43,12 @@ def tokens(text: bytes) -> list[bytes]:
 def _order(symbols: np.ndarray) -> np.ndarray:
     """Places in the order of the ``LONGEST`` symbols that start there."""
     bits = int(symbols.max()).bit_length()
-    ahead = [np.append(symbols[k:], np.zeros(k, symbols.dtype)) for k in range(LONGEST)]
     if bits * LONGEST > 63:
-        return np.lexsort(ahead[::-1])
-    key = ahead[0]
-    for more in ahead[1:]:
-        key = key << bits | more
+        return np.lexsort([np.append(symbols[k:], np.zeros(k, symbols.dtype)) for k in range(LONGEST)][::-1])
+    key = symbols.astype(np.int64)
+    for k in range(1, LONGEST):
+        key <<= bits
+        key[:-k] |= symbols[k:]
     return np.argsort(key)
 
 
@@ -57,15 +59,20 @@ def _extend(starts: np.ndarray, ends: np.ndarray, beside: np.ndarray) -> tuple[n
     the index of the other direction it starts behind the old one, and its length.
     """
     sizes = ends - starts
-    old = np.repeat(np.arange(len(starts)), sizes)
-    places = np.arange(len(old)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-    keys = np.sort(old << 32 | beside[places])
+    before = np.cumsum(sizes) - sizes
+    places = np.repeat(starts - before, sizes)
+    places += np.arange(len(places))
+    keys = np.repeat(np.arange(len(starts)) << 32, sizes)
+    keys |= beside[places]
+    del places
+    keys.sort()
     heads = np.flatnonzero(np.diff(keys, prepend=-1))
-    counts = np.diff(np.append(heads, len(keys)))
-    old, symbol = keys[heads] >> 32, keys[heads] & 0xFFFFFFFF
-    offset = heads - (np.cumsum(sizes) - sizes)[old]
-    inside = symbol > 0  # 0 is the end of a piece, which no phrase crosses
-    return old[inside], symbol[inside], offset[inside], counts[inside]
+    counts = np.diff(heads, append=len(keys))
+    keys = keys[heads]
+    inside = np.flatnonzero(keys & 0xFFFFFFFF)  # 0 is the end of a piece, which no phrase crosses
+    keys = keys[inside]
+    old = keys >> 32
+    return old, (keys & 0xFFFFFFFF).astype(np.int32), heads[inside] - before[old], counts[inside]
 
 
 def phrase_counts(symbols: np.ndarray) -> list[tuple[tuple[np.ndarray, ...], np.ndarray]]:
@@ -73,113 +80,131 @@ def phrase_counts(symbols: np.ndarray) -> list[tuple[tuple[np.ndarray, ...], np.
 
     ``symbols`` are word ids from 1 on, with 0 behind each piece.
     """
-    before = np.append(symbols[-1:], symbols[:-1])[_order(symbols)]
+    before = np.roll(symbols, 1)[_order(symbols)]
     turned = symbols[::-1]
-    behind = np.append(turned[-1:], turned[:-1])[_order(turned)]
+    behind = np.roll(turned, 1)[_order(turned)]
     sizes = np.bincount(symbols)
     ends = np.cumsum(sizes)
-    words = np.arange(1, len(sizes))
+    words = np.arange(1, len(sizes), dtype=np.int32)
     # Both directions have all places of one word in the same interval.
-    word, left, offset, pairs = _extend(ends[1:] - sizes[1:], ends[1:], before)
-    start = (ends - sizes)[1:][word] + offset
+    word, left, start, pairs = _extend(ends[1:] - sizes[1:], ends[1:], before)
+    del before
+    start += (ends - sizes)[1:][word]
+    word = words[word]
     pair, right, _, triples = _extend(start, start + pairs, behind)
-    return [((words,), sizes[1:]), ((left, words[word]), pairs), ((left[pair], words[word][pair], right), triples)]
+    return [((words,), sizes[1:]), ((left, word), pairs), ((left[pair], word[pair], right), triples)]
 
 
 class _Shard:
-    """The texts of one language that wait to be indexed."""
+    """Texts that wait to be indexed. A word has an id of its own in each language."""
 
     def __init__(self) -> None:
-        self.ids: dict[bytes, int] = {_END: 0}
+        self.clear()
+
+    def clear(self) -> None:
+        self.ids: dict[str, dict[bytes, int]] = {}
+        #: By id, the word and the number of its language. Id 0 stands for no word.
+        self.names: list[bytes | None] = [None]
+        self.langs = [0]
         self.parts: list[np.ndarray] = []
         self.size = 0
 
-    def add(self, text: bytes) -> None:
+    def add(self, lang: str, text: bytes) -> None:
         words = tokens(text)
+        ids = self.ids.setdefault(lang, {_END: 0})
         for word in words:
-            self.ids.setdefault(word, len(self.ids))
-        self.parts.append(np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words)))
+            if word not in ids:
+                ids[word] = len(self.names)
+                self.names.append(word)
+        self.langs += [list(self.ids).index(lang)] * (len(self.names) - len(self.langs))
+        self.parts.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
-    def packs(self, lang: str, n_packs: int) -> Iterator[pa.RecordBatch]:
+    def packs(self, n_packs: int) -> Iterator[pa.RecordBatch]:
         """The counts of all phrases, each phrase in the pack that its hash names.
-        The empty phrase has the number of words."""
-        symbols = np.concatenate(self.parts)
-        names = pa.array(list(self.ids), pa.binary())
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.ids), np.uint64, len(self.ids))
-        phrases, packs, counts = [pa.array([b""], pa.binary())], [np.zeros(1, np.int64)], [np.array([np.count_nonzero(symbols)])]
+        The empty phrase has the number of words. Nothing waits afterwards."""
+        langs, n_ids, symbols = list(self.ids), len(self.names), np.concatenate(self.parts)
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(name or b"") for name in self.names), np.uint64, n_ids)
+        # Behind the words, an empty one for each language.
+        names = pa.array(self.names + [b""] * len(langs), pa.binary())
+        lang_of = np.array([*self.langs, *range(len(langs))], np.int32)
+        self.clear()
+        phrases = [np.pad(np.arange(n_ids, len(names), dtype=np.int32)[None], ((0, LONGEST - 1), (0, 0)))]
+        packs, counts = [np.zeros(len(langs), np.int32)], [np.bincount(lang_of[symbols[symbols > 0]], minlength=len(langs)).astype(np.int32)]
         for words, n in phrase_counts(symbols):
-            phrases.append(pc.binary_join_element_wise(*(names.take(pa.array(ids)) for ids in words), b" "))
             drawn = np.zeros(len(n), np.uint64)
             for ids in words:
-                drawn = mixed(drawn + hashes[ids])
-            packs.append(((drawn >> np.uint64(32)) % np.uint64(n_packs)).astype(np.int64))
-            counts.append(n)
-        pack = np.concatenate(packs)
-        order = np.argsort(pack, kind="stable")
-        table = pa.RecordBatch.from_arrays([pa.concat_arrays(phrases).take(pa.array(order)), pa.array(np.concatenate(counts)[order])], _COUNTS)
-        pack = pack[order]
-        heads = np.flatnonzero(np.diff(pack, prepend=-1))
-        for start, end in zip(heads.tolist(), [*heads[1:].tolist(), len(pack)]):
-            yield pa.RecordBatch.from_arrays([pa.array([int(pack[start])], pa.int32()), pa.array([lang], pa.string()),
-                                              pa.array([_write(table.slice(start, end - start))], pa.binary())], ["pack", "lang", "counts"])
-
-
-_COUNTS = ["phrase", "n"]
+                drawn += hashes[ids]
+                drawn = mixed(drawn)
+            packs.append(((drawn >> np.uint64(32)) % np.uint64(n_packs)).astype(np.int32))
+            phrases.append(np.pad(np.stack(words), ((0, LONGEST - len(words)), (0, 0))))
+            counts.append(n.astype(np.int32))
+        del symbols, words, n, ids, drawn
+        phrases, packs, counts = np.concatenate(phrases, axis=1), np.concatenate(packs), np.concatenate(counts)
+        order = np.argsort(packs, kind="stable")
+        ends = np.cumsum(np.bincount(packs))
+        for pack, (start, end) in enumerate(zip([0, *ends.tolist()], ends.tolist())):
+            # Phrases become text one pack at a time, as text takes the most memory.
+            places = order[start:end]
+            if len(places):
+                words = phrases[:, places]
+                phrase = pc.binary_join_element_wise(*(names.take(pa.array(ids)) for ids in words), b" ", null_handling="skip")
+                found = pa.RecordBatch.from_arrays([pa.array(lang_of[words[0]]), phrase, pa.array(counts[places], pa.int64())], _COUNTS)
+                yield pa.RecordBatch.from_arrays([pa.array([pack], pa.int32()), pa.array([langs], pa.list_(pa.string())),
+                                                  pa.array([_write(found)], pa.binary())], ["pack", "langs", "counts"])
+
+
+_COUNTS = ["lang", "phrase", "n"]
 
 
 def _write(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=1))) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
 def _added(tables: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")]).rename_columns(_COUNTS)
+    # Each thread would keep phrases of its own.
+    return pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).rename_columns(_COUNTS)
 
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     """(lang, phrase, n): all phrases of up to three words that occur at least
     ``least`` times in a language. The empty phrase has the number of words."""
-    n_packs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_packs = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PACKED))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, _Shard] = {}
-        size = 0
+        shard = _Shard()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shard = shards.setdefault(lang, _Shard())
-                size -= shard.size
-                shard.add(text.as_py())
-                size += shard.size
-                if size >= INDEXED:
-                    while shards:
-                        name, full = shards.popitem()
-                        yield from full.packs(name, n_packs)
-                    size = 0
-        while shards:
-            name, full = shards.popitem()
-            yield from full.packs(name, n_packs)
+                shard.add(lang, text.as_py())
+                if shard.size >= INDEXED:
+                    yield from shard.packs(n_packs)
+        if shard.parts:
+            yield from shard.packs(n_packs)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[pa.Table]] = {}
-        sizes: dict[str, int] = {}
+        numbers: dict[str, int] = {}
+        waiting: list[pa.Table] = []
+        size = 0
         for batch in batches:
-            for lang, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for langs, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = pa.ipc.open_stream(counts.as_buffer()).read_all()
-                waiting.setdefault(lang, []).append(found)
-                sizes[lang] = sizes.get(lang, 0) + len(found)
-                if sizes[lang] >= ADDED:
-                    waiting[lang], sizes[lang] = [_added(waiting[lang])], 0
-        for lang, tables in waiting.items():
-            total = _added(tables)
+                own = np.array([numbers.setdefault(lang, len(numbers)) for lang in langs], np.int32)
+                waiting.append(found.set_column(0, "lang", pa.array(own[found["lang"].to_numpy()])))
+                size += len(found)
+                if size >= ADDED:
+                    waiting, size = [_added(waiting)], 0
+        if waiting:
+            total, names = _added(waiting), pa.array(list(numbers), pa.string())
             for part in total.filter(pc.greater_equal(total["n"], least)).to_batches(max_chunksize=10_000):
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), part["phrase"].cast(pa.string()), part["n"]], ["lang", *_COUNTS])
+                yield pa.RecordBatch.from_arrays([names.take(part["lang"]), part["phrase"].cast(pa.string()), part["n"]], _COUNTS)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return (texts.mapInArrow(count, "pack int, lang string, counts binary").repartitionById(n_packs, F.col("pack"))
-                 .select("lang", "counts").mapInArrow(add, "lang string, phrase string, n long"))
+    return (texts.mapInArrow(count, "pack int, langs array<string>, counts binary").repartitionById(n_packs, F.col("pack"))
+                 .select("langs", "counts").mapInArrow(add, "lang string, phrase string, n long"))
 
 
 def collocations(docs: DataFrame, least: int = 10, most_inside: int = 50, top: int = 2000) -> DataFrame:

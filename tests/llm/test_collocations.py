@@ -54,6 +54,22 @@ def test_equals_plain_counting(spark, monkeypatch):
     assert any(len(row[2].split()) == 3 for row in found)
 
 
+def test_small_indexes_add_up_to_the_same(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "INDEXED", 500)
+    monkeypatch.setattr(collocations, "ADDED", 300)
+    rows = _rows()
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, collocations.collocations(docs.repartition(2)).collect())) == _plain(rows, 10, 2000)
+
+
+def test_more_text_is_added_up_by_more_tasks(spark):
+    # Long words, so that much text has few phrases.
+    texts = lambda n: spark.range(n).select(F.lit("en").alias("lang"), F.repeat(F.lit("w" * 999 + " "), 1000).alias("text"))
+    tasks = [collocations.count_phrases(texts(n), 10).rdd.getNumPartitions() for n in (1, 100, 200)]
+    assert tasks[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks[0] < tasks[1] < tasks[2]
+
+
 def test_no_rows_and_rare_phrases(spark):
     docs = table(spark, ["one two"] * 9)
     assert collocations.collocations(docs).count() == 0
